@@ -35,7 +35,9 @@ def union_channels(*channels: DataFrame) -> DataFrame:
     out = channels[0]
     for other in channels[1:]:
         out = out.unionByName(other, allowMissingColumns=True)
-    return out.withColumn("revenue", F.col("quantity") * F.col("unit_price"))
+    out = out.withColumn("revenue", F.col("quantity") * F.col("unit_price"))
+    ordered = [c for c in SALES_LINE_COLUMNS if c in out.columns]
+    return out.select(*ordered, *[c for c in out.columns if c not in ordered])
 
 
 def aggregate_fact(lines: DataFrame, date_col: str = "sales_date") -> DataFrame:

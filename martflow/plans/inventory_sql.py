@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for inventory state and feed health."""
 
-from martflow.plans.layers_sql import (INVENTORY_RECORDS_SQL, SILVER_INVENTORY_SQL,
+from martflow.plans.layers_sql import (INVENTORY_RECORDS_WITH_TIME_SQL, SILVER_INVENTORY_SQL,
                                        SILVER_ORDERS_WITH_TIME_SQL, event_time)
 
 INVENTORY_LATEST_STOCK_SQL = f"""
@@ -10,7 +10,7 @@ SELECT store_id, product_id, stock_level, reorder_threshold, event_timestamp, ev
          count(*) OVER (PARTITION BY store_id, product_id) AS events
   FROM (SELECT store_id, product_id, stock_level, reorder_threshold,
                {event_time('event_timestamp')} AS event_timestamp, msg_time, msg_partition, msg_offset
-        FROM ({INVENTORY_RECORDS_SQL}))
+        FROM ({INVENTORY_RECORDS_WITH_TIME_SQL}))
   WHERE store_id IS NOT NULL AND product_id IS NOT NULL AND event_timestamp IS NOT NULL)
 WHERE rn = 1
 """

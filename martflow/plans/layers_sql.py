@@ -58,7 +58,7 @@ FROM (SELECT DISTINCT ON (topic, msg_partition, msg_offset) * FROM feed_messages
       WHERE topic = '{topic}')
 """
 
-ORDER_RECORDS_SQL = f"""
+ORDER_RECORDS_WITH_TIME_SQL = f"""
 SELECT {_text('order_id')}, {_text('transaction_date')}, {_text('stock_date')},
        {_integer('product_id', 'BIGINT')}, {_integer('customer_id', 'BIGINT')},
        {_integer('store_id', 'BIGINT')}, {_integer('quantity', 'INTEGER')},
@@ -66,7 +66,7 @@ SELECT {_text('order_id')}, {_text('transaction_date')}, {_text('stock_date')},
 FROM ({TOPIC_RECORDS.format(topic='retail.orders')})
 """
 
-INVENTORY_RECORDS_SQL = f"""
+INVENTORY_RECORDS_WITH_TIME_SQL = f"""
 SELECT {_text('event_id')}, {_integer('store_id', 'BIGINT')}, {_integer('product_id', 'BIGINT')},
        {_integer('stock_level', 'INTEGER')}, {_integer('reorder_threshold', 'INTEGER')},
        {_boolean('restock_flag')}, {_text('event_timestamp')}, msg_partition, msg_offset, msg_time
@@ -77,7 +77,7 @@ SILVER_ORDERS_SQL = f"""
 SELECT order_id, {iso_date('transaction_date')} AS transaction_date,
        {iso_date('stock_date')} AS stock_date, product_id, customer_id, store_id, quantity,
        unit_price, {event_time('event_timestamp')} AS event_timestamp, msg_partition, msg_offset
-FROM ({ORDER_RECORDS_SQL})
+FROM ({ORDER_RECORDS_WITH_TIME_SQL})
 """
 
 SILVER_ORDERS_WITH_TIME_SQL = f"""
@@ -85,13 +85,13 @@ SELECT order_id, {iso_date('transaction_date')} AS transaction_date,
        {iso_date('stock_date')} AS stock_date, product_id, customer_id, store_id, quantity,
        unit_price, {event_time('event_timestamp')} AS event_timestamp, msg_partition, msg_offset,
        msg_time
-FROM ({ORDER_RECORDS_SQL})
+FROM ({ORDER_RECORDS_WITH_TIME_SQL})
 """
 
 SILVER_INVENTORY_SQL = f"""
 SELECT event_id, store_id, product_id, stock_level, reorder_threshold, restock_flag,
        {event_time('event_timestamp')} AS event_timestamp, msg_partition, msg_offset
-FROM ({INVENTORY_RECORDS_SQL})
+FROM ({INVENTORY_RECORDS_WITH_TIME_SQL})
 """
 
 SILVER_TRANSACTIONS_SQL = f"""

@@ -76,8 +76,8 @@ WHERE rank <= 10
 """
 
 STORE_REGIONS_SQL = """
-SELECT store_id, arg_min(coalesce(country, 'UNKNOWN'), (reg, coalesce(country, ''))) AS country,
-       min(reg) AS region
+SELECT store_id, min(reg) AS region,
+       arg_min(coalesce(country, 'UNKNOWN'), (reg, coalesce(country, ''))) AS country
 FROM (SELECT store_id, country, coalesce(upper(trim(store_region)), 'UNKNOWN') AS reg FROM store_master)
 GROUP BY ALL
 """
