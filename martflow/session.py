@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,15 +35,21 @@ def build_session(app_name: str = "martflow", master: str | None = None,
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Jobs never fall back to a machine-local folder: on a cluster that would
-    break as soon as an executor is lost.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder),
+    which also becomes the folder of ``DataFrame.checkpoint``. On a cluster an
+    unset folder is an error: a machine-local folder would break as soon as an
+    executor is lost. Only a local-mode session, where driver and executors
+    share one machine, gets a fresh temporary folder when none is set.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        path = tempfile.mkdtemp(prefix="martflow-")
+        spark.conf.set("spark.checkpoint.dir", path)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -34,10 +34,13 @@ def _follow(path: str) -> tuple[str, str | None]:
 
 def file_stream(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None,
-                options: dict[str, str] | None = None) -> DataFrame:
-    """Stream the rows of files under ``path`` (or of the single file ``path``)."""
+                options: dict[str, str] | None = None, max_file_age: str = "3650d") -> DataFrame:
+    """Stream the rows of files under ``path`` (or of the single file ``path``).
+
+    Files are taken oldest first; see :func:`csv_stream` for ``max_file_age``.
+    """
     load, base = _follow(path) if fmt == "parquet" else (path, None)
-    reader = spark.readStream.format(fmt).schema(schema)
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", max_file_age)
     if base:
         reader = reader.option("basePath", base)
     if max_files_per_trigger:
@@ -93,18 +96,26 @@ def remembered_schema(spark: SparkSession, store: str, folder: str,
 
 def csv_stream(spark: SparkSession, folder: str, schema: StructType, root: str | None = None,
                landed_at: str = "file_time", max_files_per_trigger: int | None = None,
-               multiline: bool = False) -> DataFrame:
+               multiline: bool = False, max_file_age: str = "3650d") -> DataFrame:
     """Stream headed CSV files of a folder tree with file lineage.
 
     Headers must name the schema's columns in order: a file whose header
     differs fails the query instead of binding values to the wrong columns.
+    An unquoted empty field is NULL while a quoted empty field (``""``) stays
+    an empty string: the reader's NULL marker is set to a character that never
+    occurs in text, so only truly empty fields become NULL.
     ``_source_file`` is the file path below ``root``; ``_ingested_at`` is the
     file's modification time (its arrival) or, with ``landed_at="now"``, the
     time of the micro-batch.
+
+    The file source skips files older than the newest file it has seen minus
+    ``max_file_age``; the long default keeps late-dated files from being
+    skipped, at the cost of remembering file names for that long.
     """
     reader = (spark.readStream.schema(schema).option("header", True)
               .option("enforceSchema", False).option("recursiveFileLookup", True)
-              .option("escape", '"').option("multiLine", multiline))
+              .option("escape", '"').option("nullValue", "\u0000")
+              .option("multiLine", multiline).option("maxFileAge", max_file_age))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     rows = reader.csv(folder)

@@ -14,6 +14,7 @@ from martflow.operators.cleanse import cleanse_orders, cleanse_transactions
 from martflow.operators.history import scd2_history
 from martflow.operators.messages import decode_json, distinct_records
 from martflow.operators.sales import aggregate_fact, order_channel, pos_channel, union_channels
+from martflow.session import shared_dir
 from martflow.sinks.tables import VersionedTable, drain_batches, overwrite, read_if_exists
 from martflow.sources.streams import file_stream, topic_stream
 from martflow.functions.schemas import POS_SCHEMA
@@ -29,31 +30,53 @@ LANDED_POS_SCHEMA = StructType(POS_SCHEMA.fields + [
 class SalesFactJob:
     """The daily sales fact, kept equal to a full rebuild by recomputing touched dates.
 
-    Sales lines are stored partitioned by sale date (and by the micro-batch that
-    brought them, which makes every write idempotent). After each batch the
-    fact partitions of the dates it touched (NULL date included) are rebuilt
-    from the stored lines of those dates only; other dates are never rewritten.
+    Sales lines are stored partitioned by sale month and by the micro-batch
+    that brought them (which makes every write idempotent). After each batch
+    the fact partitions of the dates it touched (NULL date included) are
+    rebuilt from the stored lines of those dates only, reading only the months
+    that hold them; other dates of the fact are never rewritten.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, files_per_date: int = 1):
         self.spark = spark
+        shared_dir(spark)  # DataFrame.checkpoint needs the shared folder
         self.root = root.rstrip("/")
         self.lines = f"{self.root}/lines"
         self.fact = f"{self.root}/fact"
+        self.files_per_date = files_per_date
+
+    def _clustered(self, df: DataFrame, col: str) -> DataFrame:
+        """Cluster rows by a partition column before a partitioned write: a few
+        files per value instead of one per task and value. Large values spread
+        over ``files_per_date`` hash buckets."""
+        if self.files_per_date <= 1:
+            return df.repartition(F.col(col))
+        bucket = F.pmod(F.hash(*df.columns), F.lit(self.files_per_date))
+        return df.repartition(F.col(col), bucket)
 
     def _store(self, lines: DataFrame, tag: str) -> DataFrame:
         # Checkpointing cuts the batch loose from the stored lines it was
         # compared with, so it can be written back into the same table.
-        tagged = lines.withColumn("_batch", F.lit(tag)).checkpoint(eager=True)
-        overwrite(tagged, self.lines, partition_by=["sales_date", "_batch"], dynamic=True)
+        tagged = (lines.withColumns({"_month": F.trunc("sales_date", "month"), "_batch": F.lit(tag)})
+                  .checkpoint(eager=True))
+        overwrite(self._clustered(tagged, "_month"), self.lines,
+                  partition_by=["_month", "_batch"], dynamic=True)
         return tagged
 
     def _rebuild(self, touched: DataFrame) -> None:
+        dates = touched.select(F.col("sales_date").alias("_d"), "_month").distinct().cache()
+        # The months touched are bounded by the calendar, not by the data.
+        months = [r[0] for r in dates.select("_month").distinct().collect()]
         stored = self.spark.read.parquet(self.lines)
-        dates = touched.select(F.col("sales_date").alias("_d")).distinct()
-        hit = stored.join(F.broadcast(dates), stored.sales_date.eqNullSafe(dates._d), "left_semi")
-        fact = aggregate_fact(hit)
+        in_months = F.col("_month").isin([m for m in months if m is not None])
+        if None in months:
+            in_months = in_months | F.col("_month").isNull()
+        stored = stored.filter(in_months)
+        hit = stored.join(F.broadcast(dates.select("_d")), stored.sales_date.eqNullSafe(dates._d),
+                          "left_semi")
+        fact = self._clustered(aggregate_fact(hit), "transaction_date")
         overwrite(fact, self.fact, partition_by=["transaction_date"], dynamic=True)
+        dates.unpersist()
 
     def _pos_batch(self, batch: DataFrame, batch_id: int) -> None:
         lines = union_channels(pos_channel(cleanse_transactions(batch)))
@@ -117,9 +140,10 @@ class HistoryJob:
         logged = snapshot.withColumn("_load", F.unix_micros(F.col(self.sequence)))
         overwrite(logged, self.log, partition_by=["_load"], dynamic=True)
         changes = self.spark.read.parquet(self.log).drop("_load")
+        columns = changes.columns
         touched = snapshot.select(*self.keys).distinct()
-        rebuilt = scd2_history(changes.join(touched, self.keys, "left_semi"), self.keys,
-                               self.sequence, self.tracked, self.tie_break)
+        mine = changes.join(touched, self.keys, "left_semi").select(*columns)
+        rebuilt = scd2_history(mine, self.keys, self.sequence, self.tracked, self.tie_break)
         previous = self.history.read()
         if previous is not None:
             rebuilt = rebuilt.unionByName(previous.join(touched, self.keys, "left_anti"))

@@ -25,6 +25,7 @@ from martflow.operators.quality import RETAIL_RULES, rule_counts
 from martflow.operators.sales import aggregate_fact, order_channel, pos_channel, union_channels
 from martflow.plans.layers import CUSTOMER_KEY, CUSTOMER_SEQUENCE, CUSTOMER_TRACKED
 from martflow.sinks.audit import RunAudit
+from martflow.session import shared_dir
 from martflow.sinks.tables import drain_batches, overwrite, read_if_exists, register
 from martflow.sources.streams import file_stream, topic_stream
 from martflow.streaming.incremental import LANDED_POS_SCHEMA
@@ -79,6 +80,7 @@ class MedallionRefresh:
 
     def __init__(self, spark: SparkSession, bronze: Bronze, root: str):
         self.spark = spark
+        shared_dir(spark)  # DataFrame.checkpoint needs the shared folder
         self.bronze = bronze
         self.root = root.rstrip("/")
 
