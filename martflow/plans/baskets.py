@@ -1,16 +1,14 @@
 """Basket analytics over de-duplicated POS lines.
 
-A basket is a (store_id, transaction_id) receipt. Frequent product sets come
-from Spark MLlib's parallel FP-growth, which mines exact supports without
-enumerating every pair inside a basket.
+A basket is a (store_id, transaction_id) receipt.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from martflow.operators.baskets import itemsets, pair_affinity
 from martflow.plans.layers import dedup_pos_lines
 
 
@@ -52,39 +50,12 @@ def basket_items(spark: SparkSession, base: str) -> DataFrame:
         F.collect_set("product_id").alias("items"))
 
 
-def _mine(items: DataFrame, min_count: float, total: int) -> DataFrame:
-    """Itemsets in at least ``min_count`` baskets (FP-growth, exact counts)."""
-    # FP-growth keeps sets with freq >= ceil(support * total); half a basket
-    # below the integer threshold makes that exactly ``freq >= min_count``.
-    support = max(min_count - 0.5, 0.0) / max(total, 1)
-    model = FPGrowth(itemsCol="items", minSupport=min(support, 1.0), minConfidence=1.0).fit(items)
-    return model.freqItemsets.filter(F.col("freq") >= F.lit(min_count))
-
-
 def frequent_itemsets(spark: SparkSession, base: str, min_support: float = 0.002) -> DataFrame:
     """Every product set in at least ``min_support`` of all baskets, with its basket count."""
-    items = basket_items(spark, base).select("items").cache()
-    total = items.count()
-    found = _mine(items, min_support * total, total)
-    return found.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"))
+    return itemsets(basket_items(spark, base), min_support)
 
 
 def product_pair_affinity(spark: SparkSession, base: str, min_count: int = 50) -> DataFrame:
     """Product pairs bought together in at least ``min_count`` baskets, with support,
     confidence and lift."""
-    items = basket_items(spark, base).select("items").cache()
-    total = items.count()
-    found = _mine(items, float(min_count), total)
-    singles = found.filter(F.size("items") == 1).select(
-        F.col("items")[0].alias("item"), F.col("freq").alias("n"))
-    pairs = found.filter(F.size("items") == 2).select(
-        F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"),
-        F.col("freq").cast("long").alias("together"))
-    a = singles.select(F.col("item").alias("product_a"), F.col("n").alias("n_a"))
-    b = singles.select(F.col("item").alias("product_b"), F.col("n").alias("n_b"))
-    out = pairs.join(a, "product_a").join(b, "product_b")
-    n = F.lit(float(total))
-    return out.select("product_a", "product_b", "together",
-                      (F.col("together") / n).alias("support"),
-                      (F.col("together") / F.col("n_a")).alias("confidence_ab"),
-                      (F.col("together") * n / (F.col("n_a") * F.col("n_b"))).alias("lift"))
+    return pair_affinity(basket_items(spark, base), min_count)

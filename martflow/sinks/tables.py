@@ -98,7 +98,7 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 def register(spark: SparkSession, database: str, table: str, path: str,
-             comment: str | None = None) -> str:
+             comment: str | None = None, schema=None) -> str:
     """Register a file table in the session catalog under ``database.table``,
     pointing at ``path``, with an optional table comment. Returns the name."""
     if not (_NAME.match(database) and _NAME.match(table)):
@@ -106,7 +106,8 @@ def register(spark: SparkSession, database: str, table: str, path: str,
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     name = f"{database}.{table}"
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet", description=comment)
+    spark.catalog.createTable(name, path=path, source="parquet", description=comment,
+                              schema=schema)
     if comment:
         escaped = comment.replace("'", "\\'")
         spark.sql(f"COMMENT ON TABLE {name} IS '{escaped}'")

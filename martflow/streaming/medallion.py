@@ -14,8 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.functions.schemas import (CALENDAR_SCHEMA, INVENTORY_SCHEMA,
-                                        ORDER_SCHEMA, STORE_SCHEMA)
+from martflow.functions.schemas import (CALENDAR_SCHEMA, CUSTOMER_SCHEMA, INVENTORY_SCHEMA,
+                                        ORDER_SCHEMA, PRODUCT_SCHEMA, STORE_SCHEMA,
+                                        TOPIC_RECORD_SCHEMA)
 from martflow.operators.cleanse import (cleanse_calendar, cleanse_inventory, cleanse_orders,
                                         cleanse_transactions, latest_snapshot)
 from martflow.operators.history import current_versions, scd2_history
@@ -54,8 +55,12 @@ def _lineage_fields(*names_types) -> list[StructField]:
 
 
 FILE_LINEAGE = _lineage_fields(("_source_file", StringType()), ("_ingested_at", TimestampType()))
+SOURCE_LINEAGE = _lineage_fields(("_ingested_at", TimestampType()), ("_source", StringType()))
 STORE_LANDED = StructType(STORE_SCHEMA.fields + FILE_LINEAGE)
 CALENDAR_LANDED = StructType(CALENDAR_SCHEMA.fields + FILE_LINEAGE)
+PRODUCT_LANDED = StructType(PRODUCT_SCHEMA.fields + SOURCE_LINEAGE)
+CUSTOMER_LANDED = StructType(CUSTOMER_SCHEMA.fields + SOURCE_LINEAGE)
+TOPIC_RECORDS = TOPIC_RECORD_SCHEMA
 
 
 @dataclass
@@ -83,10 +88,33 @@ class MedallionRefresh:
         shared_dir(spark)  # DataFrame.checkpoint needs the shared folder
         self.bronze = bronze
         self.root = root.rstrip("/")
+        self._written: dict[str, StructType] = {}
+
+    def _put(self, name: str, df: DataFrame) -> None:
+        """Overwrite a whole table, remembering its schema in case it is empty."""
+        self._written[name] = df.schema
+        overwrite(df, self.path(name))
 
     def path(self, table: str) -> str:
         return f"{self.root}/tables/{table}"
 
+    def _empty(self, schema: StructType) -> DataFrame:
+        return self.spark.createDataFrame([], schema)
+
+    def _schemas(self) -> dict[str, StructType]:
+        """Schemas of the silver tables, from the transforms applied to empty input
+        (planning only, no job), for tables that no batch has written yet."""
+        records = self._empty(TOPIC_RECORDS)
+        keep = ["msg_partition", "msg_offset"]
+        return {
+            "silver_orders": cleanse_orders(decode_json(records, ORDER_SCHEMA, keep=keep)).schema,
+            "silver_inventory": cleanse_inventory(
+                decode_json(records, INVENTORY_SCHEMA, keep=keep)).schema,
+            "silver_transactions": cleanse_transactions(self._empty(LANDED_POS_SCHEMA)).schema,
+            "silver_stores": strip_lineage(self._empty(STORE_LANDED)).schema,
+            "silver_calendar": cleanse_calendar(self._empty(CALENDAR_LANDED)).schema,
+        }
+
     def _checkpoint(self, table: str) -> str:
         return f"{self.root}/checkpoints/{table}"
 
@@ -145,30 +173,35 @@ class MedallionRefresh:
         self._drain(file_stream(s, b.calendar_days, CALENDAR_LANDED),
                     self._rows_batch("silver_calendar", cleanse_calendar, None), "silver_calendar")
         # Products arrive as whole snapshots that replace each other: read in batch.
-        products = s.read.parquet(b.product_docs)
-        overwrite(strip_lineage(latest_snapshot(products)), self.path("silver_products"))
-        loads = s.read.parquet(b.customer_loads)
+        products = s.read.schema(PRODUCT_LANDED).parquet(b.product_docs)
+        self._put("silver_products", strip_lineage(latest_snapshot(products)))
+        loads = s.read.schema(CUSTOMER_LANDED).parquet(b.customer_loads)
         history = scd2_history(loads, CUSTOMER_KEY, CUSTOMER_SEQUENCE, CUSTOMER_TRACKED, "_id")
-        overwrite(history, self.path("customers_scd2"))
+        self._put("customers_scd2", history)
 
     # -- gold --------------------------------------------------------------------------
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name)).drop("_batch")
+        found = read_if_exists(self.spark, self.path(name))
+        if found is None:
+            known = {**self._schemas(), **self._written}
+            return self._empty(known[name])
+        return found.drop("_batch")
 
     def refresh_gold(self) -> None:
-        overwrite(current_versions(self.table("customers_scd2")), self.path("dim_customers"))
-        overwrite(self.table("silver_products"), self.path("dim_products"))
-        overwrite(self.table("silver_stores"), self.path("dim_stores"))
+        self._put("dim_customers", current_versions(self.table("customers_scd2")))
+        self._put("dim_products", self.table("silver_products"))
+        self._put("dim_stores", self.table("silver_stores"))
         lines = union_channels(pos_channel(self.table("silver_transactions")),
                                order_channel(self.table("silver_orders")))
-        overwrite(aggregate_fact(lines), self.path("fact_sales"))
+        self._put("fact_sales", aggregate_fact(lines))
 
     def publish(self) -> None:
         for name, comment in COMMENTS.items():
             layer = "silver" if name.startswith("silver") else "gold"
-            register(self.spark, layer, name, self.path(name), comment)
-        register(self.spark, "silver", "customers_scd2", self.path("customers_scd2"))
+            register(self.spark, layer, name, self.path(name), comment, self.table(name).schema)
+        register(self.spark, "silver", "customers_scd2", self.path("customers_scd2"),
+                 schema=self.table("customers_scd2").schema)
 
     def refresh(self, audit: RunAudit | None = None) -> DataFrame:
         """Silver, then gold, then catalog entries; returns each published table's row count."""
