@@ -11,18 +11,23 @@ from martflow.functions.parsing import json_object_or_null
 RECORD_ID = ["topic", "msg_partition", "msg_offset"]
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
+def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (topic, partition, offset): a redelivered record counts once.
 
-    This is a hash aggregate, so copies of one record are collapsed map-side
-    before the shuffle even if a single record was delivered many times.
+    A record at one position is the same record whenever it is delivered, so
+    copies are equal in every column; the distinct runs over the position and
+    the ``columns`` the caller needs (default: all). It is a hash aggregate on
+    those columns, so copies collapse map-side before the shuffle even if one
+    record was delivered many times, and unneeded columns are never read.
     """
-    return df.dropDuplicates(RECORD_ID)
+    if columns is not None:
+        df = df.select(*RECORD_ID, *[c for c in columns if c not in RECORD_ID])
+    return df.distinct()
 
 
-def topic_records(df: DataFrame, topic: str) -> DataFrame:
+def topic_records(df: DataFrame, topic: str, columns: list[str] | None = None) -> DataFrame:
     """The distinct records of one topic (the filter reaches the Parquet scan)."""
-    return distinct_records(df.filter(F.col("topic") == topic))
+    return distinct_records(df.filter(F.col("topic") == topic), columns)
 
 
 def raw_envelope(df: DataFrame) -> DataFrame:

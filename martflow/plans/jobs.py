@@ -17,6 +17,8 @@ from martflow.sources.tables import INVENTORY_TOPIC, ORDERS_TOPIC, table_path
 from martflow.streaming.landing import (TopicLanding, land_raw_records, land_topics,
                                         read_collection, snapshot_products as load_products)
 from martflow.streaming.medallion import Bronze, MedallionRefresh
+from martflow.plans.sales import republish_orders_json as encode_orders
+from martflow.sinks.topics import publish
 
 RECORD_COLUMNS = ["_source", "msg_partition", "msg_offset"]
 
@@ -103,6 +105,16 @@ def infer_collection_schema(spark: SparkSession, base: str, sample_size: int = 1
         out, "topic string, field string, inferred_type string, documents bigint, sampled_from bigint")
 
 
+def republish_orders_json(spark: SparkSession, base: str,
+                          topic: str = "retail.orders.cleansed") -> DataFrame:
+    """Cleansed orders encoded as keyed JSON and appended to a downstream topic folder;
+    returns the messages as published."""
+    root = run_dir(spark, "republish_orders_json")
+    target = f"{root}/topics/{topic}"
+    publish(encode_orders(spark, base), topic, target)
+    return spark.read.parquet(target).select("key", "value")
+
+
 def medallion_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Refresh every silver and gold table from the bronze tables; row count per table."""
     root = run_dir(spark, "medallion_refresh")

@@ -32,13 +32,15 @@ CUSTOMER_TRACKED = [c for c in CUSTOMER_COLUMNS if c != "customer_id"]
 def order_records(spark: SparkSession, base: str, keep=RECORD_KEEP) -> DataFrame:
     """Decoded order records, one per distinct (topic, partition, offset)."""
     feed = read_table(spark, base, "feed_messages")
-    return decode_json(topic_records(feed, ORDERS_TOPIC), ORDER_SCHEMA, keep=list(keep))
+    records = topic_records(feed, ORDERS_TOPIC, ["payload", *keep])
+    return decode_json(records, ORDER_SCHEMA, keep=list(keep))
 
 
 def inventory_records(spark: SparkSession, base: str, keep=RECORD_KEEP) -> DataFrame:
     """Decoded inventory records, one per distinct (topic, partition, offset)."""
     feed = read_table(spark, base, "feed_messages")
-    return decode_json(topic_records(feed, INVENTORY_TOPIC), INVENTORY_SCHEMA, keep=list(keep))
+    records = topic_records(feed, INVENTORY_TOPIC, ["payload", *keep])
+    return decode_json(records, INVENTORY_SCHEMA, keep=list(keep))
 
 
 def silver_orders(spark: SparkSession, base: str, keep=RECORD_KEEP) -> DataFrame:

@@ -93,7 +93,7 @@ def late_file_report(spark: SparkSession, base: str, late_days: int = 3) -> Data
 
 def message_parse_errors(spark: SparkSession, base: str) -> DataFrame:
     """Per topic and UTC day: records, empty, malformed and decoded-without-key counts."""
-    records = distinct_records(read_table(spark, base, "feed_messages"))
+    records = distinct_records(read_table(spark, base, "feed_messages"), ["payload", "msg_time"])
     is_object = json_object_or_null("payload")
     key_field = F.when(F.col("topic") == ORDERS_TOPIC, F.get_json_object("payload", "$.order_id")) \
                  .otherwise(F.get_json_object("payload", "$.event_id"))

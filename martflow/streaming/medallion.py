@@ -27,7 +27,7 @@ from martflow.operators.sales import aggregate_fact, order_channel, pos_channel,
 from martflow.plans.layers import CUSTOMER_KEY, CUSTOMER_SEQUENCE, CUSTOMER_TRACKED
 from martflow.sinks.audit import RunAudit
 from martflow.session import shared_dir
-from martflow.sinks.tables import drain_batches, overwrite, read_if_exists, register
+from martflow.sinks.tables import await_all, drain_batches, overwrite, read_if_exists, register
 from martflow.sources.streams import file_stream, topic_stream
 from martflow.streaming.incremental import LANDED_POS_SCHEMA
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -154,24 +154,29 @@ class MedallionRefresh:
             self._write_batch(transform(batch), table, batch_id, dataset)
         return handle
 
-    def _drain(self, stream: DataFrame, handler, table: str) -> None:
-        drain_batches(stream, handler, self._checkpoint(table)).awaitTermination()
+    def _start(self, stream: DataFrame, handler, table: str):
+        return drain_batches(stream, handler, self._checkpoint(table))
 
     def refresh_silver(self) -> None:
+        """Drain the five incremental silver tables concurrently, then rebuild the
+        snapshot-based ones (products, customer history)."""
         b, s = self.bronze, self.spark
-        self._drain(topic_stream(s, "retail.orders", b.feed_messages),
-                    self._records_batch("silver_orders", ORDER_SCHEMA, cleanse_orders, "orders"),
-                    "silver_orders")
-        self._drain(topic_stream(s, "retail.inventory", b.feed_messages),
-                    self._records_batch("silver_inventory", INVENTORY_SCHEMA, cleanse_inventory,
-                                        "inventory"), "silver_inventory")
-        self._drain(file_stream(s, b.pos_lines, LANDED_POS_SCHEMA),
-                    self._rows_batch("silver_transactions", cleanse_transactions, "transactions"),
-                    "silver_transactions")
-        self._drain(file_stream(s, b.store_master, STORE_LANDED),
-                    self._rows_batch("silver_stores", strip_lineage, None), "silver_stores")
-        self._drain(file_stream(s, b.calendar_days, CALENDAR_LANDED),
-                    self._rows_batch("silver_calendar", cleanse_calendar, None), "silver_calendar")
+        queries = [
+            self._start(topic_stream(s, "retail.orders", b.feed_messages),
+                        self._records_batch("silver_orders", ORDER_SCHEMA, cleanse_orders, "orders"),
+                        "silver_orders"),
+            self._start(topic_stream(s, "retail.inventory", b.feed_messages),
+                        self._records_batch("silver_inventory", INVENTORY_SCHEMA, cleanse_inventory,
+                                            "inventory"), "silver_inventory"),
+            self._start(file_stream(s, b.pos_lines, LANDED_POS_SCHEMA),
+                        self._rows_batch("silver_transactions", cleanse_transactions, "transactions"),
+                        "silver_transactions"),
+            self._start(file_stream(s, b.store_master, STORE_LANDED),
+                        self._rows_batch("silver_stores", strip_lineage, None), "silver_stores"),
+            self._start(file_stream(s, b.calendar_days, CALENDAR_LANDED),
+                        self._rows_batch("silver_calendar", cleanse_calendar, None), "silver_calendar"),
+        ]
+        await_all(queries)
         # Products arrive as whole snapshots that replace each other: read in batch.
         products = s.read.schema(PRODUCT_LANDED).parquet(b.product_docs)
         self._put("silver_products", strip_lineage(latest_snapshot(products)))

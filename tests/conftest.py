@@ -45,3 +45,8 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd_duck(odd_dir):
     return duck_over(odd_dir)
+
+
+@pytest.fixture(scope="session")
+def small_duck(small_dir):
+    return duck_over(small_dir)

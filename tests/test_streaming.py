@@ -133,3 +133,17 @@ def test_two_refreshes_equal_one(spark, small_dir, tmp_path):
         assert compare(spark_rows(job.table(table)), spark_rows(once_job.table(table))) is None
     direct = spark.read.parquet(f"{small_dir}/pos_lines.parquet").count()
     assert once["silver_transactions"] == direct
+
+
+def test_refresh_rule_counts_equal_batch_report(spark, small_dir, tmp_path):
+    from martflow.plans.reports import expect_metrics_report
+
+    job = MedallionRefresh(spark, Bronze.under(small_dir), str(tmp_path / "refresh"))
+    counts = {r.table_name: r.row_count for r in job.refresh().collect()}
+    assert counts["fact_sales"] == job.table("fact_sales").count()
+    got = {(r.dataset, r.rule): (r.passed, r.failed) for r in job.rule_report().collect()}
+    want = {(r.dataset, r.rule): (r.passed, r.failed)
+            for r in expect_metrics_report(spark, small_dir).collect() if r.dataset != "customers"}
+    assert got == want
+    comments = {t.name: t.description for t in spark.catalog.listTables("gold")}
+    assert comments["fact_sales"]
