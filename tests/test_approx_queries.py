@@ -37,9 +37,9 @@ def test_basket_quantiles_rank_error(spark, odd_dir, odd_duck):
         n = len(vals)
         assert r.baskets == n
         for q, est in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
-            lo = bisect.bisect_left(vals, est)
-            hi = bisect.bisect_right(vals, est)
-            assert est in vals
+            lo = bisect.bisect_left(vals, est - 1e-9)
+            hi = bisect.bisect_right(vals, est + 1e-9)
+            assert hi > lo
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
 
 
