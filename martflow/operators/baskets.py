@@ -47,4 +47,5 @@ def pair_affinity(items: DataFrame, min_count: int) -> DataFrame:
             .select("product_a", "product_b", "together",
                     (F.col("together") / n).alias("support"),
                     (F.col("together") / F.col("n_a")).alias("confidence_ab"),
-                    (F.col("together") * n / (F.col("n_a") * F.col("n_b"))).alias("lift")))
+                    (F.col("together") * n / (F.col("n_a").cast("double") * F.col("n_b")))
+                    .alias("lift")))

@@ -8,7 +8,7 @@ never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -32,3 +32,20 @@ def pick_per_key(df: DataFrame, keys: list[str], order: list[str], payload: list
     if counts:
         cols.append(F.col(counts))
     return out.select(*cols)
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int, rank_col: str = "rank",
+                    buckets: int = 64, bucket_by: str | None = None) -> DataFrame:
+    """The first ``k`` rows of each group under ``order`` (a strict total order),
+    numbered 1..k in ``rank_col``.
+
+    Rows are first spread over ``buckets`` hash buckets of ``bucket_by`` within
+    their group and cut to their bucket's top ``k``; the final ranking then sees
+    at most ``k * buckets`` rows per group, so a huge group never sorts in one task.
+    """
+    if bucket_by is not None and buckets > 1:
+        salt = F.pmod(F.hash(F.col(bucket_by)), F.lit(buckets))
+        pre = Window.partitionBy(*group, salt).orderBy(*order)
+        df = df.withColumn("_pre", F.row_number().over(pre)).filter(F.col("_pre") <= k).drop("_pre")
+    final = Window.partitionBy(*group).orderBy(*order)
+    return df.withColumn(rank_col, F.row_number().over(final)).filter(F.col(rank_col) <= k)

@@ -60,3 +60,24 @@ def encode_json(df: DataFrame, key_col: str, value_cols: list[str]) -> DataFrame
         F.col(key_col).cast("string").alias("key"),
         F.to_json(F.struct(*value_cols)).alias("value"),
     )
+
+
+def unseen_records(fresh: DataFrame, landed: DataFrame | None, exclude=None) -> DataFrame:
+    """Records of ``fresh`` whose (partition, offset) is not in ``landed`` yet.
+
+    Only landed rows at or above the smallest offset in ``fresh`` are compared:
+    offsets grow over time, so the Parquet min/max statistics let the scan skip
+    everything landed long ago. ``exclude`` is an extra filter on ``landed``
+    (for example the rows of the batch being retried).
+    """
+    if landed is None:
+        return fresh
+    low = fresh.agg(F.min("msg_offset")).first()[0]
+    if low is None:
+        return fresh.limit(0)
+    seen = landed.filter(F.col("msg_offset") >= low)
+    if exclude is not None:
+        seen = seen.filter(~exclude)
+    keys = ["msg_partition", "msg_offset"] + (["topic"] if "topic" in landed.columns and
+                                              "topic" in fresh.columns else [])
+    return fresh.join(seen.select(*keys).distinct(), keys, "left_anti")

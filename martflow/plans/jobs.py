@@ -80,20 +80,25 @@ def snapshot_products(spark: SparkSession, base: str) -> DataFrame:
 def infer_collection_schema(spark: SparkSession, base: str, sample_size: int = 10_000) -> DataFrame:
     """Fields of the feed's JSON documents inferred from a sample, per topic.
 
-    The payloads are read as a JSON collection with no declared schema; the
-    reader infers fields from about ``sample_size`` documents. Every document
-    is then parsed with the inferred schema, and each field reports its type
-    and how many documents carry it.
+    The payloads are treated as a JSON collection with no declared schema:
+    about ``sample_size`` documents are sampled and written as JSON lines to a
+    scratch folder, the JSON reader infers their fields, and every document is
+    then parsed with that schema. Each field reports its inferred type and how
+    many documents carry it.
     """
+    root = run_dir(spark, "infer_collection_schema")
     feed = spark.read.parquet(table_path(base, "feed_messages"))
     out = []
     for topic in (ORDERS_TOPIC, INVENTORY_TOPIC):
-        docs = feed.filter(F.col("topic") == topic).select("payload").filter(
-            F.col("payload").isNotNull() & (F.col("payload") != ""))
+        docs = feed.filter((F.col("topic") == topic) & F.col("payload").isNotNull() &
+                           (F.col("payload") != "")).select("payload")
         total = docs.count()
-        ratio = min(1.0, sample_size / total) if total else 1.0
-        schema = spark.read.option("samplingRatio", ratio).option("mode", "DROPMALFORMED") \
-            .json(docs.rdd.map(lambda r: r[0])).schema
+        if total == 0:
+            continue
+        fraction = min(1.0, sample_size / total)
+        sample_dir = f"{root}/{topic}"
+        docs.sample(fraction=fraction, seed=17).write.mode("overwrite").text(sample_dir)
+        schema = spark.read.option("mode", "DROPMALFORMED").json(sample_dir).schema
         fields = [f for f in schema.fields if f.name != "_corrupt_record"]
         if not fields:
             continue
@@ -102,7 +107,8 @@ def infer_collection_schema(spark: SparkSession, base: str, sample_size: int = 1
         out += [(topic, f.name, f.dataType.simpleString(), int(counts[f.name]), int(total))
                 for f in fields]
     return spark.createDataFrame(
-        out, "topic string, field string, inferred_type string, documents bigint, sampled_from bigint")
+        out, "topic string, field string, inferred_type string, documents bigint, "
+             "collection_size bigint")
 
 
 def republish_orders_json(spark: SparkSession, base: str,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martflow.functions.parsing import flexible_date, month_start
+from martflow.operators.keyed import top_k_per_group
 from martflow.operators.messages import encode_json
 from martflow.operators.sales import flat_rate_profit as flat_rate
 from martflow.operators.sales import line_metrics
@@ -101,12 +102,12 @@ def _product_month_revenue(spark: SparkSession, base: str) -> DataFrame:
 def top_products_by_month(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` products with the highest revenue per month (ties to the smaller id).
 
-    Lines are aggregated to one row per (month, product) before the ranking
-    window, so a window partition holds at most one row per product.
+    Lines are aggregated to one row per (month, product); each month is then cut
+    to its top ``k`` per product hash bucket before the final ranking.
     """
-    w = Window.partitionBy("month").orderBy(F.desc("revenue"), F.asc("product_id"))
-    ranked = _product_month_revenue(spark, base).withColumn("rank", F.row_number().over(w))
-    return ranked.filter(F.col("rank") <= k).select("month", "rank", "product_id", "revenue")
+    ranked = top_k_per_group(_product_month_revenue(spark, base), ["month"],
+                             [F.desc("revenue"), F.asc("product_id")], k, bucket_by="product_id")
+    return ranked.select("month", F.col("rank").cast("int").alias("rank"), "product_id", "revenue")
 
 
 def store_regions(spark: SparkSession, base: str) -> DataFrame:

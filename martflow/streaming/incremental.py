@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from martflow.functions.schemas import ORDER_SCHEMA
 from martflow.operators.cleanse import cleanse_orders, cleanse_transactions
 from martflow.operators.history import scd2_history
-from martflow.operators.messages import decode_json, distinct_records
+from martflow.operators.messages import decode_json, distinct_records, unseen_records
 from martflow.operators.sales import aggregate_fact, order_channel, pos_channel, union_channels
 from martflow.session import shared_dir
 from martflow.sinks.tables import VersionedTable, drain_batches, overwrite, read_if_exists
@@ -86,12 +86,10 @@ class SalesFactJob:
 
     def _order_batch(self, batch: DataFrame, batch_id: int) -> None:
         tag = f"order-{batch_id}"
-        fresh = distinct_records(batch)
         stored = read_if_exists(self.spark, self.lines)
-        if stored is not None and "msg_offset" in stored.columns:
-            seen = (stored.filter((F.col("channel") == "order") & (F.col("_batch") != tag))
-                    .select("msg_partition", "msg_offset"))
-            fresh = fresh.join(seen, ["msg_partition", "msg_offset"], "left_anti")
+        if stored is not None:
+            stored = stored.filter(F.col("channel") == "order")
+        fresh = unseen_records(distinct_records(batch), stored, exclude=F.col("_batch") == tag)
         orders = cleanse_orders(decode_json(fresh, ORDER_SCHEMA, keep=["msg_partition", "msg_offset"]))
         tagged = self._store(union_channels(order_channel(orders)), tag)
         if not tagged.isEmpty():

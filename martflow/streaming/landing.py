@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from martflow.functions.schemas import PRODUCT_SCHEMA
 from martflow.operators.lineage import stamp_source_lineage
-from martflow.operators.messages import RECORD_ID, decode_json, distinct_records, raw_envelope
+from martflow.operators.messages import decode_json, distinct_records, raw_envelope, unseen_records
 from martflow.sinks.audit import RunAudit
 from martflow.sinks.tables import (await_all, drain, drain_batches, overwrite, read_if_exists,
                                    rows_in_progress)
@@ -69,15 +69,7 @@ def _record_handler(spark: SparkSession, landing: TopicLanding, written: dict):
     """Per micro-batch: keep records not landed yet (each (partition, offset) once),
     decode them and append. Re-running a batch finds its records already there."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = distinct_records(batch)
-        landed = read_if_exists(spark, landing.target)
-        if landed is not None:
-            low = fresh.agg(F.min("msg_offset")).first()[0]
-            if low is None:
-                return
-            seen = (landed.select("msg_partition", "msg_offset")
-                    .filter(F.col("msg_offset") >= low))
-            fresh = fresh.join(seen, ["msg_partition", "msg_offset"], "left_anti")
+        fresh = unseen_records(distinct_records(batch), read_if_exists(spark, landing.target))
         if landing.schema is None:
             out = raw_envelope(fresh)
         else:
@@ -136,10 +128,7 @@ def land_raw_records(spark: SparkSession, topics: list[str], target: str, checkp
     written: dict = {}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = distinct_records(batch)
-        landed = read_if_exists(spark, target)
-        if landed is not None:
-            fresh = fresh.join(landed.select(*[F.col(c) for c in RECORD_ID]), RECORD_ID, "left_anti")
+        fresh = unseen_records(distinct_records(batch), read_if_exists(spark, target))
         _append_counted(raw_envelope(fresh), target, written, batch_id)
 
     query = drain_batches(stream, handle, checkpoint)

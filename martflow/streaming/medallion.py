@@ -21,7 +21,7 @@ from martflow.operators.cleanse import (cleanse_calendar, cleanse_inventory, cle
                                         cleanse_transactions, latest_snapshot)
 from martflow.operators.history import current_versions, scd2_history
 from martflow.operators.lineage import strip_lineage
-from martflow.operators.messages import decode_json, distinct_records
+from martflow.operators.messages import decode_json, distinct_records, unseen_records
 from martflow.operators.quality import RETAIL_RULES, rule_counts
 from martflow.operators.sales import aggregate_fact, order_channel, pos_channel, union_channels
 from martflow.plans.layers import CUSTOMER_KEY, CUSTOMER_SEQUENCE, CUSTOMER_TRACKED
@@ -139,12 +139,9 @@ class MedallionRefresh:
 
     def _records_batch(self, table: str, schema, cleanse, dataset: str):
         def handle(batch: DataFrame, batch_id: int) -> None:
-            fresh = distinct_records(batch)
             done = read_if_exists(self.spark, self.path(table))
-            if done is not None:
-                seen = (done.filter(F.col("_batch") != batch_id)
-                        .select("msg_partition", "msg_offset"))
-                fresh = fresh.join(seen, ["msg_partition", "msg_offset"], "left_anti")
+            fresh = unseen_records(distinct_records(batch), done,
+                                   exclude=F.col("_batch") == batch_id)
             rows = cleanse(decode_json(fresh, schema, keep=["msg_partition", "msg_offset"]))
             self._write_batch(rows.checkpoint(eager=True), table, batch_id, dataset)
         return handle

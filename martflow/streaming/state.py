@@ -25,7 +25,7 @@ from martflow.sinks.tables import VersionedTable, drain_batches
 MARK_KEYS = ["topic", "msg_partition"]
 
 
-def unseen_records(batch: DataFrame, marks: DataFrame | None) -> DataFrame:
+def above_marks(batch: DataFrame, marks: DataFrame | None) -> DataFrame:
     """Distinct records of the batch above their partition's high-water offset.
 
     ``marks`` holds one row per topic partition, so broadcasting it is bounded
@@ -57,7 +57,7 @@ def run_stateful(spark: SparkSession, stream: DataFrame, root: str, checkpoint:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         prev_marks = marks.read(before=batch_id)
-        fresh = unseen_records(batch, prev_marks).cache()
+        fresh = above_marks(batch, prev_marks).cache()
         try:
             if fresh.isEmpty():
                 return
