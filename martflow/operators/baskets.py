@@ -11,6 +11,14 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.session import shared_dir
+
+
+def _materialize(items: DataFrame) -> DataFrame:
+    """Compute the baskets once: the count and every FP-growth pass reuse them."""
+    shared_dir(items.sparkSession)
+    return items.select("items").checkpoint(eager=True)
+
 
 def _mine(items: DataFrame, min_count: float, total: int) -> DataFrame:
     # FP-growth keeps sets with freq >= ceil(support * total); half a basket
@@ -23,7 +31,7 @@ def _mine(items: DataFrame, min_count: float, total: int) -> DataFrame:
 def itemsets(items: DataFrame, min_support: float) -> DataFrame:
     """Every item set contained in at least ``min_support`` of the rows of ``items``
     (one array of distinct items per basket): ``items`` ascending, ``freq``."""
-    items = items.select("items")
+    items = _materialize(items)
     total = items.count()
     found = _mine(items, min_support * total, total)
     return found.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"))
@@ -32,7 +40,7 @@ def itemsets(items: DataFrame, min_support: float) -> DataFrame:
 def pair_affinity(items: DataFrame, min_count: int) -> DataFrame:
     """Pairs a < b together in at least ``min_count`` baskets, with support,
     confidence of a -> b and lift."""
-    items = items.select("items")
+    items = _materialize(items)
     total = items.count()
     found = _mine(items, float(min_count), total)
     singles = found.filter(F.size("items") == 1).select(

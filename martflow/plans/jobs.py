@@ -15,7 +15,7 @@ from martflow.session import run_dir
 from martflow.sinks.audit import RunAudit
 from martflow.sources.tables import INVENTORY_TOPIC, ORDERS_TOPIC, table_path
 from martflow.streaming.landing import (TopicLanding, land_raw_records, land_topics,
-                                        read_collection, snapshot_products as load_products)
+                                        snapshot_products as load_products)
 from martflow.streaming.medallion import Bronze, MedallionRefresh
 from martflow.plans.sales import republish_orders_json as encode_orders
 from martflow.sinks.topics import publish

@@ -102,11 +102,12 @@ def _product_month_revenue(spark: SparkSession, base: str) -> DataFrame:
 def top_products_by_month(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The ``k`` products with the highest revenue per month (ties to the smaller id).
 
-    Lines are aggregated to one row per (month, product); each month is then cut
-    to its top ``k`` per product hash bucket before the final ranking.
+    Lines are aggregated to one row per (month, product) first, so a month's
+    ranking window holds at most one row per product, however many lines the
+    month has.
     """
     ranked = top_k_per_group(_product_month_revenue(spark, base), ["month"],
-                             [F.desc("revenue"), F.asc("product_id")], k, bucket_by="product_id")
+                             [F.desc("revenue"), F.asc("product_id")], k)
     return ranked.select("month", F.col("rank").cast("int").alias("rank"), "product_id", "revenue")
 
 
