@@ -2,8 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+# Money is summed as a decimal to the micro-unit and turned into a double only
+# at the end: sums are then exact and independent of the order in which rows
+# meet, so equal revenues tie exactly and rankings are stable.
+MONEY = DecimalType(20, 6)
+
+
+def exact_revenue(quantity: str = "quantity", price: str = "unit_price") -> Column:
+    """Line revenue as a decimal, for summing."""
+    return F.col(quantity) * F.col(price).cast(MONEY)
+
+
+def revenue_sum(quantity: str = "quantity", price: str = "unit_price") -> Column:
+    """Sum of line revenue (NULLs skipped, NULL if all are NULL), exact, as a double."""
+    return F.sum(exact_revenue(quantity, price)).cast("double")
+
 
 SALES_LINE_COLUMNS = ["channel", "sales_date", "store_id", "product_id", "customer_id",
                       "quantity", "unit_price", "revenue", "transaction_id",
@@ -48,7 +65,7 @@ def aggregate_fact(lines: DataFrame, date_col: str = "sales_date") -> DataFrame:
     """
     return (lines.groupBy(F.col(date_col).alias("transaction_date"), "store_id", "product_id")
             .agg(F.sum("quantity").cast("long").alias("total_quantity_sold"),
-                 F.sum(F.col("quantity") * F.col("unit_price")).alias("total_revenue"),
+                 revenue_sum().alias("total_revenue"),
                  F.count(F.lit(1)).alias("transaction_count")))
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.operators.sales import revenue_sum
+
 
 def sessions(events: DataFrame, key: str, ts: str, gap_minutes: int) -> DataFrame:
     """One row per session of ``key``: start, end, event count and revenue.
@@ -20,5 +22,5 @@ def sessions(events: DataFrame, key: str, ts: str, gap_minutes: int) -> DataFram
     grouped = events.groupBy(key, F.session_window(ts, gap))
     return grouped.agg(F.min(ts).alias("session_start"), F.max(ts).alias("session_end"),
                        F.count(F.lit(1)).alias("orders"),
-                       F.sum(F.col("quantity") * F.col("unit_price")).alias("revenue")) \
+                       revenue_sum().alias("revenue")) \
         .drop("session_window")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators.baskets import itemsets, pair_affinity
+from martflow.operators.sales import revenue_sum
 from martflow.plans.layers import dedup_pos_lines
 
 
@@ -18,7 +19,7 @@ def basket_values(spark: SparkSession, base: str) -> DataFrame:
         F.col("store_id").isNotNull() & F.col("transaction_id").isNotNull())
     return lines.groupBy("store_id", "transaction_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.coalesce(F.sum(F.col("quantity") * F.col("product_price")), F.lit(0.0)).alias("value"))
+        F.coalesce(revenue_sum("quantity", "product_price"), F.lit(0.0)).alias("value"))
 
 
 def basket_stats_by_store(spark: SparkSession, base: str) -> DataFrame:

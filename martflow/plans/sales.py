@@ -9,7 +9,7 @@ from martflow.functions.parsing import flexible_date, month_start
 from martflow.operators.keyed import top_k_per_group
 from martflow.operators.messages import encode_json
 from martflow.operators.sales import flat_rate_profit as flat_rate
-from martflow.operators.sales import line_metrics
+from martflow.operators.sales import exact_revenue, line_metrics, revenue_sum
 from martflow.operators.sales import sales_by_store as store_totals
 from martflow.functions.schemas import ORDER_COLUMNS
 from martflow.plans.layers import sales_lines, silver_calendar, silver_orders
@@ -17,16 +17,16 @@ from martflow.plans.reports import catalog_prices
 from martflow.sources.tables import read_table
 
 
-def _revenue_total(col: str = "revenue") -> F.Column:
-    """Sum skipping NULLs, 0 when there is nothing to add."""
-    return F.coalesce(F.sum(col), F.lit(0.0))
+def _revenue_total() -> F.Column:
+    """Exact sum of line revenue skipping NULLs, 0 when there is nothing to add."""
+    return F.coalesce(revenue_sum(), F.lit(0.0))
 
 
 def daily_sales_by_channel(spark: SparkSession, base: str) -> DataFrame:
     """Per day and channel: quantity, revenue and line count (NULL date its own group)."""
     return (sales_lines(spark, base).groupBy("sales_date", "channel")
             .agg(F.sum("quantity").cast("long").alias("quantity"),
-                 F.sum("revenue").alias("revenue"),
+                 revenue_sum().alias("revenue"),
                  F.count(F.lit(1)).alias("line_count")))
 
 
@@ -142,18 +142,19 @@ def revenue_rollup_region(spark: SparkSession, base: str) -> DataFrame:
     that small table. Lines without a store count only in the grand total.
     """
     per_store = (sales_lines(spark, base).groupBy("store_id")
-                 .agg(F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("lines")))
+                 .agg(F.sum(exact_revenue()).alias("revenue"), F.count(F.lit(1)).alias("lines")))
     regions = store_regions(spark, base)
     known = (per_store.filter(F.col("store_id").isNotNull()).join(regions, "store_id", "left")
              .withColumns({"region": F.coalesce("region", F.lit("UNKNOWN")),
                            "country": F.coalesce("country", F.lit("UNKNOWN"))}))
+    total_revenue = F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0))
     rolled = (known.rollup("region", "country", "store_id")
-              .agg(_revenue_total().alias("revenue"), F.sum("lines").cast("long").alias("lines"),
+              .agg(total_revenue.alias("revenue"), F.sum("lines").cast("long").alias("lines"),
                    F.grouping_id().alias("gid"))
               .filter(F.col("gid") != 7))
     level = (F.when(F.col("gid") == 0, 3).when(F.col("gid") == 1, 2).otherwise(1)).cast("int")
     detail = rolled.select(level.alias("level"), "region", "country", "store_id", "revenue", "lines")
-    total = per_store.agg(_revenue_total().alias("revenue"),
+    total = per_store.agg(total_revenue.alias("revenue"),
                           F.coalesce(F.sum("lines"), F.lit(0)).cast("long").alias("lines")) \
         .select(F.lit(0).alias("level"), F.lit(None).cast("string").alias("region"),
                 F.lit(None).cast("string").alias("country"),

@@ -5,8 +5,12 @@ from martflow.plans.reports_sql import CATALOG_SQL
 
 LINES = f"({SALES_LINES_SQL})"
 
+# Exact revenue total (decimal to the micro-unit), so equal revenues tie exactly.
+REVENUE_TOTAL = "coalesce(CAST(sum(quantity * CAST(unit_price AS DECIMAL(20,6))) AS DOUBLE), 0.0)"
+
 DAILY_SALES_BY_CHANNEL_SQL = f"""
-SELECT sales_date, channel, CAST(sum(quantity) AS BIGINT) AS quantity, sum(revenue) AS revenue,
+SELECT sales_date, channel, CAST(sum(quantity) AS BIGINT) AS quantity,
+       CAST(sum(quantity * CAST(unit_price AS DECIMAL(20,6))) AS DOUBLE) AS revenue,
        count(*) AS line_count
 FROM {LINES} GROUP BY ALL
 """
@@ -70,7 +74,7 @@ TOP_PRODUCTS_BY_MONTH_SQL = f"""
 SELECT month, rank, product_id, revenue FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY month ORDER BY revenue DESC, product_id) AS INTEGER) AS rank
   FROM (SELECT date_trunc('month', sales_date)::DATE AS month, product_id,
-               coalesce(sum(revenue), 0.0) AS revenue
+               {REVENUE_TOTAL} AS revenue
         FROM {LINES} WHERE sales_date IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL))
 WHERE rank <= 10
 """
@@ -84,7 +88,7 @@ GROUP BY ALL
 
 STORE_RANK_IN_REGION_SQL = f"""
 WITH y AS (
-  SELECT year(sales_date) AS year, store_id, coalesce(sum(revenue), 0.0) AS revenue
+  SELECT year(sales_date) AS year, store_id, {REVENUE_TOTAL} AS revenue
   FROM {LINES} WHERE sales_date IS NOT NULL AND store_id IS NOT NULL GROUP BY ALL)
 SELECT year, coalesce(region, 'UNKNOWN') AS region, y.store_id, revenue,
        CAST(rank() OVER (PARTITION BY year, coalesce(region, 'UNKNOWN') ORDER BY revenue DESC) AS INTEGER) AS rank
@@ -94,22 +98,22 @@ FROM y LEFT JOIN ({STORE_REGIONS_SQL}) g USING (store_id)
 REVENUE_ROLLUP_REGION_SQL = f"""
 WITH l AS (
   SELECT coalesce(g.region, 'UNKNOWN') AS region, coalesce(g.country, 'UNKNOWN') AS country,
-         l.store_id, revenue
+         l.store_id, quantity, unit_price
   FROM {LINES} l LEFT JOIN ({STORE_REGIONS_SQL}) g USING (store_id))
-SELECT 3 AS level, region, country, store_id, coalesce(sum(revenue), 0.0) AS revenue, count(*) AS lines
+SELECT 3 AS level, region, country, store_id, {REVENUE_TOTAL} AS revenue, count(*) AS lines
 FROM l WHERE store_id IS NOT NULL GROUP BY region, country, store_id
 UNION ALL
-SELECT 2, region, country, NULL, coalesce(sum(revenue), 0.0), count(*)
+SELECT 2, region, country, NULL, {REVENUE_TOTAL}, count(*)
 FROM l WHERE store_id IS NOT NULL GROUP BY region, country
 UNION ALL
-SELECT 1, region, NULL, NULL, coalesce(sum(revenue), 0.0), count(*)
+SELECT 1, region, NULL, NULL, {REVENUE_TOTAL}, count(*)
 FROM l WHERE store_id IS NOT NULL GROUP BY region
 UNION ALL
-SELECT 0, NULL, NULL, NULL, coalesce(sum(revenue), 0.0), count(*) FROM l
+SELECT 0, NULL, NULL, NULL, {REVENUE_TOTAL}, count(*) FROM l
 """
 
 STORE_MONTH = f"""
-(SELECT store_id, date_trunc('month', sales_date)::DATE AS month, coalesce(sum(revenue), 0.0) AS revenue
+(SELECT store_id, date_trunc('month', sales_date)::DATE AS month, {REVENUE_TOTAL} AS revenue
  FROM {LINES} WHERE sales_date IS NOT NULL AND store_id IS NOT NULL GROUP BY ALL)
 """
 
@@ -121,7 +125,7 @@ FROM {STORE_MONTH} a LEFT JOIN {STORE_MONTH} b
 """
 
 STORE_DAY = f"""
-(SELECT store_id, sales_date, coalesce(sum(revenue), 0.0) AS day_revenue
+(SELECT store_id, sales_date, {REVENUE_TOTAL} AS day_revenue
  FROM {LINES} WHERE sales_date IS NOT NULL AND store_id IS NOT NULL GROUP BY ALL)
 """
 
@@ -141,7 +145,7 @@ WHERE sd > 0 AND abs(day_revenue - mean_revenue) > 3 * sd
 
 PRODUCT_ABC_CLASSES_SQL = f"""
 WITH p AS (
-  SELECT store_id, product_id, coalesce(sum(revenue), 0.0) AS revenue
+  SELECT store_id, product_id, {REVENUE_TOTAL} AS revenue
   FROM {LINES} WHERE store_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL),
 c AS (
   SELECT *, sum(revenue) OVER (PARTITION BY store_id ORDER BY revenue DESC, product_id

@@ -15,11 +15,13 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from martflow.functions.parsing import utc_hour_start
 from martflow.functions.schemas import INVENTORY_SCHEMA, ORDER_SCHEMA
 from martflow.operators.cleanse import cleanse_inventory, cleanse_orders
 from martflow.operators.messages import decode_json, distinct_records
+from martflow.operators.sales import exact_revenue
 from martflow.sinks.tables import VersionedTable, drain_batches
 
 MARK_KEYS = ["topic", "msg_partition"]
@@ -111,6 +113,10 @@ def run_inventory_state(spark: SparkSession, stream: DataFrame, root: str, check
 
 # ---- hourly order revenue by event time -------------------------------------------
 
+# Revenue is kept exact in the state (decimal), so merging batches in any
+# split gives the same totals.
+REVENUE_STATE = DecimalType(38, 6)
+
 def hourly_step(records: DataFrame, previous: DataFrame | None) -> DataFrame:
     """Fold order records into hourly event-time windows; late records update
     their own (older) window."""
@@ -118,12 +124,18 @@ def hourly_step(records: DataFrame, previous: DataFrame | None) -> DataFrame:
     orders = orders.filter(F.col("event_timestamp").isNotNull())
     new = orders.groupBy(utc_hour_start("event_timestamp").alias("window_start")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("quantity").cast("long").alias("quantity"),
-        F.sum(F.col("quantity") * F.col("unit_price")).alias("revenue"))
+        F.sum(exact_revenue()).cast(REVENUE_STATE).alias("revenue"))
     if previous is not None:
         new = new.unionByName(previous)
     return new.groupBy("window_start").agg(F.sum("orders").alias("orders"),
                                            F.sum("quantity").cast("long").alias("quantity"),
-                                           F.sum("revenue").alias("revenue"))
+                                           F.sum("revenue").cast(REVENUE_STATE).alias("revenue"))
+
+
+def hourly_view(state: DataFrame) -> DataFrame:
+    """The hourly state with revenue as a double."""
+    return state.select("window_start", "orders", "quantity",
+                        F.col("revenue").cast("double").alias("revenue"))
 
 
 def run_hourly_orders(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str):
