@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.schemas import INVENTORY_COLUMNS, INVENTORY_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
+from martflow.operators.cleanse import latest_snapshot
+from martflow.operators.quality import RETAIL_RULES, expect_metrics
 from martflow.session import run_dir
 from martflow.sinks.audit import RunAudit
 from martflow.sources.tables import INVENTORY_TOPIC, ORDERS_TOPIC, table_path
@@ -121,6 +123,22 @@ def republish_orders_json(spark: SparkSession, base: str,
     return spark.read.parquet(target).select("key", "value")
 
 
+def expect_metrics_report(spark: SparkSession, base: str) -> DataFrame:
+    """Pass and fail counts of the five shipped rules, no row removed.
+
+    Transactions, orders and inventory are counted while their silver tables
+    are written, micro-batch by micro-batch, and the counts are stored per batch
+    (a retried batch replaces its own); the report sums them. Customers are a
+    snapshot: the rule is counted over the latest load in one pass.
+    """
+    root = run_dir(spark, "expect_metrics_report")
+    job = MedallionRefresh(spark, Bronze.under(base), root)
+    job.refresh_streams()
+    loads = spark.read.parquet(table_path(base, "customer_loads"))
+    customers = expect_metrics(latest_snapshot(loads), "customers", RETAIL_RULES["customers"])
+    return job.rule_report().select("dataset", "rule", "passed", "failed").unionByName(customers)
+
+
 def medallion_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Refresh every silver and gold table from the bronze tables; row count per table."""
     root = run_dir(spark, "medallion_refresh")

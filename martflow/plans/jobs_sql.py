@@ -6,6 +6,9 @@ from martflow.plans.layers_sql import (CUSTOMERS_SCD2_SQL, DIM_CUSTOMERS_SQL, FA
                                        SILVER_CALENDAR_SQL, SILVER_INVENTORY_SQL, SILVER_ORDERS_SQL,
                                        SILVER_PRODUCTS_SQL, SILVER_STORES_SQL,
                                        SILVER_TRANSACTIONS_SQL)
+from martflow.plans.reports_sql import EXPECT_METRICS_REPORT_SQL as REPORT_SQL
+
+EXPECT_METRICS_REPORT_SQL = REPORT_SQL
 
 LAND_ORDER_MESSAGES_SQL = f"""
 SELECT order_id, transaction_date, stock_date, product_id, customer_id, store_id, quantity,

@@ -155,8 +155,13 @@ class MedallionRefresh:
         return drain_batches(stream, handler, self._checkpoint(table))
 
     def refresh_silver(self) -> None:
-        """Drain the five incremental silver tables concurrently, then rebuild the
-        snapshot-based ones (products, customer history)."""
+        """Drain the incremental silver tables, then rebuild the snapshot-based ones."""
+        self.refresh_streams()
+        self.refresh_snapshots()
+
+    def refresh_streams(self) -> None:
+        """Drain the five incremental silver tables concurrently, counting the
+        quality rules of each micro-batch in the same pass as its write."""
         b, s = self.bronze, self.spark
         queries = [
             self._start(topic_stream(s, "retail.orders", b.feed_messages),
@@ -174,6 +179,10 @@ class MedallionRefresh:
                         self._rows_batch("silver_calendar", cleanse_calendar, None), "silver_calendar"),
         ]
         await_all(queries)
+
+    def refresh_snapshots(self) -> None:
+        """Rebuild silver products and the customer history from their snapshots."""
+        b, s = self.bronze, self.spark
         # Products arrive as whole snapshots that replace each other: read in batch.
         products = s.read.schema(PRODUCT_LANDED).parquet(b.product_docs)
         self._put("silver_products", strip_lineage(latest_snapshot(products)))
@@ -224,14 +233,23 @@ class MedallionRefresh:
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
     def rule_report(self) -> DataFrame:
-        """Rule pass/fail totals over all batches of all silver tables."""
+        """Rule pass/fail totals over all stored batches of the three checked silver
+        tables; a rule with no batch yet reports zeros."""
+        rules = [(d, r) for d in ("transactions", "orders", "inventory") for r in RETAIL_RULES[d]]
+        report = self.spark.createDataFrame(rules, "dataset string, rule string")
         frames = [read_if_exists(self.spark, f"{self.root}/rule_counts/{t}")
                   for t in ("silver_transactions", "silver_orders", "silver_inventory")]
         frames = [f for f in frames if f is not None]
-        if not frames:
-            return self.spark.createDataFrame([], "dataset string, rule string, passed bigint, failed bigint")
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out.groupBy("dataset", "rule").agg(F.sum("passed").alias("passed"),
-                                                  F.sum("failed").alias("failed"))
+        if frames:
+            counts = frames[0]
+            for f in frames[1:]:
+                counts = counts.unionByName(f)
+            totals = counts.groupBy("dataset", "rule").agg(F.sum("passed").alias("passed"),
+                                                           F.sum("failed").alias("failed"))
+            report = report.join(totals, ["dataset", "rule"], "left")
+        else:
+            report = report.withColumns({"passed": F.lit(None).cast("long"),
+                                         "failed": F.lit(None).cast("long")})
+        return report.select("dataset", "rule",
+                             F.coalesce("passed", F.lit(0)).cast("long").alias("passed"),
+                             F.coalesce("failed", F.lit(0)).cast("long").alias("failed"))
