@@ -18,7 +18,9 @@ from martflow.sinks.audit import RunAudit
 from martflow.sources.tables import INVENTORY_TOPIC, ORDERS_TOPIC, table_path
 from martflow.streaming.landing import (TopicLanding, land_raw_records, land_topics,
                                         snapshot_products as load_products)
-from martflow.streaming.medallion import Bronze, MedallionRefresh
+from martflow.plans import layers
+from martflow.sinks.tables import overwrite, register
+from martflow.streaming.medallion import COMMENTS, Bronze, MedallionRefresh
 from martflow.plans.sales import republish_orders_json as encode_orders
 from martflow.sinks.topics import publish
 
@@ -139,6 +141,53 @@ def expect_metrics_report(spark: SparkSession, base: str) -> DataFrame:
     return job.rule_report().select("dataset", "rule", "passed", "failed").unionByName(customers)
 
 
+def _silver_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    root = run_dir(spark, name)
+    job = MedallionRefresh(spark, Bronze.under(base), root)
+    job.refresh_streams(only=[name])
+    job.publish(only=[name])
+    return job.table(name)
+
+
+def silver_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Cleansed orders appended incrementally from the bronze feed, rule counts
+    recorded per micro-batch, published with a table comment."""
+    return _silver_table(spark, base, "silver_orders")
+
+
+def silver_inventory(spark: SparkSession, base: str) -> DataFrame:
+    """Cleansed inventory events appended incrementally, stock rule counted per batch."""
+    return _silver_table(spark, base, "silver_inventory")
+
+
+def silver_transactions(spark: SparkSession, base: str) -> DataFrame:
+    """Cleansed POS lines appended incrementally, quantity rule counted per batch."""
+    return _silver_table(spark, base, "silver_transactions")
+
+
+def _gold(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Overwrite a gold table with ``df``, register it with its comment, read it back."""
+    path = f"{run_dir(spark, name)}/{name}"
+    overwrite(df, path)
+    register(spark, "gold", name, path, COMMENTS[name], df.schema)
+    return spark.read.parquet(path)
+
+
+def fact_sales(spark: SparkSession, base: str) -> DataFrame:
+    """The unified daily sales fact, overwritten as a commented gold table."""
+    return _gold(spark, "fact_sales", layers.fact_sales(spark, base))
+
+
+def dim_products(spark: SparkSession, base: str) -> DataFrame:
+    """The product dimension, overwritten as a commented gold table."""
+    return _gold(spark, "dim_products", layers.dim_products(spark, base))
+
+
+def dim_stores(spark: SparkSession, base: str) -> DataFrame:
+    """The store dimension, overwritten as a commented gold table."""
+    return _gold(spark, "dim_stores", layers.dim_stores(spark, base))
+
+
 def medallion_refresh(spark: SparkSession, base: str) -> DataFrame:
     """Refresh every silver and gold table from the bronze tables; row count per table."""
     root = run_dir(spark, "medallion_refresh")

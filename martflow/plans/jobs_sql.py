@@ -10,6 +10,12 @@ from martflow.plans.reports_sql import EXPECT_METRICS_REPORT_SQL as REPORT_SQL
 
 EXPECT_METRICS_REPORT_SQL = REPORT_SQL
 
+# The silver tables and the fact hold what their batch statements return
+# (SILVER_ORDERS_SQL, SILVER_INVENTORY_SQL, SILVER_TRANSACTIONS_SQL, FACT_SALES_SQL
+# imported above); the dimensions are the silver tables unchanged.
+DIM_PRODUCTS_SQL = SILVER_PRODUCTS_SQL
+DIM_STORES_SQL = SILVER_STORES_SQL
+
 LAND_ORDER_MESSAGES_SQL = f"""
 SELECT order_id, transaction_date, stock_date, product_id, customer_id, store_id, quantity,
        unit_price, event_timestamp, 'kafka_retail.orders' AS _source, msg_partition, msg_offset

@@ -159,25 +159,32 @@ class MedallionRefresh:
         self.refresh_streams()
         self.refresh_snapshots()
 
-    def refresh_streams(self) -> None:
-        """Drain the five incremental silver tables concurrently, counting the
-        quality rules of each micro-batch in the same pass as its write."""
+    def refresh_streams(self, only: list[str] | None = None) -> None:
+        """Drain the five incremental silver tables (or those in ``only``)
+        concurrently, counting the quality rules of each micro-batch in the same
+        pass as its write."""
         b, s = self.bronze, self.spark
-        queries = [
-            self._start(topic_stream(s, "retail.orders", b.feed_messages),
-                        self._records_batch("silver_orders", ORDER_SCHEMA, cleanse_orders, "orders"),
-                        "silver_orders"),
-            self._start(topic_stream(s, "retail.inventory", b.feed_messages),
-                        self._records_batch("silver_inventory", INVENTORY_SCHEMA, cleanse_inventory,
-                                            "inventory"), "silver_inventory"),
-            self._start(file_stream(s, b.pos_lines, LANDED_POS_SCHEMA),
-                        self._rows_batch("silver_transactions", cleanse_transactions, "transactions"),
-                        "silver_transactions"),
-            self._start(file_stream(s, b.store_master, STORE_LANDED),
-                        self._rows_batch("silver_stores", strip_lineage, None), "silver_stores"),
-            self._start(file_stream(s, b.calendar_days, CALENDAR_LANDED),
-                        self._rows_batch("silver_calendar", cleanse_calendar, None), "silver_calendar"),
+        wanted = set(only or ["silver_orders", "silver_inventory", "silver_transactions",
+                              "silver_stores", "silver_calendar"])
+        starts = [
+            ("silver_orders", lambda: (
+                topic_stream(s, "retail.orders", b.feed_messages),
+                self._records_batch("silver_orders", ORDER_SCHEMA, cleanse_orders, "orders"))),
+            ("silver_inventory", lambda: (
+                topic_stream(s, "retail.inventory", b.feed_messages),
+                self._records_batch("silver_inventory", INVENTORY_SCHEMA, cleanse_inventory,
+                                    "inventory"))),
+            ("silver_transactions", lambda: (
+                file_stream(s, b.pos_lines, LANDED_POS_SCHEMA),
+                self._rows_batch("silver_transactions", cleanse_transactions, "transactions"))),
+            ("silver_stores", lambda: (
+                file_stream(s, b.store_master, STORE_LANDED),
+                self._rows_batch("silver_stores", strip_lineage, None))),
+            ("silver_calendar", lambda: (
+                file_stream(s, b.calendar_days, CALENDAR_LANDED),
+                self._rows_batch("silver_calendar", cleanse_calendar, None))),
         ]
+        queries = [self._start(*make(), name) for name, make in starts if name in wanted]
         await_all(queries)
 
     def refresh_snapshots(self) -> None:
@@ -207,12 +214,16 @@ class MedallionRefresh:
                                order_channel(self.table("silver_orders")))
         self._put("fact_sales", aggregate_fact(lines))
 
-    def publish(self) -> None:
+    def publish(self, only: list[str] | None = None) -> None:
+        """Register the published tables (or those in ``only``) with their comments."""
         for name, comment in COMMENTS.items():
+            if only is not None and name not in only:
+                continue
             layer = "silver" if name.startswith("silver") else "gold"
             register(self.spark, layer, name, self.path(name), comment, self.table(name).schema)
-        register(self.spark, "silver", "customers_scd2", self.path("customers_scd2"),
-                 schema=self.table("customers_scd2").schema)
+        if only is None or "customers_scd2" in only:
+            register(self.spark, "silver", "customers_scd2", self.path("customers_scd2"),
+                     schema=self.table("customers_scd2").schema)
 
     def refresh(self, audit: RunAudit | None = None) -> DataFrame:
         """Silver, then gold, then catalog entries; returns each published table's row count."""
