@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.schemas import INVENTORY_COLUMNS, INVENTORY_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
 from martflow.operators.cleanse import latest_snapshot
-from martflow.operators.quality import RETAIL_RULES, expect_metrics
+from martflow.operators.quality import RETAIL_RULES, expect_filter, expect_metrics, quarantine
 from martflow.session import run_dir
 from martflow.sinks.audit import RunAudit
 from martflow.sources.tables import INVENTORY_TOPIC, ORDERS_TOPIC, table_path
@@ -49,8 +49,16 @@ def land_order_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def land_inventory_messages(spark: SparkSession, base: str) -> DataFrame:
-    """Typed bronze inventory events from the inventory topic, each record once."""
-    return _land_one(spark, base, INVENTORY_TOPIC, INVENTORY_COLUMNS)
+    """Typed bronze inventory events from the inventory topic, each record once.
+
+    The inventory landing runs concurrently with the orders landing, each with
+    its own checkpoint, as the feed job runs them.
+    """
+    root = run_dir(spark, "land_inventory_messages")
+    landings = _landings(root)
+    land_topics(spark, list(landings.values()), table_path(base, "feed_messages"))
+    target = landings[INVENTORY_TOPIC].target
+    return spark.read.parquet(target).select(*INVENTORY_COLUMNS, *RECORD_COLUMNS)
 
 
 def land_topic_feeds(spark: SparkSession, base: str) -> DataFrame:
@@ -165,6 +173,20 @@ def silver_transactions(spark: SparkSession, base: str) -> DataFrame:
     return _silver_table(spark, base, "silver_transactions")
 
 
+def quarantine_orders(spark: SparkSession, base: str) -> DataFrame:
+    """Split cleansed orders: rows passing every order rule go to the clean table,
+    the others to a quarantine table written beside it with the failed rule
+    names. Returns the quarantine table."""
+    root = run_dir(spark, "quarantine_orders")
+    orders = layers.silver_orders(spark, base)
+    rules = RETAIL_RULES["orders"]
+    overwrite(expect_filter(orders, rules), f"{root}/orders_clean")
+    overwrite(quarantine(orders, rules).select("msg_partition", "msg_offset", "order_id",
+                                               "quantity", "failed_rules"),
+              f"{root}/orders_quarantine")
+    return spark.read.parquet(f"{root}/orders_quarantine")
+
+
 def _gold(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
     """Overwrite a gold table with ``df``, register it with its comment, read it back."""
     path = f"{run_dir(spark, name)}/{name}"

@@ -7,6 +7,7 @@ from martflow.plans.layers_sql import (CUSTOMERS_SCD2_SQL, DIM_CUSTOMERS_SQL, FA
                                        SILVER_PRODUCTS_SQL, SILVER_STORES_SQL,
                                        SILVER_TRANSACTIONS_SQL)
 from martflow.plans.reports_sql import EXPECT_METRICS_REPORT_SQL as REPORT_SQL
+from martflow.plans.reports_sql import QUARANTINE_ORDERS_SQL
 
 EXPECT_METRICS_REPORT_SQL = REPORT_SQL
 
