@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -28,8 +30,13 @@ SALES_LINE_COLUMNS = ["channel", "sales_date", "store_id", "product_id", "custom
 
 
 def pos_channel(silver_transactions: DataFrame, price_col: str = "product_price") -> DataFrame:
-    """POS lines as sales lines. Without a price column the unit price is 0.0."""
-    price = F.col(price_col) if price_col in silver_transactions.columns else F.lit(0.0)
+    """POS lines as sales lines. Without a price column the unit price is 0.0
+    (a warning says so: revenue of such lines is then zero)."""
+    if price_col in silver_transactions.columns:
+        price = F.col(price_col)
+    else:
+        warnings.warn(f"POS lines have no {price_col!r} column; unit price set to 0.0", stacklevel=2)
+        price = F.lit(0.0)
     return silver_transactions.select(
         F.lit("pos").alias("channel"), F.col("transaction_date").alias("sales_date"),
         "store_id", "product_id", "customer_id", "quantity",

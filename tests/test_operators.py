@@ -106,7 +106,7 @@ def test_date_and_time_parsing(spark):
     assert micros == [1735697544000000, 1735697544123000, None]
 
 
-def test_missing_price_column_is_zero(spark):
+def test_missing_price_column_is_zero(spark, recwarn):
     df = spark.createDataFrame([(datetime.date(2025, 1, 1), 1, 2, 3, 4, "T")],
                                "transaction_date date, store_id int, product_id int, "
                                "customer_id int, quantity int, transaction_id string")

@@ -29,6 +29,7 @@ def _write(path, text, mtime=None):
 
 def test_csv_landing_is_incremental(spark, tmp_path):
     land, target, ck = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ck")
+    # Made-up POS lines for the test, with an empty string, NULLs and a US date.
     rows = ['"T1",1,"2025-01-01","",1,1,1,2,1.5', '"T1",2,,"x",,1,2,,', '"T2",1,"1/2/2025","",3,1,3,1,2.0']
     _write(f"{land}/2025-01/a.csv", HEADER + "\n" + "\n".join(rows) + "\n", 1735700000)
     audit_path = str(tmp_path / "audit")
