@@ -1,7 +1,8 @@
 """Reference SQL (DuckDB dialect) for inventory state and feed health."""
 
-from martflow.plans.layers_sql import (INVENTORY_RECORDS_WITH_TIME_SQL, SILVER_INVENTORY_SQL,
-                                       SILVER_ORDERS_WITH_TIME_SQL, event_time)
+from martflow.plans.layers_sql import (INVENTORY_RECORDS_WITH_TIME_SQL, SALES_LINES_SQL,
+                                       SILVER_INVENTORY_SQL, SILVER_ORDERS_WITH_TIME_SQL,
+                                       event_time)
 
 INVENTORY_LATEST_STOCK_SQL = f"""
 SELECT store_id, product_id, stock_level, reorder_threshold, event_timestamp, events FROM (
@@ -39,3 +40,37 @@ FROM (SELECT *, (epoch_us(msg_time) - epoch_us(event_timestamp AT TIME ZONE 'UTC
       FROM ({SILVER_ORDERS_WITH_TIME_SQL}) WHERE event_timestamp IS NOT NULL)
 GROUP BY ALL
 """
+
+LATE_ORDER_IMPACT_SQL = f"""
+SELECT transaction_date AS sales_date, count(*) AS orders,
+       count(*) FILTER (WHERE coalesce(lag > 86400, false)) AS late_orders,
+       CAST(sum(quantity * CAST(unit_price AS DECIMAL(20,6))) AS DOUBLE) AS revenue,
+       CAST(sum(quantity * CAST(unit_price AS DECIMAL(20,6)))
+            FILTER (WHERE coalesce(lag > 86400, false)) AS DOUBLE) AS late_revenue,
+       CASE WHEN sum(quantity * CAST(unit_price AS DECIMAL(20,6))) <> 0
+            THEN coalesce(CAST(sum(quantity * CAST(unit_price AS DECIMAL(20,6)))
+                               FILTER (WHERE coalesce(lag > 86400, false)) AS DOUBLE), 0.0)
+                 / CAST(sum(quantity * CAST(unit_price AS DECIMAL(20,6))) AS DOUBLE) END AS late_share
+FROM (SELECT *, (epoch_us(msg_time) - epoch_us(event_timestamp AT TIME ZONE 'UTC')) / 1e6 AS lag
+      FROM ({SILVER_ORDERS_WITH_TIME_SQL}) WHERE transaction_date IS NOT NULL)
+GROUP BY ALL
+"""
+
+STOCK_TURNOVER_SQL = f"""
+WITH s AS (
+  SELECT store_id, product_id, date_trunc('month', sales_date)::DATE AS month,
+         CAST(sum(quantity) AS BIGINT) AS units_sold
+  FROM ({SALES_LINES_SQL})
+  WHERE sales_date IS NOT NULL AND store_id IS NOT NULL AND product_id IS NOT NULL AND quantity > 0
+  GROUP BY ALL),
+i AS (
+  SELECT store_id, product_id, date_trunc('month', event_timestamp)::DATE AS month,
+         avg(stock_level) AS avg_stock, count(*) AS stock_readings
+  FROM ({SILVER_INVENTORY_SQL})
+  WHERE store_id IS NOT NULL AND product_id IS NOT NULL AND stock_level IS NOT NULL
+    AND event_timestamp IS NOT NULL
+  GROUP BY ALL)
+SELECT store_id, product_id, month, units_sold, avg_stock, stock_readings,
+       CASE WHEN avg_stock > 0 THEN units_sold / avg_stock END AS turnover
+FROM s JOIN i USING (store_id, product_id, month)
+"""
