@@ -9,17 +9,21 @@ import numpy as np
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def spark_rows(df: DataFrame) -> pd.DataFrame:
-    """Collect a (small) result as pandas with timestamps as naive UTC."""
-    pdf = df.toPandas()
-    for name, dtype in df.dtypes:
-        if dtype == "timestamp" and name in pdf:
-            col = pd.to_datetime(pdf[name])
-            if getattr(col.dt, "tz", None) is not None:
-                col = col.dt.tz_convert("UTC").dt.tz_localize(None)
-            pdf[name] = col
+    """Collect a (small) result as pandas with timestamps as naive UTC.
+
+    Timestamps travel as microseconds since the epoch, so the session time
+    zone (and its daylight-saving gaps) plays no part.
+    """
+    stamps = [name for name, dtype in df.dtypes if dtype == "timestamp"]
+    cols = [F.unix_micros(F.col(f"`{c}`")).alias(c) if c in stamps else F.col(f"`{c}`")
+            for c in df.columns]
+    pdf = df.select(*cols).toPandas()
+    for name in stamps:
+        pdf[name] = pd.to_datetime(pdf[name].astype("Int64"), unit="us")
     return pdf
 
 
