@@ -1,6 +1,6 @@
 """Type-2 history (SCD2) of keyed snapshot rows.
 
-Contract, for every key:
+Semantics, for every key:
 
 * rows tied on (key, sequence) are one: the row with the least tie-break value
   (exact repeats are identical, so which copy wins does not matter);
