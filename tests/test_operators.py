@@ -115,3 +115,24 @@ def test_missing_price_column_is_zero(spark, recwarn):
     with_null = df.withColumn("product_price", F.lit(None).cast("double"))
     fact = aggregate_fact(union_channels(pos_channel(with_null))).collect()
     assert (fact[0].total_quantity_sold, fact[0].total_revenue, fact[0].transaction_count) == (4, None, 1)
+
+
+def test_top_k_with_buckets_matches_plain_ranking(spark):
+    import random
+
+    from martflow.operators.keyed import pick_per_key, top_k_per_group
+
+    rng = random.Random(9)
+    rows = [(g, p, float(rng.randint(0, 50))) for g in range(3) for p in range(300)]
+    df = spark.createDataFrame(rows, "g int, p int, revenue double")
+    order = [F.desc("revenue"), F.asc("p")]
+    plain = {(r.g, r["rank"], r.p) for r in top_k_per_group(df, ["g"], order, 10).collect()}
+    bucketed = {(r.g, r["rank"], r.p)
+                for r in top_k_per_group(df, ["g"], order, 10, bucket_by="p", buckets=7).collect()}
+    want = set()
+    for g in range(3):
+        best = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:10]
+        want |= {(g, i + 1, r[1]) for i, r in enumerate(best)}
+    assert plain == bucketed == want
+    latest = {r.g: (r.revenue, r.p) for r in pick_per_key(df, ["g"], ["revenue", "p"], []).collect()}
+    assert latest == {g: max((r[2], r[1]) for r in rows if r[0] == g) for g in range(3)}
