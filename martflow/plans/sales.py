@@ -82,10 +82,15 @@ def net_sales_after_returns(spark: SparkSession, base: str) -> DataFrame:
 
 
 def return_rate_by_product(spark: SparkSession, base: str) -> DataFrame:
-    """Share of sold units returned per product over the whole period."""
-    lines = sales_lines(spark, base).filter(F.col("product_id").isNotNull())
+    """Share of sold units returned per product over the whole period.
+
+    Rows count as in the monthly net sales (store and product known) except
+    that no date is needed.
+    """
+    known = F.col("product_id").isNotNull() & F.col("store_id").isNotNull()
+    lines = sales_lines(spark, base).filter(known)
     sold = _units(lines, ["product_id"]).filter(F.col("sold_units") > 0)
-    returned = (_returns(spark, base).filter(F.col("product_id").isNotNull())
+    returned = (_returns(spark, base).filter(known)
                 .groupBy("product_id")
                 .agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("returned_units")))
     out = sold.join(returned, "product_id", "left").fillna(0, ["returned_units"])

@@ -61,10 +61,10 @@ FROM s FULL OUTER JOIN r ON s.month = r.month AND s.store_id = r.store_id AND s.
 RETURN_RATE_BY_PRODUCT_SQL = f"""
 WITH s AS (
   SELECT product_id, CAST(coalesce(sum(quantity) FILTER (WHERE quantity > 0), 0) AS BIGINT) AS sold_units
-  FROM {LINES} WHERE product_id IS NOT NULL GROUP BY ALL),
+  FROM {LINES} WHERE product_id IS NOT NULL AND store_id IS NOT NULL GROUP BY ALL),
 r AS (
   SELECT product_id, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS returned_units
-  FROM return_lines WHERE product_id IS NOT NULL GROUP BY ALL)
+  FROM return_lines WHERE product_id IS NOT NULL AND store_id IS NOT NULL GROUP BY ALL)
 SELECT s.product_id, sold_units, coalesce(returned_units, 0) AS returned_units,
        coalesce(returned_units, 0) / sold_units AS return_rate
 FROM s LEFT JOIN r USING (product_id) WHERE sold_units > 0
