@@ -153,3 +153,48 @@ class VersionedTable:
         entry.write.mode("append").parquet(self.log)
         return path
 
+
+
+class BucketedState:
+    """Keyed state split into hash buckets, each replaced only when touched.
+
+    Rows live under ``<root>/v<tag>/_bucket=<b>``; a manifest table records,
+    per committed tag, which buckets it rewrote. The current state of a bucket
+    is its latest committed version, so a micro-batch that touches a few keys
+    rewrites a few buckets, not the whole state. A retried tag rewrites its own
+    folders; versions before it are never changed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 64):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = keys
+        self.buckets = buckets
+        self.manifest = f"{self.root}/_manifest"
+
+    def bucket(self) -> F.Column:
+        return F.pmod(F.hash(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
+
+    def _latest(self, before: int | None, only: list[int] | None) -> list[tuple[int, int]]:
+        log = read_if_exists(self.spark, self.manifest)
+        if log is None:
+            return []
+        if before is not None:
+            log = log.filter(F.col("tag") < before)
+        if only is not None:
+            log = log.filter(F.col("bucket").isin(only))
+        # At most one row per bucket: bounded by the bucket count.
+        rows = log.groupBy("bucket").agg(F.max("tag").alias("tag")).collect()
+        return [(r.bucket, r.tag) for r in rows]
+
+    def read(self, before: int | None = None, only: list[int] | None = None) -> DataFrame | None:
+        paths = [f"{self.root}/v{tag:012d}/_bucket={b}" for b, tag in self._latest(before, only)]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def commit(self, rows: DataFrame, tag: int, touched: list[int]) -> None:
+        """Write ``rows`` (the full new state of the ``touched`` buckets) as ``tag``."""
+        out = rows.withColumn("_bucket", self.bucket())
+        overwrite(out.repartition("_bucket"), f"{self.root}/v{tag:012d}", partition_by=["_bucket"])
+        entries = self.spark.createDataFrame([(int(b), int(tag)) for b in touched],
+                                             "bucket int, tag long")
+        entries.write.mode("append").parquet(self.manifest)

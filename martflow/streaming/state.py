@@ -2,9 +2,9 @@
 
 Each micro-batch (1) drops records already consumed, using per-partition
 high-water offsets (records of a partition arrive in offset order, so a record
-at or below the mark was seen before, e.g. a redelivered copy), (2) merges the
-new records into the previous state and (3) commits state and marks as the
-version of its batch id. A batch re-run after a failure starts again from the
+at or below the mark was seen before, e.g. a redelivered copy), (2) reduces the
+new records per key and merges them into the previous state of the hash
+buckets they touch and (3) commits those buckets and the marks under its batch id. A batch re-run after a failure starts again from the
 versions before it, so nothing is counted twice, and the query checkpoint makes
 a restart resume after the last committed batch.
 """
@@ -22,7 +22,7 @@ from martflow.functions.schemas import INVENTORY_SCHEMA, ORDER_SCHEMA
 from martflow.operators.cleanse import cleanse_inventory, cleanse_orders
 from martflow.operators.messages import decode_json, distinct_records
 from martflow.operators.sales import exact_revenue
-from martflow.sinks.tables import VersionedTable, drain_batches
+from martflow.sinks.tables import BucketedState, VersionedTable, drain_batches
 
 MARK_KEYS = ["topic", "msg_partition"]
 
@@ -48,13 +48,16 @@ def advance_marks(fresh: DataFrame, marks: DataFrame | None) -> DataFrame:
 
 
 def run_stateful(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
-                 step: Callable[[DataFrame, DataFrame | None], DataFrame]):
+                 keys: list[str], step: Callable[[DataFrame], DataFrame],
+                 combine: Callable[[DataFrame], DataFrame], buckets: int = 32):
     """Start an available-now query folding each micro-batch into the state at ``root``.
 
-    ``step(new_records, previous_state_or_None)`` returns the next state.
+    ``step(new_records)`` reduces a batch to one row per key; ``combine(rows)``
+    merges rows of the same key (batch rows with the previous state). Only the
+    hash buckets of keys present in the batch are read and rewritten.
     Returns the query; the state is read with :func:`read_state`.
     """
-    state = VersionedTable(spark, f"{root}/state")
+    state = BucketedState(spark, f"{root}/state", keys, buckets)
     marks = VersionedTable(spark, f"{root}/marks")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -63,7 +66,16 @@ def run_stateful(spark: SparkSession, stream: DataFrame, root: str, checkpoint:
         try:
             if fresh.isEmpty():
                 return
-            state.commit(step(fresh, state.read(before=batch_id)), batch_id)
+            partial = step(fresh).withColumn("_b", state.bucket()).cache()
+            # Touched buckets: at most ``buckets`` values.
+            touched = [r[0] for r in partial.select("_b").distinct().collect()]
+            if touched:
+                previous = state.read(before=batch_id, only=touched)
+                rows = partial.drop("_b")
+                if previous is not None:
+                    rows = rows.unionByName(previous.select(*rows.columns))
+                state.commit(combine(rows), batch_id, touched)
+            partial.unpersist()
             marks.commit(advance_marks(fresh, prev_marks), batch_id)
         finally:
             fresh.unpersist()
@@ -71,8 +83,11 @@ def run_stateful(spark: SparkSession, stream: DataFrame, root: str, checkpoint:
     return drain_batches(stream, handle, checkpoint)
 
 
-def read_state(spark: SparkSession, root: str) -> DataFrame | None:
-    return VersionedTable(spark, f"{root}/state").read()
+def read_state(spark: SparkSession, root: str, keys: list[str] | None = None) -> DataFrame | None:
+    """The current state: the latest version of every bucket."""
+    state = BucketedState(spark, f"{root}/state", keys or [])
+    found = state.read()
+    return found.drop("_bucket") if found is not None and "_bucket" in found.columns else found
 
 
 # ---- latest stock per store and product ------------------------------------------
@@ -86,19 +101,25 @@ def _stock_struct() -> F.Column:
     return F.struct(*[F.col(c) for c in STOCK_ORDER + ["stock_level", "reorder_threshold"]])
 
 
-def stock_step(records: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Fold inventory records into the latest-stock state (latest event wins,
-    whatever the arrival order; ``events`` counts every record of the pair)."""
+STOCK_KEYS = ["store_id", "product_id"]
+
+
+def stock_combine(rows: DataFrame) -> DataFrame:
+    """Merge latest-stock rows of the same pair: latest event wins, counts add."""
+    return rows.groupBy(*STOCK_KEYS).agg(F.max("latest").alias("latest"),
+                                         F.sum("events").alias("events"))
+
+
+def stock_step(records: DataFrame) -> DataFrame:
+    """Reduce inventory records to one latest-stock row per pair (latest event
+    wins, whatever the arrival order; ``events`` counts every record of the pair)."""
     events = cleanse_inventory(decode_json(records, INVENTORY_SCHEMA,
                                            keep=["msg_time", "msg_partition", "msg_offset"]))
     events = events.filter(F.col("store_id").isNotNull() & F.col("product_id").isNotNull() &
                            F.col("event_timestamp").isNotNull())
     new = events.select("store_id", "product_id", _stock_struct().alias("latest"),
                         F.lit(1).cast("long").alias("events"))
-    if previous is not None:
-        new = new.unionByName(previous.select("store_id", "product_id", "latest", "events"))
-    return new.groupBy("store_id", "product_id").agg(F.max("latest").alias("latest"),
-                                                    F.sum("events").alias("events"))
+    return stock_combine(new)
 
 
 def stock_view(state: DataFrame) -> DataFrame:
@@ -108,7 +129,7 @@ def stock_view(state: DataFrame) -> DataFrame:
 
 def run_inventory_state(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str):
     """Keep the latest stock per (store, product) from an inventory record stream."""
-    return run_stateful(spark, stream, root, checkpoint, stock_step)
+    return run_stateful(spark, stream, root, checkpoint, STOCK_KEYS, stock_step, stock_combine)
 
 
 # ---- hourly order revenue by event time -------------------------------------------
@@ -117,19 +138,22 @@ def run_inventory_state(spark: SparkSession, stream: DataFrame, root: str, check
 # split gives the same totals.
 REVENUE_STATE = DecimalType(38, 6)
 
-def hourly_step(records: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Fold order records into hourly event-time windows; late records update
+def hourly_combine(rows: DataFrame) -> DataFrame:
+    """Merge hourly rows of the same window: counts and sums add."""
+    return rows.groupBy("window_start").agg(F.sum("orders").alias("orders"),
+                                            F.sum("quantity").cast("long").alias("quantity"),
+                                            F.sum("revenue").cast(REVENUE_STATE).alias("revenue"))
+
+
+def hourly_step(records: DataFrame) -> DataFrame:
+    """Reduce order records to hourly event-time windows; late records land in
     their own (older) window."""
     orders = cleanse_orders(decode_json(records, ORDER_SCHEMA))
     orders = orders.filter(F.col("event_timestamp").isNotNull())
     new = orders.groupBy(utc_hour_start("event_timestamp").alias("window_start")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("quantity").cast("long").alias("quantity"),
         F.sum(exact_revenue()).cast(REVENUE_STATE).alias("revenue"))
-    if previous is not None:
-        new = new.unionByName(previous)
-    return new.groupBy("window_start").agg(F.sum("orders").alias("orders"),
-                                           F.sum("quantity").cast("long").alias("quantity"),
-                                           F.sum("revenue").cast(REVENUE_STATE).alias("revenue"))
+    return new
 
 
 def hourly_view(state: DataFrame) -> DataFrame:
@@ -140,4 +164,5 @@ def hourly_view(state: DataFrame) -> DataFrame:
 
 def run_hourly_orders(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str):
     """Keep hourly order counts, units and revenue from an order record stream."""
-    return run_stateful(spark, stream, root, checkpoint, hourly_step)
+    return run_stateful(spark, stream, root, checkpoint, ["window_start"], hourly_step,
+                        hourly_combine)
