@@ -22,6 +22,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martflow.session import shared_dir
+
 # Ship this module's task code by value, so Python workers need not have the
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -71,12 +73,13 @@ def heavy_hitters(df: DataFrame, column: str, share: float, k: int) -> DataFrame
     most N / (k + 1). Every value above the share is returned; a value is only
     returned if its estimate is above the share.
     """
+    shared_dir(df.sparkSession)
+    # At most k + 1 rows per task: checkpointed so the summaries are computed once.
     summaries = df.select(F.col(column).cast("long").alias(column)) \
-        .mapInPandas(_summarise(column, k), SUMMARY_SCHEMA)
-    totals = summaries.agg(F.sum("slack").alias("slack"), F.sum("rows").alias("rows"),
-                           F.lit(1).alias("_one"))
+        .mapInPandas(_summarise(column, k), SUMMARY_SCHEMA).checkpoint(eager=True)
+    slack, rows = summaries.agg(F.sum("slack"), F.sum("rows")).first()
+    slack, rows = int(slack or 0), int(rows or 0)
     counts = (summaries.filter(F.col("value").isNotNull()).groupBy("value")
-              .agg(F.sum("counter").alias("counter")).withColumn("_one", F.lit(1)))
-    est = counts.join(F.broadcast(totals), "_one").select(
-        "value", (F.col("counter") + F.col("slack")).alias("est"), "rows")
-    return est.filter(F.col("est") > F.lit(share) * F.col("rows")).select("value", "est")
+              .agg(F.sum("counter").alias("counter")))
+    est = counts.select("value", (F.col("counter") + F.lit(slack)).alias("est"))
+    return est.filter(F.col("est") > F.lit(share * rows))

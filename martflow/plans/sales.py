@@ -236,7 +236,8 @@ def store_dark_days(spark: SparkSession, base: str) -> DataFrame:
     calendar = silver_calendar(spark, base).select("date").dropna().distinct()
     indexed = calendar.withColumn("k", F.row_number().over(Window.orderBy("date")) - 1)
     # Calendar days are one row per date: a bounded dimension, ranked in one task.
-    n_days = calendar.agg(F.count(F.lit(1)).alias("calendar_days"), F.lit(1).alias("_one"))
+    # Its size is a single number, taken once.
+    n_days = calendar.count()
     stores = read_table(spark, base, "store_master").select("store_id").distinct()
     sold = (sales_lines(spark, base).select("store_id", F.col("sales_date").alias("date"))
             .dropna().distinct()
@@ -246,8 +247,8 @@ def store_dark_days(spark: SparkSession, base: str) -> DataFrame:
     per_store = ranked.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("selling_days"),
         F.min(F.when(F.col("k") > F.col("j"), F.col("j"))).alias("gap"))
-    out = (stores.join(per_store, "store_id", "left").withColumn("_one", F.lit(1))
-           .join(F.broadcast(n_days), "_one")
+    out = (stores.join(per_store, "store_id", "left")
+           .withColumn("calendar_days", F.lit(n_days).cast("long"))
            .withColumn("selling_days", F.coalesce("selling_days", F.lit(0)))
            .withColumn("first_k", F.coalesce("gap", "selling_days")))
     out = out.withColumn("first_k", F.when(F.col("first_k") < F.col("calendar_days"), F.col("first_k")))
