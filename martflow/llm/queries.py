@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martflow.llm import packing
+from martflow.llm import mixing, packing
 from martflow.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -20,3 +20,9 @@ def rank_file() -> str:
 def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
     """All documents packed into sequences of 2048 tokens."""
     return packing.pack(read_table(spark, base, "documents"), rank_file(), capacity=2048)
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document a mix of all sources to target weights takes."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text", "source")
+    return mixing.mix(docs).select("doc.doc_id", "size", "source_size", "target", "taken")

@@ -12,13 +12,13 @@ def with_total_before(rows: DataFrame, group: str, key: str, amount: Column,
                       ties: list[str], name: str = "before") -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the rows of the same group that come first.
 
-    Rows are ordered by ``key``, a 64-bit hash read as unsigned, then by ``ties``.
-    The top bits of the key cut every group into 4096 ranges of about equal size.
-    Range totals are summed before they are shuffled, a window over at most 4096
-    of them per group gives each range its start, and rows are only sorted inside
-    their range. A null group is a group of its own.
+    Rows are ordered by ``key``, a 64-bit hash, then by ``ties``. The top bits of
+    the key cut every group into 4096 ranges of about equal size. Range totals are
+    summed before they are shuffled, a window over at most 4096 of them per group
+    gives each range its start, and rows are only sorted inside their range. A null
+    group is a group of its own.
     """
-    part = F.shiftrightunsigned(F.col(key), 64 - RANGE_BITS)
+    part = F.shiftright(F.col(key), 64 - RANGE_BITS)
     rows = rows.withColumn("_range", part).withColumn("_amount", amount.cast("long"))
     totals = rows.groupBy(F.col(group).alias("_group"), F.col("_range").alias("_part")).agg(
         F.sum("_amount").alias("_sum"))
