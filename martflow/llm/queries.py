@@ -5,11 +5,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martflow.llm import mixing, packing
+from martflow.llm import mixing, packing, repeated_lines, secrets, urls
+from martflow.llm.urls import HostRule
 from martflow.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
+HOST_RULES = (
+    HostRule("org", "/", "allow"),
+    HostRule("example.org", "/es/", "block"),
+    HostRule("example.org", "/en/1", "block"),
+    HostRule("com", "/fr/", "allow"),
+    HostRule("com", "/de/", "block"),
+)
 
 
 def rank_file() -> str:
@@ -26,3 +35,27 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """How many words of every document a mix of all sources to target weights takes."""
     docs = read_table(spark, base, "documents").select("doc_id", "text", "source")
     return mixing.mix(docs).select("doc.doc_id", "size", "source_size", "target", "taken")
+
+
+def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """A verdict for the url of every page, by host rules and then by its words."""
+    return urls.judge_urls(read_table(spark, base, "pages"), HOST_RULES).withColumn(
+        "terms", F.array_join("terms", ","))
+
+
+def lines_deduplicated(spark: SparkSession, base: str) -> DataFrame:
+    """All documents without the passages that an earlier document has."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return repeated_lines.remove_repeated_lines(docs).select(
+        "doc.doc_id", F.col("kept_text").alias("text"), F.size("removed").alias("removed_chunks"))
+
+
+def document_secrets(spark: SparkSession, base: str) -> DataFrame:
+    """Credentials in every document: counts per common kind, a digest of those, and all spans."""
+    common = ["assign", "access", "hex"]
+    found = secrets.secret_spans(read_table(spark, base, "documents"))
+    of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    base_spans = F.filter("spans", lambda s: s["kind"].isin(common))
+    return found.select("doc_id", *(of_kind(k).alias(f"n_{k}") for k in common),
+                        F.sha2(secrets.spans_text(base_spans), 256).alias("base_sha256"),
+                        secrets.spans_text(F.col("spans")).alias("spans"))
