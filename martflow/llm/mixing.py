@@ -17,6 +17,9 @@ from martflow.llm.running import with_total_before
 from martflow.llm.text import WORD, word_count
 from martflow.session import shared_dir
 
+# With more sources, their plan is joined to the documents by a shuffle.
+BROADCAST_SOURCES = 100_000
+
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
     """Add ``target`` to one row per source (``source``, ``source_size``).
@@ -87,7 +90,9 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3,
         word_count(F.col("text")).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("_key"))
     slim = sized.select(F.col("_source").alias("source"), "size", F.col("_key").alias("key"))
-    plan = mix_plan(slim.checkpoint(), weights, most)
+    plan = mix_plan(slim.checkpoint(), weights, most).checkpoint()
+    if plan.count() <= BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
     last = (F.when(F.col("_key") < F.col("stop_key"), F.col("size"))
             .when(F.col("_key") == F.col("stop_key"),
                   F.floor(F.col("size") * F.col("stop_words") / F.col("stop_size")))
