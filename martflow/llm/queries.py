@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm import mixing, packing, repeated_lines, secrets, urls
+from martflow.llm import mixing, near_duplicates, packing, repeated_lines, secrets, urls
 from martflow.llm.urls import HostRule
 from martflow.sources.tables import read_table
 
@@ -59,3 +59,8 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", *(of_kind(k).alias(f"n_{k}") for k in common),
                         F.sha2(secrets.spans_text(base_spans), 256).alias("base_sha256"),
                         secrets.spans_text(F.col("spans")).alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """The group of near copies of every document."""
+    return near_duplicates.near_duplicates(read_table(spark, base, "documents"))
