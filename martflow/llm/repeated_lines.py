@@ -26,12 +26,17 @@ def text_lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), LINE_END, -1)
 
 
+def document() -> Column:
+    """What tells documents apart: the id and the text; a null id is like any other."""
+    return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
+
+
 def line_chunks(docs: DataFrame) -> DataFrame:
-    """One row per chunk: ``doc_id``, ``text_hash``, its ``first`` and ``last`` line, ``chunk_hash``.
+    """One row per chunk: its ``document``, ``first`` and ``last`` line and ``chunk_hash``.
 
     Chunks of a single line are left out.
     """
-    hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.transform(
+    hashed = docs.select(document(), F.transform(
         text_lines(F.col("text")), lambda line: F.xxhash64(F.trim(line))).alias("lines"))
     rolled = hashed.withColumn("rolled", F.transform(
         "lines", lambda line, i: F.xxhash64(line, F.get("lines", i - 1))))
@@ -41,36 +46,31 @@ def line_chunks(docs: DataFrame) -> DataFrame:
         return F.when(lowest | (i == F.size("rolled") - 1), i)
 
     bounds = rolled.withColumn("ends", F.array_compact(F.transform("rolled", ends)))
-    chunks = bounds.select("doc_id", "text_hash", "lines", F.explode(F.transform(
+    chunks = bounds.select("document", "lines", F.explode(F.transform(
         "ends", lambda last, i: F.struct(
             F.coalesce(F.get("ends", i - 1) + 1, F.lit(0)).alias("first"), last.alias("last"))
     )).alias("at")).where("at.last > at.first")
-    return chunks.select("doc_id", "text_hash", "at.first", "at.last", F.xxhash64(
+    return chunks.select("document", "at.first", "at.last", F.xxhash64(
         F.slice("lines", F.col("at.first") + 1, F.col("at.last") - F.col("at.first") + 1)
     ).alias("chunk_hash"))
 
 
-def same_document(left: DataFrame, right: DataFrame) -> Column:
-    return (left["doc_id"].eqNullSafe(right["doc_id"])) & (left["text_hash"] == right["text_hash"])
-
-
 def repeated_chunks(docs: DataFrame, least_chars: int) -> DataFrame:
     """Per document that has any, the chunks to remove, as lines, and their length in all."""
     chunks = line_chunks(docs).checkpoint()
     shared = chunks.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
-    asked = chunks.join(shared, "chunk_hash", "left_semi").groupBy("doc_id", "text_hash").agg(
+    asked = chunks.join(shared, "chunk_hash", "left_semi").groupBy("document").agg(
         F.collect_set(F.struct("first", "last")).alias("asked"))
-    texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    lines = texts.join(asked, same_document(texts, asked)).select(
-        texts["doc_id"], texts["text_hash"], text_lines(F.col("text")).alias("lines"), "asked")
-    found = lines.select("doc_id", "text_hash", "lines", F.explode("asked").alias("at")).select(
-        F.struct("doc_id", "text_hash", "at.first", "at.last").alias("place"),
+    lines = docs.select(document(), "text").join(asked, "document").select(
+        "document", text_lines(F.col("text")).alias("lines"), "asked")
+    found = lines.select("document", "lines", F.explode("asked").alias("at")).select(
+        F.struct("document", "at.first", "at.last").alias("place"),
         F.trim(F.array_join(F.slice("lines", F.col("at.first") + 1,
                                     F.col("at.last") - F.col("at.first") + 1), "")).alias("chunk"))
     found = found.where(F.length("chunk") >= least_chars).checkpoint()
     kept = found.groupBy("chunk").agg(F.min("place").alias("kept"), F.count("*").alias("times"))
     again = found.join(kept.where("times > 1"), "chunk").where("place != kept")
-    return again.groupBy("place.doc_id", "place.text_hash").agg(
+    return again.groupBy("place.document").agg(
         F.collect_set(F.struct("place.first", "place.last")).alias("removed"),
         F.sum(F.length("chunk")).alias("removed_chars"))
 
@@ -87,9 +87,8 @@ def remove_repeated_lines(docs: DataFrame, least_chars: int = 40,
     """
     shared_dir(docs.sparkSession)
     again = repeated_chunks(docs.select("doc_id", "text"), least_chars)
-    whole = docs.select(F.struct("*").alias("doc"), "doc_id", "text",
-                        F.xxhash64("text").alias("text_hash"))
-    joined = whole.join(again, same_document(whole, again), "left").select(
+    whole = docs.select(F.struct("*").alias("doc"), document(), "text")
+    joined = whole.join(again, "document", "left").select(
         "doc", "text", F.when(
             F.col("removed_chars") <= copy_share * F.length("text"), F.col("removed")
         ).alias("removed"))
