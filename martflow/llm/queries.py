@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm import mixing, near_duplicates, packing, repeated_lines, secrets, urls
+from martflow.llm import mixing, near_duplicates, packing, repeated_lines, secrets, toxicity, urls
+from martflow.llm.text import id_fold
 from martflow.llm.urls import HostRule
 from martflow.sources.tables import read_table
 
@@ -64,3 +65,18 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """The group of near copies of every document."""
     return near_duplicates.near_duplicates(read_table(spark, base, "documents"))
+
+
+def toxicity_model(spark: SparkSession, base: str, docs: DataFrame) -> toxicity.Model:
+    """Learned from the labelled documents outside the held-out fifth, at most 2000 per label."""
+    labels = read_table(spark, base, "labels").where(id_fold(F.col("doc_id"), 5) != 0)
+    return toxicity.fit(*toxicity.labelled_texts(
+        docs.select("doc_id", "text"), labels, "toxic", most=2000))
+
+
+def toxicity_report(spark: SparkSession, base: str) -> DataFrame:
+    """A toxicity score for every document, with a fifth of the labels held out."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    scored = toxicity.toxicity_scores(docs, toxicity_model(spark, base, docs))
+    return scored.select("doc.doc_id", (id_fold(F.col("doc.doc_id"), 5) == 0).alias("held_out"),
+                         "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
