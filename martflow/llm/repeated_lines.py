@@ -1,14 +1,15 @@
 """Removes passages of several lines that already stand in another document.
 
-A text is cut into short lines, at newlines and after punctuation, so that a passage
-pasted into a paragraph has lines of its own. Hashes rolled over two neighbouring
+A text is cut into short lines, at newlines, after punctuation and after words that end
+in e, so that a passage pasted into a paragraph has many lines of its own. Hashes rolled over two neighbouring
 lines choose where a chunk of lines ends: where the hash is lower than at the lines
 next to it. The boundaries depend on nothing but the lines around them, so a shared
 passage is cut alike wherever it stands. Two such places are never adjacent, so only
 the rest of a text can be a chunk of one line.
 
 Chunks with equal hashes are compared byte by byte. The first one, by document id
-and place, stays; the others are removed.
+and place, stays; the others are removed, together with the lines next to them that are
+next to the first one too.
 """
 
 from __future__ import annotations
@@ -18,7 +19,11 @@ from pyspark.sql import functions as F
 
 from martflow.session import shared_dir
 
-LINE_END = r"(?<=[\n.,;:!?])"
+LINE_END = r"(?<=[\n.,;:!?]|e )"
+# Shorter chunks are mostly chance; a passage has others.
+SEED_CHARS = 20
+# So many lines on either side of a chunk are compared.
+NEXT_LINES = 12
 
 
 def text_lines(text: Column) -> Column:
@@ -31,13 +36,16 @@ def document() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
 
 
+def line_hashes(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.xxhash64(F.trim(line)))
+
+
 def line_chunks(docs: DataFrame) -> DataFrame:
     """One row per chunk: its ``document``, ``first`` and ``last`` line and ``chunk_hash``.
 
     Chunks of a single line are left out.
     """
-    hashed = docs.select(document(), F.transform(
-        text_lines(F.col("text")), lambda line: F.xxhash64(F.trim(line))).alias("lines"))
+    hashed = docs.select(document(), line_hashes(text_lines(F.col("text"))).alias("lines"))
     rolled = hashed.withColumn("rolled", F.transform(
         "lines", lambda line, i: F.xxhash64(line, F.get("lines", i - 1))))
 
@@ -55,46 +63,74 @@ def line_chunks(docs: DataFrame) -> DataFrame:
     ).alias("chunk_hash"))
 
 
-def repeated_chunks(docs: DataFrame, least_chars: int) -> DataFrame:
-    """Per document that has any, the chunks to remove, as lines, and their length in all."""
+def equal_at_start(left: Column, right: Column) -> Column:
+    """How many elements two arrays share from the start."""
+    same = F.zip_with(left, right, lambda a, b: F.coalesce(a == b, F.lit(False)))
+    first_other = F.array_position(same, F.lit(False))
+    return F.when(first_other == 0, F.size(same)).otherwise(first_other - 1).cast("int")
+
+
+def repeated_runs(docs: DataFrame, least_lines: int, copy_share: float) -> DataFrame:
+    """Per document that has any, the ``repeated`` runs of lines: their first and last line.
+
+    What copies of one document share is left out.
+    """
     chunks = line_chunks(docs).checkpoint()
     shared = chunks.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
     asked = chunks.join(shared, "chunk_hash", "left_semi").groupBy("document").agg(
         F.collect_set(F.struct("first", "last")).alias("asked"))
     lines = docs.select(document(), "text").join(asked, "document").select(
         "document", text_lines(F.col("text")).alias("lines"), "asked")
+    first, last = F.col("at.first"), F.col("at.last")
+    before = F.slice("lines", F.greatest(first - NEXT_LINES, F.lit(0)) + 1,
+                     F.least(first, F.lit(NEXT_LINES)))
     found = lines.select("document", "lines", F.explode("asked").alias("at")).select(
-        F.struct("document", "at.first", "at.last").alias("place"),
-        F.trim(F.array_join(F.slice("lines", F.col("at.first") + 1,
-                                    F.col("at.last") - F.col("at.first") + 1), "")).alias("chunk"))
-    found = found.where(F.length("chunk") >= least_chars).checkpoint()
-    kept = found.groupBy("chunk").agg(F.min("place").alias("kept"), F.count("*").alias("times"))
-    again = found.join(kept.where("times > 1"), "chunk").where("place != kept")
-    return again.groupBy("place.document").agg(
-        F.collect_set(F.struct("place.first", "place.last")).alias("removed"),
-        F.sum(F.length("chunk")).alias("removed_chars"))
-
-
-def remove_repeated_lines(docs: DataFrame, least_chars: int = 40,
+        F.struct("document", "at.first", "at.last").alias("place"), F.size("lines").alias("size"),
+        F.reverse(line_hashes(before)).alias("before"),
+        line_hashes(F.slice("lines", last + 2, NEXT_LINES)).alias("after"),
+        F.trim(F.array_join(F.slice("lines", first + 1, last - first + 1), "")).alias("chunk"))
+    found = found.where(F.length("chunk") >= SEED_CHARS).checkpoint()
+    kept = found.groupBy("chunk").agg(F.min(F.struct("place", "size", "before", "after")).alias("kept"),
+                                      F.count("*").alias("times"))
+    again = found.join(kept.where("times > 1"), "chunk").where("place != kept.place")
+    runs = again.select(
+        "place.document", F.col("kept.place.document").alias("source"),
+        F.greatest("size", "kept.size").alias("size"), F.struct(
+            (F.col("place.first") - equal_at_start(F.col("before"), F.col("kept.before"))).alias("first"),
+            (F.col("place.last") + equal_at_start(F.col("after"), F.col("kept.after"))).alias("last"),
+        ).alias("run")).where(F.col("run.last") - F.col("run.first") >= least_lines - 1)
+    shared = runs.groupBy("document", "source").agg(
+        F.collect_set("run").alias("runs"), F.max("size").alias("size"))
+    lines = F.array_distinct(F.flatten(F.transform(
+        "runs", lambda run: F.sequence(run["first"], run["last"]))))
+    shared = shared.withColumn("lines", F.size(lines)).checkpoint()
+    copies = shared.where(F.col("lines") > copy_share * F.col("size")).groupBy(
+        F.col("document").alias("copy")).agg(F.min("source").alias("original"))
+    for column in ("document", "source"):
+        shared = shared.join(copies.withColumnRenamed("original", f"{column}_original"),
+                             F.col(column) == F.col("copy"), "left").drop("copy").withColumn(
+            f"{column}_original", F.coalesce(f"{column}_original", column))
+    return shared.where("document_original != source_original").groupBy("document").agg(
+        F.array_distinct(F.flatten(F.collect_list("runs"))).alias("repeated"))
+
+
+def remove_repeated_lines(docs: DataFrame, least_lines: int = 8,
                           copy_share: float = 2 / 3) -> DataFrame:
-    """Every document as the struct ``doc``, with its ``kept_text`` and the ``removed`` chunks.
+    """Every document as the struct ``doc``, with its ``kept_text`` and the ``removed`` runs of lines.
 
-    Chunks count from ``least_chars`` on. A document of which more than ``copy_share``
-    stands elsewhere is a copy and not one with a shared passage: it stays whole, for a
-    step that compares documents. Rows with the same id and text are one document here
+    Runs count from ``least_lines`` lines on. Two documents that
+    share more than ``copy_share`` of the lines of the longer one are copies and do not
+    just have a passage in common: what they share stays, for a step that compares
+    documents. Rows with the same id and text are one document here
     and are treated alike. A null text stays null. ``removed`` holds the first and last
-    line of each removed chunk, counted from 0, and is empty if the text is unchanged.
+    line of each removed run, counted from 0, and is empty if the text is unchanged.
     """
     shared_dir(docs.sparkSession)
-    again = repeated_chunks(docs.select("doc_id", "text"), least_chars)
-    whole = docs.select(F.struct("*").alias("doc"), document(), "text")
-    joined = whole.join(again, "document", "left").select(
-        "doc", "text", F.when(
-            F.col("removed_chars") <= copy_share * F.length("text"), F.col("removed")
-        ).alias("removed"))
-    in_chunk = lambda i: F.exists("removed", lambda at: i.between(at["first"], at["last"]))
-    rest = F.array_join(F.filter(text_lines(F.col("text")), lambda _, i: ~in_chunk(i)), "")
+    again = repeated_runs(docs.select("doc_id", "text"), least_lines, copy_share)
+    joined = docs.select(F.struct("*").alias("doc"), document()).join(again, "document", "left")
+    in_run = lambda i: F.exists("repeated", lambda at: i.between(at["first"], at["last"]))
+    rest = F.array_join(F.filter(text_lines(F.col("doc.text")), lambda _, i: ~in_run(i)), "")
     return joined.select(
-        "doc", F.when(F.col("removed").isNull(), F.col("text")).otherwise(rest).alias("kept_text"),
-        F.coalesce(F.array_sort("removed"), F.array().cast(
+        "doc", F.when(F.col("repeated").isNull(), F.col("doc.text")).otherwise(rest).alias("kept_text"),
+        F.coalesce(F.array_sort("repeated"), F.array().cast(
             "array<struct<first: int, last: int>>")).alias("removed"))
