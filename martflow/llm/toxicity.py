@@ -40,6 +40,7 @@ GAP_WEIGHT = 0.6
 TRIPLES = [(j, k, GAP_WEIGHT ** (k - 2)) for k in range(2, 6) for j in range(1, k)]
 PIECE = 5
 MARGIN = 2.0
+BLOCK = 1 << 18
 
 
 def letter_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -73,12 +74,16 @@ def triple_codes(codes: np.ndarray, j: int, k: int) -> np.ndarray:
 
 def stretch_scores(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The sum of the weights of the triples that start in the stretch from each place on."""
-    score = np.zeros(len(codes), dtype=np.float32)
-    for j, k, weight in TRIPLES:
-        score += np.float32(weight) * weights[triple_codes(codes, j, k)]
-    total = np.concatenate([[0], np.cumsum(score, dtype=np.float64), np.zeros(STRETCH - 1)])
-    total[len(codes) + 1:] = total[len(codes)]
-    return total[STRETCH:] - total[:len(codes)]
+    scores = np.empty(len(codes), dtype=np.float32)
+    for low in range(0, len(codes), BLOCK):
+        part = codes[low:low + BLOCK + 2 * STRETCH]
+        own = np.zeros(len(part) + STRETCH, dtype=np.float32)
+        for j, k, weight in TRIPLES:
+            own[:len(part)] += np.float32(weight) * weights[triple_codes(part, j, k)]
+        total = np.append(0, np.cumsum(own, dtype=np.float64))
+        stop = min(BLOCK, len(codes) - low)
+        scores[low:low + stop] = (total[STRETCH:] - total[:-STRETCH])[:stop]
+    return scores
 
 
 def triple_counts(pieces: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
@@ -93,15 +98,16 @@ def landmark_pieces(codes: np.ndarray, starts: np.ndarray, toxic: np.ndarray,
                     count: int) -> np.ndarray:
     """The pieces of five letters that tell toxic documents best, as rows of codes."""
     size = len(codes) - PIECE + 1
-    piece = np.zeros(size, dtype=np.int64)
+    piece = np.zeros(size, dtype=np.int32)
     for i in range(PIECE):
         piece = piece * LETTERS + codes[i:i + size]
-    row = np.searchsorted(starts, np.arange(size), side="right") - 1
-    known = np.unique(piece[row >= 0] * len(starts) + row[row >= 0])
-    pieces, index = np.unique(known // len(starts), return_inverse=True)
-    is_toxic = toxic[known % len(starts)]
-    with_piece = np.bincount(index, weights=is_toxic)
-    without = np.bincount(index) - with_piece
+    own = [np.unique(part) for part in np.split(piece, starts[1:])]
+    pieces, total = np.unique(np.concatenate(own), return_counts=True)
+    found, times = np.unique(np.concatenate([o for o, t in zip(own, toxic) if t]),
+                             return_counts=True)
+    with_piece = np.zeros(len(pieces))
+    with_piece[np.searchsorted(pieces, found)] = times
+    without = total - with_piece
     share = toxic.mean()
     expected = np.maximum(with_piece + without, 1) * share
     gain = with_piece * np.log(np.maximum(with_piece, 1e-9) / expected) + without * np.log(
