@@ -138,35 +138,42 @@ def families(keys: DataFrame) -> DataFrame:
 
 
 def node_sets(docs: DataFrame, keys: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node``, ``size`` and the sorted ``shingles`` of the given nodes, from one document each."""
+    """``node``, ``size`` and the sorted ``shingles`` of the given nodes, from one document each.
+
+    Only 32 bits of each hash are kept: they are compared within a pair of sets.
+    """
     chosen = keys.join(nodes.distinct(), "node", "left_semi").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"))
-    ids = chosen.select(F.col("doc_id").alias("id")).distinct()
-    texts = docs.join(ids, docs["doc_id"].eqNullSafe(ids["id"]), "left_semi").select("text")
+        F.min("doc_id").alias("id"))
+    texts = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["id"])).select("node", "text")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(0, len(batch), 512):
-                found = [s for s in shingle_sets(batch.column(0).slice(row, 512)) if len(s)]
+        done = set()
+        for whole in batches:
+            for row in range(0, len(whole), 512):
+                batch, found = whole.slice(row, 512), {}
+                for node, shingles in zip(batch.column(0).to_pylist(), shingle_sets(batch.column(1))):
+                    # Another text may have the same id, and the same text may be there again.
+                    if node not in done and len(shingles) and set_key(shingles) == node:
+                        done.add(node)
+                        found[node] = (shingles >> np.uint64(32)).astype(np.uint32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([set_key(s) for s in found], pa.int64()),
-                     pa.array([len(s) for s in found], pa.int64()),
-                     pa.array([s.tobytes() for s in found], pa.binary())],
+                    [pa.array(found.keys(), pa.int64()),
+                     pa.array([len(s) for s in found.values()], pa.int64()),
+                     pa.array([s.tobytes() for s in found.values()], pa.binary())],
                     ["node", "size", "shingles"])
 
-    made = texts.mapInArrow(sets, "node long, size long, shingles binary")
-    return made.join(chosen.select("node"), "node", "left_semi").dropDuplicates(["node"])
+    return texts.mapInArrow(sets, "node long, size long, shingles binary")
 
 
 class Sets:
     """Sorted shingle arrays with bitmaps of one width."""
 
     def __init__(self, binaries: list[bytes]):
-        self.shingles = [np.frombuffer(b, dtype=np.uint64) for b in binaries]
+        self.shingles = [np.frombuffer(b, dtype=np.uint32) for b in binaries]
         self.sizes = np.array([len(s) for s in self.shingles])
         bits = np.zeros((len(binaries), BITMAP_WORDS * 64), dtype=bool)
         for row, shingles in enumerate(self.shingles):
-            bits[row, (shingles % np.uint64(BITMAP_WORDS * 64)).astype(np.int64)] = True
+            bits[row, shingles % (BITMAP_WORDS * 64)] = True
         self.bitmaps = np.packbits(bits, axis=1).view(np.uint64)
 
     def most_overlap(self, row: int, others: np.ndarray) -> np.ndarray:
