@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm import mixing, near_duplicates, packing, repeated_lines, secrets, toxicity, urls
+from martflow.llm import (mixing, near_duplicates, nearest, packing, repeated_lines, secrets,
+                          toxicity, urls)
 from martflow.llm.text import id_fold
 from martflow.llm.urls import HostRule
 from martflow.sources.tables import read_table
@@ -80,3 +81,8 @@ def toxicity_report(spark: SparkSession, base: str) -> DataFrame:
     scored = toxicity.toxicity_scores(docs, toxicity_model(spark, base, docs))
     return scored.select("doc.doc_id", (id_fold(F.col("doc.doc_id"), 5) == 0).alias("held_out"),
                          "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest.nearest_vectors(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
