@@ -207,11 +207,14 @@ def fit(texts: list[bytes], toxic: np.ndarray, landmarks: int = 192, rounds: int
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most: int) -> tuple[
         list[bytes], np.ndarray]:
-    """Up to ``most`` whole texts of each label with that label, chosen by a hash of the id."""
-    known = docs.join(labels.where(f"{label} in (0, 1)").select("doc_id", label), "doc_id")
-    rows = [row for value in (0, 1) for row in known.where(F.col(label) == value).orderBy(
-        F.xxhash64("doc_id"), "doc_id", "text").limit(most).collect()]
-    return [(r["text"] or "").encode() for r in rows], np.array([r[label] == 1 for r in rows], bool)
+    """Whole texts of up to ``most`` ids of each label with that label, chosen by a hash."""
+    marks = labels.select("doc_id", F.col(label).alias("mark")).distinct()
+    chosen = [marks.where(F.col("mark") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+              for value in (0, 1)]
+    rows = docs.select("doc_id", "text").join(
+        F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").collect()
+    rows.sort(key=lambda row: (row["doc_id"], row["text"] or ""))
+    return [(r["text"] or "").encode() for r in rows], np.array([r["mark"] == 1 for r in rows], bool)
 
 
 def toxicity_scores(docs: DataFrame, model: Model) -> DataFrame:
