@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm import (mixing, near_duplicates, nearest, packing, repeated_lines, secrets,
-                          toxicity, urls)
+from martflow.llm import (mixing, near_duplicates, nearest, packing, quality, repeated_lines,
+                          secrets, toxicity, urls)
 from martflow.llm.text import id_fold
 from martflow.llm.urls import HostRule
 from martflow.sources.tables import read_table
@@ -86,3 +86,10 @@ def toxicity_report(spark: SparkSession, base: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest.nearest_vectors(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents to keep; those labelled as good are the trusted ones."""
+    trusted = read_table(spark, base, "labels").where("quality = 1").select("doc_id").distinct()
+    return quality.judge_quality(
+        read_table(spark, base, "documents").select("doc_id", "text"), trusted)
