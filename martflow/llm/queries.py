@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm import (mixing, near_duplicates, nearest, packing, quality, repeated_lines,
-                          secrets, toxicity, urls)
+from martflow.llm import (language_model, mixing, near_duplicates, nearest, packing, quality,
+                          repeated_lines, secrets, toxicity, urls)
 from martflow.llm.text import id_fold
 from martflow.llm.urls import HostRule
 from martflow.sources.tables import read_table
@@ -93,3 +93,9 @@ def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     trusted = read_table(spark, base, "labels").where("quality = 1").select("doc_id").distinct()
     return quality.judge_quality(
         read_table(spark, base, "documents").select("doc_id", "text"), trusted)
+
+
+def text_probabilities(spark: SparkSession, base: str) -> DataFrame:
+    """Language model scores of all documents, learned from six sevenths of them."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return language_model.score_texts(docs, id_fold(F.col("doc_id"), 7) == 2)
