@@ -32,6 +32,8 @@ _FACTORS = scramble(np.arange(1, SHINGLE_WORDS + 1, dtype=np.uint64))
 COMMON_DOCUMENTS = 20
 # Only so many of the most common ones go to the tasks; any choice gives the same links.
 COMMON_SHINGLES = 1 << 18
+# Up to so many nodes go to the documents instead of all texts to the nodes.
+BROADCAST_NODES = 1_000_000
 BITMAP_WORDS = 64
 TILE_ROWS, TILE_SHINGLES = 1024, 1 << 21
 
@@ -143,7 +145,9 @@ def node_sets(docs: DataFrame, keys: DataFrame, nodes: DataFrame) -> DataFrame:
     Only 32 bits of each hash are kept: they are compared within a pair of sets.
     """
     chosen = keys.join(nodes.distinct(), "node", "left_semi").groupBy("node").agg(
-        F.min("doc_id").alias("id"))
+        F.min("doc_id").alias("id")).checkpoint()
+    if chosen.count() <= BROADCAST_NODES:
+        chosen = F.broadcast(chosen)
     texts = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["id"])).select("node", "text")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
