@@ -21,9 +21,9 @@ from martflow.session import shared_dir
 
 LINE_END = r"(?<=[\n.,;:!?]|e )"
 # Shorter chunks are mostly chance; a passage has others.
-SEED_CHARS = 20
+SEED_CHARS = 30
 # So many lines on either side of a chunk are compared.
-NEXT_LINES = 12
+NEXT_LINES = 8
 
 
 def text_lines(text: Column) -> Column:
@@ -36,16 +36,18 @@ def document() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
 
 
-def line_hashes(lines: Column) -> Column:
+def line_hashes(lines: Column | str) -> Column:
     return F.transform(lines, lambda line: F.xxhash64(F.trim(line)))
 
 
 def line_chunks(docs: DataFrame) -> DataFrame:
     """One row per chunk: its ``document``, ``first`` and ``last`` line and ``chunk_hash``.
 
-    Chunks of a single line are left out.
+    Chunks of a single line or of fewer than ``SEED_CHARS`` characters are left out.
     """
-    hashed = docs.select(document(), line_hashes(text_lines(F.col("text"))).alias("lines"))
+    hashed = docs.select(document(), text_lines(F.col("text")).alias("texts")).select(
+        "document", line_hashes("texts").alias("lines"),
+        F.transform("texts", lambda line: F.length(line)).alias("sizes"))
     rolled = hashed.withColumn("rolled", F.transform(
         "lines", lambda line, i: F.xxhash64(line, F.get("lines", i - 1))))
 
@@ -54,10 +56,12 @@ def line_chunks(docs: DataFrame) -> DataFrame:
         return F.when(lowest | (i == F.size("rolled") - 1), i)
 
     bounds = rolled.withColumn("ends", F.array_compact(F.transform("rolled", ends)))
-    chunks = bounds.select("document", "lines", F.explode(F.transform(
+    chunks = bounds.select("document", "lines", "sizes", F.explode(F.transform(
         "ends", lambda last, i: F.struct(
             F.coalesce(F.get("ends", i - 1) + 1, F.lit(0)).alias("first"), last.alias("last"))
     )).alias("at")).where("at.last > at.first")
+    inside = F.slice("sizes", F.col("at.first") + 1, F.col("at.last") - F.col("at.first") + 1)
+    chunks = chunks.where(F.aggregate(inside, F.lit(0), lambda a, b: a + b) >= SEED_CHARS)
     return chunks.select("document", "at.first", "at.last", F.xxhash64(
         F.slice("lines", F.col("at.first") + 1, F.col("at.last") - F.col("at.first") + 1)
     ).alias("chunk_hash"))
@@ -89,7 +93,7 @@ def repeated_runs(docs: DataFrame, least_lines: int, copy_share: float) -> DataF
         F.reverse(line_hashes(before)).alias("before"),
         line_hashes(F.slice("lines", last + 2, NEXT_LINES)).alias("after"),
         F.trim(F.array_join(F.slice("lines", first + 1, last - first + 1), "")).alias("chunk"))
-    found = found.where(F.length("chunk") >= SEED_CHARS).checkpoint()
+    found = found.checkpoint()
     kept = found.groupBy("chunk").agg(F.min(F.struct("place", "size", "before", "after")).alias("kept"),
                                       F.count("*").alias("times"))
     again = found.join(kept.where("times > 1"), "chunk").where("place != kept.place")
