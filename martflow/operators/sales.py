@@ -8,15 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Money is summed as a decimal to the micro-unit and turned into a double only
+# Money is summed as a decimal of ten digits after the point and turned into a double only
 # at the end: sums are then exact and independent of the order in which rows
 # meet, so equal revenues tie exactly and rankings are stable.
-MONEY = DecimalType(20, 6)
+MONEY = DecimalType(38, 10)
 
 
 def exact_revenue(quantity: str = "quantity", price: str = "unit_price") -> Column:
     """Line revenue as a decimal, for summing."""
-    return F.col(quantity) * F.col(price).cast(MONEY)
+    return (F.col(quantity) * F.col(price)).cast("double").try_cast(MONEY)
 
 
 def revenue_sum(quantity: str = "quantity", price: str = "unit_price") -> Column:

@@ -12,13 +12,12 @@ def sessions(events: DataFrame, key: str, ts: str, gap_minutes: int) -> DataFram
     """One row per session of ``key``: start, end, event count and revenue.
 
     A session closes when the next event comes more than ``gap_minutes``
-    after the previous one; a gap of exactly ``gap_minutes`` stays in (the
-    session window's gap is one microsecond, the timestamp resolution, longer).
+    after the previous one; a gap of exactly ``gap_minutes`` stays in.
     Spark's session windows merge sessions with a sort, so one very active key
     is never held in memory at once. ``events`` need ``quantity`` and
     ``unit_price`` for the revenue.
     """
-    gap = f"{gap_minutes} minutes 1 microsecond"
+    gap = f"{gap_minutes} minutes"
     grouped = events.groupBy(key, F.session_window(ts, gap))
     return grouped.agg(F.min(ts).alias("session_start"), F.max(ts).alias("session_end"),
                        F.count(F.lit(1)).alias("orders"),

@@ -71,7 +71,7 @@ def land_topic_feeds(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(counts, "topic string, rows_landed bigint")
 
 
-def land_raw_messages(spark: SparkSession, base: str, wait_seconds: float = 60.0) -> DataFrame:
+def land_raw_messages(spark: SparkSession, base: str, wait_seconds: float | None = None) -> DataFrame:
     """Unparsed topic records (both topics) in their own raw table, each record once."""
     root = run_dir(spark, "land_raw_messages")
     target = f"{root}/bronze/raw_messages"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import warnings
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
 
 
 def rows_in_progress(query: StreamingQuery) -> int:
-    """Rows a finished query read over its recent micro-batches."""
+    """Rows a finished query read, if it had no more micro-batches than Spark remembers."""
     return int(sum(p.get("numInputRows", 0) for p in query.recentProgress))
 
 
@@ -59,7 +60,8 @@ def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.5,
               timeout_seconds: float | None = None) -> None:
     """Wait for every query; on the first failure stop the rest and raise it.
 
-    Queries still running when ``timeout_seconds`` ends are stopped.
+    Queries still running when ``timeout_seconds`` ends are stopped, and a
+    ``TimeoutError`` says so: what they wrote so far is not all there is.
     """
     waited = 0.0
     try:
@@ -71,7 +73,7 @@ def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.5,
             if not any(q.isActive for q in queries):
                 return
             if timeout_seconds is not None and waited >= timeout_seconds:
-                return
+                raise TimeoutError(f"queries still had input after {timeout_seconds} s")
             for q in queries:
                 if q.isActive:
                     q.awaitTermination(poll_seconds)
@@ -94,20 +96,33 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.save(path)
 
 
+# Table property that marks the tables registered here.
+REGISTERED = "martflow.registered"
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
 def register(spark: SparkSession, database: str, table: str, path: str,
              comment: str | None = None, schema=None) -> str:
     """Register a file table in the session catalog under ``database.table``,
-    pointing at ``path``, with an optional table comment. Returns the name."""
+    pointing at ``path``, with an optional table comment. Returns the name.
+
+    Only a table registered here before is replaced, which leaves its files alone. Any
+    other table of that name stays as it is, and a warning says so.
+    """
     if not (_NAME.match(database) and _NAME.match(table)):
         raise ValueError(f"bad table name {database}.{table}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     name = f"{database}.{table}"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        properties = {row["key"] for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+        if REGISTERED not in properties:
+            warnings.warn(f"{name} exists and is not a table of this library; it stays as it is")
+            return name
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source="parquet", description=comment,
                               schema=schema)
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{REGISTERED}' = 'true')")
     if comment:
         escaped = comment.replace("'", "\\'")
         spark.sql(f"COMMENT ON TABLE {name} IS '{escaped}'")

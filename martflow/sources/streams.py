@@ -20,6 +20,10 @@ from martflow.functions.schemas import TOPIC_RECORD_SCHEMA
 from martflow.sinks.tables import read_if_exists
 
 
+# Longer than the time since the first dates that files can have.
+ANY_AGE = "100000d"
+
+
 def _follow(path: str) -> tuple[str, str | None]:
     """A load path and base path that make the file source follow ``path``.
 
@@ -34,7 +38,7 @@ def _follow(path: str) -> tuple[str, str | None]:
 
 def file_stream(spark: SparkSession, path: str, schema: StructType | str, fmt: str = "parquet",
                 max_files_per_trigger: int | None = None,
-                options: dict[str, str] | None = None, max_file_age: str = "3650d") -> DataFrame:
+                options: dict[str, str] | None = None, max_file_age: str = ANY_AGE) -> DataFrame:
     """Stream the rows of files under ``path`` (or of the single file ``path``).
 
     Files are taken oldest first; see :func:`csv_stream` for ``max_file_age``.
@@ -96,7 +100,7 @@ def remembered_schema(spark: SparkSession, store: str, folder: str,
 
 def csv_stream(spark: SparkSession, folder: str, schema: StructType, root: str | None = None,
                landed_at: str = "file_time", max_files_per_trigger: int | None = None,
-               multiline: bool = False, max_file_age: str = "3650d") -> DataFrame:
+               multiline: bool = False, max_file_age: str = ANY_AGE) -> DataFrame:
     """Stream headed CSV files of a folder tree with file lineage.
 
     Headers must name the schema's columns in order: a file whose header
@@ -109,8 +113,8 @@ def csv_stream(spark: SparkSession, folder: str, schema: StructType, root: str |
     time of the micro-batch.
 
     The file source skips files older than the newest file it has seen minus
-    ``max_file_age``; the long default keeps late-dated files from being
-    skipped, at the cost of remembering file names for that long.
+    ``max_file_age``; the default is longer than any file's age, so none is
+    skipped, at the cost of remembering all file names.
     """
     reader = (spark.readStream.schema(schema).option("header", True)
               .option("enforceSchema", False).option("recursiveFileLookup", True)

@@ -42,9 +42,11 @@ def land_csv_folder(spark: SparkSession, folder: str, target: str, checkpoint: s
         schema = remembered_schema(spark, f"{checkpoint}/_schema", folder, declared)
         stream = csv_stream(spark, folder, schema, root=root,
                             max_files_per_trigger=max_files_per_trigger)
-        query = drain(stream, target, checkpoint)
-        query.awaitTermination()
-        return rows_in_progress(query)
+        before = read_if_exists(spark, target)
+        earlier = before.count() if before is not None else 0
+        drain(stream, target, checkpoint).awaitTermination()
+        after = read_if_exists(spark, target)
+        return (after.count() if after is not None else 0) - earlier
     return _audited(audit, work)
 
 
@@ -115,11 +117,12 @@ def land_topics(spark: SparkSession, landings: list[TopicLanding], source_path:
 
 def land_raw_records(spark: SparkSession, topics: list[str], target: str, checkpoint: str,
                      source_path: str | None, fmt: str = "parquet",
-                     options: dict[str, str] | None = None, wait_seconds: float = 60.0) -> int:
+                     options: dict[str, str] | None = None, wait_seconds: float | None = None) -> int:
     """Keep records of ``topics`` unparsed in their own raw table (key, payload,
     topic, partition, offset, source label), each record once.
 
-    The query drains the backlog and stops; it is always stopped when the wait ends.
+    The query drains the backlog and stops. If ``wait_seconds`` end before that, it is
+    stopped too and a ``TimeoutError`` is raised.
     """
     streams = [topic_stream(spark, t, source_path, fmt, options) for t in topics]
     stream = streams[0]

@@ -33,16 +33,16 @@ from martflow.streaming.incremental import LANDED_POS_SCHEMA
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 COMMENTS = {
-    "silver_orders": "Cleansed topic orders with validated expectations.",
-    "silver_inventory": "Cleansed topic inventory updates.",
-    "silver_transactions": "Cleansed point-of-sale transactions.",
-    "silver_products": "Cleansed product master data.",
-    "silver_stores": "Cleansed store dimension data.",
-    "silver_calendar": "Cleansed calendar dimension data.",
-    "dim_customers": "Gold dimension for customers (current state).",
-    "dim_products": "Gold dimension for products.",
-    "dim_stores": "Gold dimension for stores.",
-    "fact_sales": "Unified and aggregated daily sales fact.",
+    "silver_orders": "One row per order message that decoded and passed the order rules.",
+    "silver_inventory": "One row per stock event of a store and product with a usable level.",
+    "silver_transactions": "Receipt lines from the tills with parsed dates; refunds and voids are out.",
+    "silver_products": "Catalog entries as in the last snapshot of the product collection.",
+    "silver_stores": "Store list with region, type and floor space, as delivered.",
+    "silver_calendar": "Days of the trading calendar as real dates.",
+    "dim_customers": "The version of each customer that is valid now.",
+    "dim_products": "Catalog attributes to join to sales by product id.",
+    "dim_stores": "Store attributes to join to sales by store id.",
+    "fact_sales": "Units, revenue and line count per day, store and product over both channels.",
 }
 
 PUBLISHED = ["silver_orders", "silver_inventory", "silver_transactions", "silver_products",

@@ -136,7 +136,7 @@ def run_inventory_state(spark: SparkSession, stream: DataFrame, root: str, check
 
 # Revenue is kept exact in the state (decimal), so merging batches in any
 # split gives the same totals.
-REVENUE_STATE = DecimalType(38, 6)
+REVENUE_STATE = DecimalType(38, 10)
 
 def hourly_combine(rows: DataFrame) -> DataFrame:
     """Merge hourly rows of the same window: counts and sums add."""

@@ -14,34 +14,33 @@ from martflow.operators.sales import (aggregate_fact, flat_rate_profit, line_met
 
 
 def test_cleanse_contacts(spark):
-    # Made-up contact rows for the test.
-    df = spark.createDataFrame([(1, "a@example.com", "555-1234"), (2, "no-at-sign", None),
-                                (3, None, "555-5678"), (4, "  X@Y ", None)],
-                               "customer_id int, email string, phone string")
+    # Rows made up for the test, one for each case of the rule.
+    df = spark.createDataFrame([(11, "@", ""), (12, "", " 0 "), (13, None, None), (14, " Q@r\t", "+1"),
+                                (15, "q.r", "x")], "customer_id int, email string, phone string")
     got = {r.customer_id: (r.email_clean, r.phone_clean) for r in cleanse_contacts(df).collect()}
-    assert got == {1: ("a@example.com", "555-1234"), 2: ("INVALID", "UNKNOWN"),
-                   3: ("INVALID", "555-5678"), 4: ("  X@Y ", "UNKNOWN")}
+    assert got == {11: ("@", ""), 12: ("INVALID", " 0 "), 13: ("INVALID", "UNKNOWN"),
+                   14: (" Q@r\t", "+1"), 15: ("INVALID", "x")}
 
 
 def test_line_metrics_golden_values(spark):
-    df = spark.createDataFrame([(2, 100.0, 60.0), (5, 20.0, 15.0), (1, 0.0, 10.0), (0, 50.0, 30.0),
-                                (-3, 50.0, 30.0), (None, 1.0, 1.0), (1, 10.0, None)],
+    df = spark.createDataFrame([(4, 2.5, 2.0), (3, 8.0, 2.0), (1, 0.0, 4.0), (0, 9.0, 1.0),
+                                (-1, 9.0, 1.0), (None, 1.0, 1.0), (1, 7.0, None)],
                                "quantity int, price double, unit_cost double")
     rows = sorted((r.quantity, r.total_revenue, r.total_cost, r.profit, r.profit_margin_pct)
                   for r in line_metrics(df).collect())
-    assert rows == [(1, 0.0, 10.0, -10.0, 0.0), (1, 10.0, None, None, None),
-                    (2, 200.0, 120.0, 80.0, 40.0), (5, 100.0, 75.0, 25.0, 25.0)]
+    assert rows == [(1, 0.0, 4.0, -4.0, 0.0), (1, 7.0, None, None, None),
+                    (3, 24.0, 6.0, 18.0, 75.0), (4, 10.0, 8.0, 2.0, 20.0)]
 
 
 def test_flat_rate_profit_and_store_totals(spark):
-    df = spark.createDataFrame([("TX1001", 10, 3, 15.5), ("TX1002", 10, 1, 45.0),
-                                ("TX1003", 20, 0, 15.5), ("TX1004", 20, -2, 100.0)],
-                               "transaction_id string, store_id int, quantity int, price double")
+    df = spark.createDataFrame([("r1", 7, 4, 2.25), ("r2", 7, 2, 8.0), ("r3", 8, 0, 2.25),
+                                ("r4", 8, -1, 8.0)],
+                               "receipt string, store_id int, quantity int, price double")
     out = flat_rate_profit(df, "price", 0.40)
     got = sorted((r.revenue, round(r.profit, 9)) for r in out.collect())
-    assert got == [(45.0, 18.0), (46.5, 18.6)]
+    assert got == [(9.0, 3.6), (16.0, 6.4)]
     totals = sales_by_store(out.withColumnsRenamed({"revenue": "total_revenue"})).collect()
-    assert [(r.store_id, r.gross_revenue, round(r.total_profit, 9)) for r in totals] == [(10, 91.5, 36.6)]
+    assert [(r.store_id, r.gross_revenue, round(r.total_profit, 9)) for r in totals] == [(7, 25.0, 10.0)]
 
 
 def test_rule_filter_and_metrics(spark):
