@@ -17,13 +17,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martflow.session import shared_dir
+from martflow.session import run_dir
 
 LINE_END = r"(?<=[\n.,;:!?]|e )"
 # Shorter chunks are mostly chance; a passage has others.
 SEED_CHARS = 30
 # So many lines on either side of a chunk are compared.
-NEXT_LINES = 8
+NEXT_LINES = 6
+# A table about so many documents goes to the texts; with more, the texts are shuffled.
+BROADCAST_DOCUMENTS = 300_000
+
+
+def stored(table: DataFrame) -> DataFrame:
+    """The table, written to the shared folder and read again."""
+    folder = run_dir(table.sparkSession, "repeated_lines")
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+def sent_if_small(table: DataFrame) -> DataFrame:
+    return F.broadcast(table) if table.count() <= BROADCAST_DOCUMENTS else table
 
 
 def text_lines(text: Column) -> Column:
@@ -67,6 +80,10 @@ def line_chunks(docs: DataFrame) -> DataFrame:
     ).alias("chunk_hash"))
 
 
+def short_hashes(lines: Column) -> Column:
+    return F.transform(lines, lambda line: F.hash(F.trim(line)))
+
+
 def equal_at_start(left: Column, right: Column) -> Column:
     """How many elements two arrays share from the start."""
     same = F.zip_with(left, right, lambda a, b: F.coalesce(a == b, F.lit(False)))
@@ -79,21 +96,24 @@ def repeated_runs(docs: DataFrame, least_lines: int, copy_share: float) -> DataF
 
     What copies of one document share is left out.
     """
-    chunks = line_chunks(docs).checkpoint()
-    shared = chunks.groupBy("chunk_hash").count().where("count > 1").select("chunk_hash")
+    chunks = stored(line_chunks(docs))
+    text_hash = F.col("document.text_hash")
+    shared = chunks.groupBy("chunk_hash").agg(
+        F.min(text_hash).alias("one"), F.max(text_hash).alias("other")).where(
+        "one != other").select("chunk_hash")
     asked = chunks.join(shared, "chunk_hash", "left_semi").groupBy("document").agg(
         F.collect_set(F.struct("first", "last")).alias("asked"))
-    lines = docs.select(document(), "text").join(asked, "document").select(
+    lines = docs.select(document(), "text").join(sent_if_small(stored(asked)), "document").select(
         "document", text_lines(F.col("text")).alias("lines"), "asked")
     first, last = F.col("at.first"), F.col("at.last")
     before = F.slice("lines", F.greatest(first - NEXT_LINES, F.lit(0)) + 1,
                      F.least(first, F.lit(NEXT_LINES)))
     found = lines.select("document", "lines", F.explode("asked").alias("at")).select(
         F.struct("document", "at.first", "at.last").alias("place"), F.size("lines").alias("size"),
-        F.reverse(line_hashes(before)).alias("before"),
-        line_hashes(F.slice("lines", last + 2, NEXT_LINES)).alias("after"),
+        F.reverse(short_hashes(before)).alias("before"),
+        short_hashes(F.slice("lines", last + 2, NEXT_LINES)).alias("after"),
         F.trim(F.array_join(F.slice("lines", first + 1, last - first + 1), "")).alias("chunk"))
-    found = found.checkpoint()
+    found = stored(found)
     kept = found.groupBy("chunk").agg(F.min(F.struct("place", "size", "before", "after")).alias("kept"),
                                       F.count("*").alias("times"))
     again = found.join(kept.where("times > 1"), "chunk").where("place != kept.place")
@@ -107,15 +127,16 @@ def repeated_runs(docs: DataFrame, least_lines: int, copy_share: float) -> DataF
         F.collect_set("run").alias("runs"), F.max("size").alias("size"))
     lines = F.array_distinct(F.flatten(F.transform(
         "runs", lambda run: F.sequence(run["first"], run["last"]))))
-    shared = shared.withColumn("lines", F.size(lines)).checkpoint()
+    shared = shared.withColumn("lines", F.size(lines))
+    shared = stored(shared)
     copies = shared.where(F.col("lines") > copy_share * F.col("size")).groupBy(
         F.col("document").alias("copy")).agg(F.min("source").alias("original"))
     for column in ("document", "source"):
         shared = shared.join(copies.withColumnRenamed("original", f"{column}_original"),
                              F.col(column) == F.col("copy"), "left").drop("copy").withColumn(
             f"{column}_original", F.coalesce(f"{column}_original", column))
-    return shared.where("document_original != source_original").groupBy("document").agg(
-        F.array_distinct(F.flatten(F.collect_list("runs"))).alias("repeated"))
+    return stored(shared.where("document_original != source_original").groupBy("document").agg(
+        F.array_distinct(F.flatten(F.collect_list("runs"))).alias("repeated")))
 
 
 def remove_repeated_lines(docs: DataFrame, least_lines: int = 8,
@@ -125,13 +146,12 @@ def remove_repeated_lines(docs: DataFrame, least_lines: int = 8,
     Runs count from ``least_lines`` lines on. Two documents that
     share more than ``copy_share`` of the lines of the longer one are copies and do not
     just have a passage in common: what they share stays, for a step that compares
-    documents. Rows with the same id and text are one document here
-    and are treated alike. A null text stays null. ``removed`` holds the first and last
+    documents. What repeats only within one text stays too. Rows with the same id and text are
+    one document here and are treated alike. A null text stays null. ``removed`` holds the first and last
     line of each removed run, counted from 0, and is empty if the text is unchanged.
     """
-    shared_dir(docs.sparkSession)
     again = repeated_runs(docs.select("doc_id", "text"), least_lines, copy_share)
-    joined = docs.select(F.struct("*").alias("doc"), document()).join(again, "document", "left")
+    joined = docs.select(F.struct("*").alias("doc"), document()).join(sent_if_small(again), "document", "left")
     in_run = lambda i: F.exists("repeated", lambda at: i.between(at["first"], at["last"]))
     rest = F.array_join(F.filter(text_lines(F.col("doc.text")), lambda _, i: ~in_run(i)), "")
     return joined.select(
