@@ -2,10 +2,10 @@
 
 The join is exact. Two linked sets share a shingle among the first fifth of each, in
 any fixed order of all shingles; so only documents that meet there are compared. The
-order puts common shingles last. Documents that meet at a rare shingle are compared
-pair by pair. Those that meet at common ones form families, which are cut into tiles:
-bands of similar set size, split further where a band is large. Each pair of tiles
-whose sizes allow a link is one group of work.
+order puts common shingles last. Documents that meet form families, which are cut into
+tiles: bands of similar set size, split further where a band is large. Each pair of tiles
+whose sizes allow a link is one group of work. Where many documents hang together by rare
+shingles alone, they are compared pair by pair instead, as most of them never meet.
 
 Before two sets are intersected, bitmaps of their hashed shingles bound the overlap
 from above: each bit that only one of them has stands for a shingle that the other
@@ -139,6 +139,15 @@ def families(keys: DataFrame) -> DataFrame:
         "node", F.col("component").alias("family"))
 
 
+def small_families(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``node`` and ``family`` where pairs form families of one tile, and all other pairs."""
+    found = components(pairs)
+    large = found.groupBy("component").count().where(F.col("count") > TILE_ROWS).select("component")
+    loose = found.join(large, "component", "left_semi").select(F.col("node").alias("a"))
+    return (found.join(large, "component", "left_anti").select("node", F.col("component").alias("family")),
+            pairs.join(loose, "a", "left_semi"))
+
+
 def node_sets(docs: DataFrame, keys: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node``, ``size`` and the sorted ``shingles`` of the given nodes, from one document each.
 
@@ -278,11 +287,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     keys = document_keys(docs, common_shingles(docs), percent / 100).checkpoint()
     pairs = meeting_pairs(keys).checkpoint()
-    members = families(keys)
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).unionByName(
+    small, loose = small_families(pairs)
+    members = families(keys).unionByName(small)
+    asked = loose.select(F.explode(F.array("a", "b")).alias("node")).unionByName(
         members.select("node"))
     sets = node_sets(docs, keys, asked).checkpoint()
-    links = pair_links(pairs, sets, percent).unionByName(
+    links = pair_links(loose, sets, percent).unionByName(
         family_links(members.join(sets, "node"), percent))
     named = keys.select("doc_id", "n_shingles", "node").join(
         components(links).withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"),
