@@ -1,15 +1,12 @@
-"""Removes passages of several lines that already stand in another document.
-
-A text is cut into short lines, at newlines, after punctuation and after words that end
-in e, so that a passage pasted into a paragraph has many lines of its own. Hashes rolled over two neighbouring
-lines choose where a chunk of lines ends: where the hash is lower than at the lines
-next to it. The boundaries depend on nothing but the lines around them, so a shared
-passage is cut alike wherever it stands. Two such places are never adjacent, so only
-the rest of a text can be a chunk of one line.
-
-Chunks with equal hashes are compared byte by byte. The first one, by document id
-and place, stays; the others are removed, together with the lines next to them that are
-next to the first one too.
+"""Removes passages of 50 words or more that already stand in another document.
+
+All windows of 50 words are compared, over all documents. A word goes if it lies in a
+window that an earlier document has too, so a repeated passage goes from its first to its
+last word, wherever it stands and whatever share of the document it is.
+
+To compare few windows, each one has a mark: the lowest of the hashes of the runs of 16
+words in its first 47 words. Neighbouring windows mostly have the same mark, and equal windows always
+do. Only windows whose mark stands in several texts are compared, by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -19,11 +16,12 @@ from pyspark.sql import functions as F
 
 from martflow.session import run_dir
 
-LINE_END = r"(?<=[\n.,;:!?]|e )"
-# Shorter chunks are mostly chance; a passage has others.
-SEED_CHARS = 30
-# So many lines on either side of a chunk are compared.
-NEXT_LINES = 6
+PASSAGE_WORDS = 50
+SEPARATORS = r"[\x09-\x0D ]+"
+# Cuts at the same places as SEPARATORS, which stay at the ends of the words.
+WORD_STARTS = r"(?<=[\x09-\x0D ])(?![\x09-\x0D ])"
+# Near copies are those that near_duplicates links: by sets of five words, without case.
+SHINGLE_WORDS, COPY_PERCENT = 5, 80
 # A table about so many documents goes to the texts; with more, the texts are shuffled.
 BROADCAST_DOCUMENTS = 300_000
 
@@ -39,122 +37,120 @@ def sent_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= BROADCAST_DOCUMENTS else table
 
 
-def text_lines(text: Column) -> Column:
-    """Lines with their line ends; joined they are the text."""
-    return F.split(F.coalesce(text, F.lit("")), LINE_END, -1)
-
-
 def document() -> Column:
     """What tells documents apart: the id and the text; a null id is like any other."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("document")
 
 
-def line_hashes(lines: Column | str) -> Column:
-    return F.transform(lines, lambda line: F.xxhash64(F.trim(line)))
-
-
-def line_chunks(docs: DataFrame) -> DataFrame:
-    """One row per chunk: its ``document``, ``first`` and ``last`` line and ``chunk_hash``.
+def with_neighbours(table: DataFrame, column: str, step: int, combine) -> DataFrame:
+    """Every element of an array combined with the one ``step`` places on, or null."""
+    return table.withColumn(column, F.transform(
+        column, lambda value, i: combine(value, F.get(column, i + step))))
 
-    Chunks of a single line or of fewer than ``SEED_CHARS`` characters are left out.
-    """
-    hashed = docs.select(document(), text_lines(F.col("text")).alias("texts")).select(
-        "document", line_hashes("texts").alias("lines"),
-        F.transform("texts", lambda line: F.length(line)).alias("sizes"))
-    rolled = hashed.withColumn("rolled", F.transform(
-        "lines", lambda line, i: F.xxhash64(line, F.get("lines", i - 1))))
-
-    def ends(value: Column, i: Column) -> Column:
-        lowest = (value < F.get("rolled", i - 1)) & (value < F.get("rolled", i + 1))
-        return F.when(lowest | (i == F.size("rolled") - 1), i)
-
-    bounds = rolled.withColumn("ends", F.array_compact(F.transform("rolled", ends)))
-    chunks = bounds.select("document", "lines", "sizes", F.explode(F.transform(
-        "ends", lambda last, i: F.struct(
-            F.coalesce(F.get("ends", i - 1) + 1, F.lit(0)).alias("first"), last.alias("last"))
-    )).alias("at")).where("at.last > at.first")
-    inside = F.slice("sizes", F.col("at.first") + 1, F.col("at.last") - F.col("at.first") + 1)
-    chunks = chunks.where(F.aggregate(inside, F.lit(0), lambda a, b: a + b) >= SEED_CHARS)
-    return chunks.select("document", "at.first", "at.last", F.xxhash64(
-        F.slice("lines", F.col("at.first") + 1, F.col("at.last") - F.col("at.first") + 1)
-    ).alias("chunk_hash"))
 
+def word_hashes(text: Column) -> Column:
+    return F.transform(F.split(text, SEPARATORS, -1), lambda word: F.xxhash64(word))
 
-def short_hashes(lines: Column) -> Column:
-    return F.transform(lines, lambda line: F.hash(F.trim(line)))
 
+def with_marks(docs: DataFrame) -> DataFrame:
+    """Adds ``runs``, hashes of 16 words from each word on, and ``marks``, one per window."""
+    table = docs.withColumn("runs", word_hashes(F.col("text"))).drop("text").where(
+        F.size("runs") >= PASSAGE_WORDS)
+    for step in (1, 2, 4, 8):
+        table = with_neighbours(table, "runs", step, F.xxhash64)
+    table = table.withColumn("marks", F.slice("runs", 1, F.size("runs") - 15))
+    for step in (1, 2, 4, 8, 16):
+        table = with_neighbours(table, "marks", step, F.least)
+    return table.withColumn("marks", F.slice("marks", 1, F.size("runs") - PASSAGE_WORDS + 1))
 
-def equal_at_start(left: Column, right: Column) -> Column:
-    """How many elements two arrays share from the start."""
-    same = F.zip_with(left, right, lambda a, b: F.coalesce(a == b, F.lit(False)))
-    first_other = F.array_position(same, F.lit(False))
-    return F.when(first_other == 0, F.size(same)).otherwise(first_other - 1).cast("int")
 
-
-def repeated_runs(docs: DataFrame, least_lines: int, copy_share: float) -> DataFrame:
-    """Per document that has any, the ``repeated`` runs of lines: their first and last line.
-
-    What copies of one document share is left out.
-    """
-    chunks = stored(line_chunks(docs))
+def texts_with_shared_marks(docs: DataFrame) -> DataFrame:
+    """One ``document`` per text that shares ``marks`` with another text, numbered in their order."""
+    marks = stored(with_marks(docs.select(document(), "text")).select(
+        "document", F.explode(F.array_distinct("marks")).alias("mark")))
     text_hash = F.col("document.text_hash")
-    shared = chunks.groupBy("chunk_hash").agg(
-        F.min(text_hash).alias("one"), F.max(text_hash).alias("other")).where(
-        "one != other").select("chunk_hash")
-    asked = chunks.join(shared, "chunk_hash", "left_semi").groupBy("document").agg(
-        F.collect_set(F.struct("first", "last")).alias("asked"))
-    lines = docs.select(document(), "text").join(sent_if_small(stored(asked)), "document").select(
-        "document", text_lines(F.col("text")).alias("lines"), "asked")
-    first, last = F.col("at.first"), F.col("at.last")
-    before = F.slice("lines", F.greatest(first - NEXT_LINES, F.lit(0)) + 1,
-                     F.least(first, F.lit(NEXT_LINES)))
-    found = lines.select("document", "lines", F.explode("asked").alias("at")).select(
-        F.struct("document", "at.first", "at.last").alias("place"), F.size("lines").alias("size"),
-        F.reverse(short_hashes(before)).alias("before"),
-        short_hashes(F.slice("lines", last + 2, NEXT_LINES)).alias("after"),
-        F.trim(F.array_join(F.slice("lines", first + 1, last - first + 1), "")).alias("chunk"))
-    found = stored(found)
-    kept = found.groupBy("chunk").agg(F.min(F.struct("place", "size", "before", "after")).alias("kept"),
-                                      F.count("*").alias("times"))
-    again = found.join(kept.where("times > 1"), "chunk").where("place != kept.place")
-    runs = again.select(
-        "place.document", F.col("kept.place.document").alias("source"),
-        F.greatest("size", "kept.size").alias("size"), F.struct(
-            (F.col("place.first") - equal_at_start(F.col("before"), F.col("kept.before"))).alias("first"),
-            (F.col("place.last") + equal_at_start(F.col("after"), F.col("kept.after"))).alias("last"),
-        ).alias("run")).where(F.col("run.last") - F.col("run.first") >= least_lines - 1)
-    shared = runs.groupBy("document", "source").agg(
-        F.collect_set("run").alias("runs"), F.max("size").alias("size"))
-    lines = F.array_distinct(F.flatten(F.transform(
-        "runs", lambda run: F.sequence(run["first"], run["last"]))))
-    shared = shared.withColumn("lines", F.size(lines))
-    shared = stored(shared)
-    copies = shared.where(F.col("lines") > copy_share * F.col("size")).groupBy(
-        F.col("document").alias("copy")).agg(F.min("source").alias("original"))
-    for column in ("document", "source"):
-        shared = shared.join(copies.withColumnRenamed("original", f"{column}_original"),
-                             F.col(column) == F.col("copy"), "left").drop("copy").withColumn(
-            f"{column}_original", F.coalesce(f"{column}_original", column))
-    return stored(shared.where("document_original != source_original").groupBy("document").agg(
-        F.array_distinct(F.flatten(F.collect_list("runs"))).alias("repeated")))
-
-
-def remove_repeated_lines(docs: DataFrame, least_lines: int = 8,
-                          copy_share: float = 2 / 3) -> DataFrame:
-    """Every document as the struct ``doc``, with its ``kept_text`` and the ``removed`` runs of lines.
-
-    Runs count from ``least_lines`` lines on. Two documents that
-    share more than ``copy_share`` of the lines of the longer one are copies and do not
-    just have a passage in common: what they share stays, for a step that compares
-    documents. What repeats only within one text stays too. Rows with the same id and text are
-    one document here and are treated alike. A null text stays null. ``removed`` holds the first and last
-    line of each removed run, counted from 0, and is empty if the text is unchanged.
+    shared = marks.groupBy("mark").agg(F.min(text_hash).alias("one"), F.max(text_hash).alias(
+        "other")).where("one != other").select("mark")
+    texts = marks.join(shared, "mark", "left_semi").groupBy(text_hash.alias("text_hash")).agg(
+        F.min("document.doc_id").alias("doc_id"), F.collect_set("mark").alias("shared"))
+    return stored(texts.select(F.struct("doc_id", "text_hash").alias("document"), "shared").orderBy(
+        "document").withColumn("number", F.monotonically_increasing_id()))
+
+
+def shared_windows(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``number`` of the text, first word ``at`` and hash of each window with a shared mark."""
+    asked = docs.select(document(), "text").join(sent_if_small(texts), "document").select(
+        "number", "shared", "text")
+    window = lambda i: F.xxhash64(*(F.get("runs", i + step) for step in (0, 16, 32, 34)))
+    return stored(with_marks(asked).select("number", F.explode(F.filter(F.transform(
+        "marks", lambda mark, i: F.when(F.array_contains("shared", mark), F.struct(
+            i.alias("at"), window(i).alias("window")))), lambda x: x.isNotNull())).alias("x")).select(
+        "number", "x.at", "x.window"))
+
+
+def near_copies(docs: DataFrame, texts: DataFrame, again: DataFrame) -> DataFrame:
+    """``number`` of the texts that are near copies of an earlier one in which nothing repeats."""
+    pairs = again.select("number", "first").distinct()
+    pairs = stored(pairs.join(again.select(F.col("number").alias("first")).distinct(), "first", "left_anti"))
+    asked = pairs.select("number").union(pairs.select("first")).distinct()
+    asked = texts.where("document.doc_id is not null").select("document", "number").join(asked, "number")
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    only_words = F.regexp_replace(lower, r"^[\x09-\x0D ]+|[\x09-\x0D ]+$", "")
+    sets = docs.select(document(), "text").join(sent_if_small(stored(asked)), "document").select(
+        "number", "document.doc_id", word_hashes(only_words).alias("words"))
+    sets = stored(sets.select("number", "doc_id", F.array_distinct(F.transform(
+        F.slice("words", 1, F.size("words") - SHINGLE_WORDS + 1), lambda word, i: F.xxhash64(
+            word, *(F.get("words", i + step) for step in range(1, SHINGLE_WORDS))))).alias("shingles")))
+    sizes = sets.select("number", "doc_id", F.size("shingles").alias("size")).distinct()
+    first = lambda table: table.select(*(F.col(c).alias(f"first_{c}") for c in table.columns))
+    alike = pairs.join(sizes, "number").join(
+        first(sizes), F.col("first") == F.col("first_number")).where("first_doc_id < doc_id").where(
+        100 * F.least("size", "first_size") >= COPY_PERCENT * F.greatest("size", "first_size"))
+    both = F.size(F.array_intersect("shingles", "first_shingles"))
+    return stored(alike.select("number", "first").join(sets.select("number", "shingles"), "number").join(
+        first(sets.select("number", "shingles")), F.col("first") == F.col("first_number")).where(
+        100 * both >= COPY_PERCENT * (F.size("shingles") + F.size("first_shingles") - both)).select(
+        "number").distinct())
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Per text that has any, the ``repeated`` runs of words: their first and last word."""
+    texts = texts_with_shared_marks(docs)
+    windows = shared_windows(docs, texts)
+    firsts = windows.groupBy("window").agg(F.min("number").alias("first"), F.max("number").alias(
+        "other")).where("first != other").select("window", "first")
+    again = stored(windows.join(firsts, "window").where("number != first"))
+    copies = near_copies(docs, texts, again)
+    rest = again.join(copies, "number", "left_anti")
+    # A copy goes as a whole later, so what only it had before stays in the next document.
+    of_copies = rest.join(copies.withColumnRenamed("number", "first"), "first", "left_semi")
+    next_firsts = of_copies.groupBy("window").agg(F.min("number").alias("next"))
+    removed = rest.join(next_firsts, "window", "left").where("next is null or number != next")
+    starts = removed.groupBy("number").agg(F.array_sort(F.collect_set("at")).alias("starts"))
+    apart = lambda i, step: F.coalesce(
+        F.abs(F.get("starts", i + step) - F.get("starts", i)) > PASSAGE_WORDS, F.lit(True))
+    runs = F.arrays_zip(
+        F.filter("starts", lambda _, i: apart(i, -1)).alias("first"),
+        F.transform(F.filter("starts", lambda _, i: apart(i, 1)),
+                    lambda at: at + PASSAGE_WORDS - 1).alias("last"))
+    return stored(starts.join(texts, "number").select("document.text_hash", F.transform(
+        runs, lambda run: F.struct(run["first"].alias("first"), run["last"].alias("last"))).alias("repeated")))
+
+
+def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+    """Every document as the struct ``doc``, with its ``kept_text`` and the ``removed`` runs of words.
+
+    The first document by id keeps a passage. Equal texts are treated alike and stay equal.
+    A near copy of an earlier document in which nothing repeats stays whole: ``near_duplicates``
+    links the two, and its passages do not count as found before. What repeats only within
+    one text stays too. A null text stays null. ``removed`` holds the first and last word of
+    each removed run, counted from 0, and is empty if the text is unchanged.
     """
-    again = repeated_runs(docs.select("doc_id", "text"), least_lines, copy_share)
-    joined = docs.select(F.struct("*").alias("doc"), document()).join(sent_if_small(again), "document", "left")
+    again = repeated_runs(docs.select("doc_id", "text"))
+    joined = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("text_hash")).join(
+        sent_if_small(again), "text_hash", "left")
     in_run = lambda i: F.exists("repeated", lambda at: i.between(at["first"], at["last"]))
-    rest = F.array_join(F.filter(text_lines(F.col("doc.text")), lambda _, i: ~in_run(i)), "")
+    rest = F.array_join(F.filter(F.split("doc.text", WORD_STARTS, -1), lambda _, i: ~in_run(i)), "")
     return joined.select(
         "doc", F.when(F.col("repeated").isNull(), F.col("doc.text")).otherwise(rest).alias("kept_text"),
-        F.coalesce(F.array_sort("repeated"), F.array().cast(
-            "array<struct<first: int, last: int>>")).alias("removed"))
+        F.coalesce("repeated", F.array().cast("array<struct<first: int, last: int>>")).alias("removed"))

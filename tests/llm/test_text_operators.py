@@ -112,6 +112,19 @@ def test_repeated_passages_go_and_copies_stay(spark, odd):
     assert sorted(str(r.kept_text) for r in same.collect()) == sorted(str(text) for _, text, _ in ODD)
 
 
+def test_passages_go_from_large_shares_of_a_text_too(spark):
+    passage = prose(90, 400)
+    texts = {1: f"{prose(15, 401)} {passage} {prose(15, 402)}", 2: f"{prose(15, 403)} {passage} {prose(15, 404)}",
+             3: prose(400, 405)}
+    # A near copy with a passage of its own, which a later document has too.
+    texts[4] = f"{texts[3]} {prose(60, 406)}"
+    texts[5] = f"{prose(80, 407)} {prose(60, 406)} {prose(80, 408)}"
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    kept = {r.doc.doc_id: r.kept_text for r in repeated_lines.remove_repeated_lines(docs).collect()}
+    assert kept[2].split() == (prose(15, 403) + " " + prose(15, 404)).split()
+    assert {i: kept[i] for i in (1, 3, 4, 5)} == {i: texts[i] for i in (1, 3, 4, 5)}
+
+
 def test_secrets_match_regular_expressions():
     rules = [(secrets.ASSIGNMENT, 2), (secrets.ACCESS_KEY, 0), (secrets.HEX_DIGITS, 0)]
     scanner = secrets.Scanner([rule for rule, _ in rules])
