@@ -125,6 +125,20 @@ def test_passages_go_from_large_shares_of_a_text_too(spark):
     assert {i: kept[i] for i in (1, 3, 4, 5)} == {i: texts[i] for i in (1, 3, 4, 5)}
 
 
+def test_every_passage_of_fifty_words_goes_whole(spark):
+    # Half of the passages have no punctuation at all.
+    passages = [" ".join(RANDOM.choices(VOCABULARY, k=50 + i % 40)) if i % 2 else prose(50 + i % 40, 500 + i)
+                for i in range(120)]
+    around = [[prose(70, 1000 + 4 * i + k) for k in range(4)] for i in range(120)]
+    rows = [(1000 * k + i, f" {around[i][2 * k]}\n {passage}  {around[i][2 * k + 1]} ")
+            for i, passage in enumerate(passages) for k in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = {r.doc.doc_id: r.kept_text for r in repeated_lines.remove_repeated_lines(docs).collect()}
+    for i, text in rows:
+        assert kept[i].split() == (text.split() if i < 1000 else (
+            around[i - 1000][2] + " " + around[i - 1000][3]).split())
+
+
 def test_secrets_match_regular_expressions():
     rules = [(secrets.ASSIGNMENT, 2), (secrets.ACCESS_KEY, 0), (secrets.HEX_DIGITS, 0)]
     scanner = secrets.Scanner([rule for rule, _ in rules])
