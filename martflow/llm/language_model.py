@@ -5,9 +5,10 @@ power of two up to c. A count is read by probing for one power after the other u
 is missing. The probability of a word after another is a mix of the pair's share among
 the counts of the first word and the share of the word itself.
 
-Pairs are counted in shards of their hashes, over all training documents. The filter goes
-to every task, so it has a greatest size: the lowest count it holds is the lowest, from 2
-on, with which it fits. Words among the most common ones are read from an exact table.
+Pairs are counted in shards of their hashes, over all training documents, and each shard
+has its own stretch of the filter. The filter holds every word and pair, so it grows with
+the texts. It goes to the tasks in groups of shards, one after the other; the texts are
+probed once per group. Words among the most common ones are read from an exact table.
 """
 
 from __future__ import annotations
@@ -21,11 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martflow.llm.hashing import scramble, text_blocks, word_hashes
-from martflow.session import shared_dir
+from martflow.session import run_dir, shared_dir
 
 END = np.uint64(0x0E4D)
 COMMON_WORDS = 1 << 18
-FILTER_BYTES = 1 << 26
+# So much of the filter goes to the tasks at once.
+GROUP_BYTES = 1 << 26
 BITS_PER_ENTRY = 10
 PROBES = 4
 PAIR_SHARE = 0.1
@@ -59,8 +61,8 @@ def word_counts(training: DataFrame) -> DataFrame:
         F.sum("times").alias("times"))
 
 
-def ngram_counts(training: DataFrame, shard_bits: int) -> DataFrame:
-    """Per shard the ``keys`` and ``times`` of words and pairs found twice or more, in binary."""
+def ngram_filter(training: DataFrame, shard_bits: int) -> DataFrame:
+    """Per shard the ``bits`` of the filter, with all words and pairs of the training texts."""
     shift = np.uint64(64 - shard_bits)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,12 +84,17 @@ def ngram_counts(training: DataFrame, shard_bits: int) -> DataFrame:
                        for c in ("keys", "times"))
         key, place = np.unique(keys, return_inverse=True)
         total = np.bincount(place, weights=times).astype(np.int64)
-        return pa.table({"shard": table.column("shard")[:1], "keys": [key[total > 1].tobytes()],
-                         "times": [total[total > 1].tobytes()]})
+        shard = table.column("shard")[0].as_py()
+        hashes = entries(key.astype(np.uint64) + np.uint64(shard << 32), total)
+        size = 8 * -(-len(hashes) * BITS_PER_ENTRY // 8)
+        bits = np.zeros(size, dtype=bool)
+        for probe in range(PROBES):
+            bits[bit_places(hashes, probe, np.uint64(size))] = True
+        return pa.table({"shard": [shard], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
 
     return training.select("text").mapInArrow(
         split, "shard long, keys binary, times binary").groupBy("shard").applyInArrow(
-        merge, "shard long, keys binary, times binary")
+        merge, "shard long, bits binary")
 
 
 def entries(keys: np.ndarray, times: np.ndarray) -> np.ndarray:
@@ -109,9 +116,10 @@ def bit_places(hashes: np.ndarray, probe: int, size: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Model:
-    """The filter, the exact counts of common words, and the totals of the training texts.
+    """A group of the filter, the exact counts of common words, and the totals of the training texts.
 
-    Each shard of hashes has its own stretch of the filter, from ``first[shard]`` bits on.
+    Each shard of hashes has its own stretch of the filter, from ``first[shard]`` bits on;
+    shards of other groups have an empty one.
     """
 
     bits: np.ndarray
@@ -122,8 +130,8 @@ class Model:
     distinct: int
     shard_bits: int
 
-    def counts(self, ngrams: np.ndarray) -> np.ndarray:
-        """Counts from the filter: between two powers of two, or 0 if it has none."""
+    def levels(self, ngrams: np.ndarray) -> np.ndarray:
+        """How many powers of two up to its count this group has for each n-gram."""
         shard = (ngrams >> np.uint64(64 - self.shard_bits)).astype(np.int64)
         keys = ngrams >> np.uint64(32 - self.shard_bits)
         first, size = self.first[shard], (self.first[1:] - self.first[:-1])[shard]
@@ -135,7 +143,15 @@ class Model:
                 there = (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1
                 left, hashes = left[there == 1], hashes[there == 1]
             level[left] += 1
-        return np.where(level > 0, 1.5 * 2.0 ** (level - 1), 0)
+        return level
+
+    def word_levels(self, words: np.ndarray) -> np.ndarray:
+        """Levels of each word, 0 for common ones, and of its pair with the one before it."""
+        found = np.zeros((len(words), 2), dtype=np.uint8)
+        rare = self.common(words) == 0
+        found[rare, 0] = self.levels(words[rare])
+        found[:, 1] = self.levels(pairs(words))
+        return found
 
     def common(self, words: np.ndarray) -> np.ndarray:
         """Exact counts of common words, 0 for others."""
@@ -144,62 +160,60 @@ class Model:
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         return np.where(self.words[at] == words, self.times[at], 0)
 
-    def log_probabilities(self, words: np.ndarray, exact: np.ndarray) -> np.ndarray:
-        """Base-10 logarithm for each word after the one before it."""
-        single = exact.astype(np.float64)
-        single[exact == 0] = self.counts(words[exact == 0])
+    def log_probabilities(self, exact: np.ndarray, levels: np.ndarray) -> np.ndarray:
+        """Base-10 logarithm for each word after the one before it, from the levels of all groups."""
+        single = np.where(exact > 0, exact, middle_count(levels[:, 0]))
         before = np.append(self.common(np.array([END])), single[:-1])
-        share = np.minimum(self.counts(pairs(words)) / np.maximum(before, 1), 1)
+        share = np.minimum(middle_count(levels[:, 1]) / np.maximum(before, 1), 1)
         return np.log10(PAIR_SHARE * share
                         + (1 - PAIR_SHARE) * (single + 1) / (self.total + self.distinct + 1))
 
 
-def fit(training: DataFrame, words: DataFrame) -> Model:
-    """Learns from all training texts; ``words`` has their word counts."""
+def middle_count(levels: np.ndarray) -> np.ndarray:
+    """The middle of the counts with so many powers of two up to them: 0, 1, 2.5, 5.5 and so on."""
+    return np.where(levels > 0, 1.5 * 2.0 ** (levels.astype(np.float64) - 1) - 0.5, 0)
+
+
+def fit(training: DataFrame, words: DataFrame) -> Iterator[Model]:
+    """Learns from all training texts and yields a model per group of the filter.
+
+    ``words`` has the word counts of the texts.
+    """
     totals = words.agg(F.coalesce(F.sum("times"), F.lit(0)).alias("total"),
                        F.count("*").alias("distinct")).first()
     top = words.orderBy(F.desc("times"), "word").limit(COMMON_WORDS).toPandas()
     word = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(word)
     shard_bits = max(1, min(24, int(totals["total"] // SHARD_TOKENS).bit_length()))
-    shards = ngram_counts(training, shard_bits).checkpoint()
-
-    def powers(times: bytes) -> np.ndarray:
-        return np.floor(np.log2(np.frombuffer(times, dtype=np.int64))).astype(np.int64)
+    shards = ngram_filter(training, shard_bits).checkpoint()
+    groups, room = [[]], GROUP_BYTES
+    for row in shards.select("shard", F.length("bits").alias("size")).orderBy("shard").collect():
+        if row["size"] > room and groups[-1]:
+            groups.append([])
+            room = GROUP_BYTES
+        groups[-1].append(row["shard"])
+        room -= row["size"]
+    for group in groups:
+        chosen = shards.where(F.col("shard").between(group[0], group[-1])) if group else shards
+        parts = {row["shard"]: row["bits"] for row in chosen.collect()}
+        parts = [bytes(parts.get(shard, b"")) for shard in range(1 << shard_bits)]
+        first = 8 * np.cumsum([0, *map(len, parts)]).astype(np.uint64)
+        yield Model(np.frombuffer(b"".join(parts), dtype=np.uint8), first, word[order],
+                    top["times"].to_numpy(np.int64)[order], totals["total"], totals["distinct"], shard_bits)
+
+
+def probed(docs: DataFrame, model: Model, folder: str) -> None:
+    """Writes the ``levels`` that one group of the filter has for the words of each ``row``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def level_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size = sum((np.bincount(powers(t), minlength=64) for t in batch.column(0).to_pylist()),
-                       np.zeros(64, dtype=np.int64))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(64)), pa.array(size)],
-                                             ["level", "size"])
-
-    sizes = np.zeros(64, dtype=np.int64)
-    for row in shards.select("times").mapInArrow(level_sizes, "level long, size long").groupBy(
-            "level").agg(F.sum("size").alias("size")).collect():
-        sizes[row["level"]] = row["size"]
-    room = np.cumsum(((np.arange(64) + 1) * sizes)[::-1])[::-1] * BITS_PER_ENTRY
-    least = int(np.argmax(room <= 8 * FILTER_BYTES))
-
-    def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, keys, times in zip(*(column.to_pylist() for column in batch.columns)):
-                keep = powers(times) >= least
-                keys = np.frombuffer(keys, dtype=np.uint32).astype(np.uint64) + np.uint64(shard << 32)
-                hashes = entries(keys[keep], np.frombuffer(times, dtype=np.int64)[keep])
-                size = -(-len(hashes) * BITS_PER_ENTRY // 8)
-                bits = np.zeros(8 * size, dtype=bool)
-                for probe in range(PROBES if size else 0):
-                    bits[bit_places(hashes, probe, np.uint64(8 * size))] = True
-                yield pa.RecordBatch.from_arrays([pa.array([shard]), pa.array(
-                    [np.packbits(bits, bitorder="little").tobytes()])], ["shard", "bits"])
-
-    parts = {row["shard"]: row["bits"] for row in shards.mapInArrow(
-        stretches, "shard long, bits binary").collect()}
-    parts = [bytes(parts.get(shard, b"")) for shard in range(1 << shard_bits)]
-    first = 8 * np.cumsum([0, *map(len, parts)]).astype(np.uint64)
-    return Model(np.frombuffer(b"".join(parts), dtype=np.uint8), first, word[order],
-                 top["times"].to_numpy(np.int64)[order], totals["total"], totals["distinct"], shard_bits)
+            found = [part.tobytes() for words, starts in tokens(batch.column(1))
+                     for part in np.split(shared.value.word_levels(words), starts[1:-1])]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["row", "levels"])
+
+    docs.select("row", "text").mapInArrow(probe, "row long, levels binary").write.mode("append").parquet(folder)
+    shared.destroy()
 
 
 def score_texts(docs: DataFrame, held_out) -> DataFrame:
@@ -215,15 +229,31 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
     training = docs.where("not held_out")
     words = word_counts(training).checkpoint()
-    model = fit(training, words)
+    models = fit(training, words)
+    model, following = next(models), next(models, None)
+    docs = docs.withColumn("levels", F.array().cast("array<binary>"))
+    if following:
+        folder = run_dir(docs.sparkSession, "language_model")
+        docs.drop("levels").withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
+        docs = docs.sparkSession.read.parquet(f"{folder}/texts")
+        while following:
+            probed(docs, model, f"{folder}/levels")
+            model, following = following, next(models, None)
+        levels = docs.sparkSession.read.parquet(f"{folder}/levels").groupBy("row").agg(
+            F.collect_list("levels").alias("levels"))
+        docs = docs.join(levels, "row").select("doc_id", "text", "held_out", "levels")
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
+            others = batch.column(3).to_pylist()
             for found, starts in tokens(batch.column(1)):
                 exact = shared.value.common(found)
-                logs = shared.value.log_probabilities(found, exact)
+                levels = shared.value.word_levels(found)
+                for group in zip(*others[len(rows):len(rows) + len(starts) - 1]):
+                    levels += np.frombuffer(b"".join(group), dtype=np.uint8).reshape(-1, 2)
+                logs = shared.value.log_probabilities(exact, levels)
                 first = starts[:-1]
                 rows += zip(np.diff(starts).tolist(),
                             np.add.reduceat((exact > 0).astype(np.int64), first).tolist(),

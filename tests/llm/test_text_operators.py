@@ -222,6 +222,27 @@ def test_language_model_base_is_exact_and_passages_are_likelier(spark):
     assert all(r.score > r.base_score for r in held)
 
 
+def test_language_model_keeps_all_pairs_in_any_number_of_groups(spark, monkeypatch):
+    rows = [(i, prose(60, i)) for i in range(40)] + [(50, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 300)
+    monkeypatch.setattr(language_model, "COMMON_WORDS", 100)
+    scores = []
+    for size in (1 << 26, 1000):
+        monkeypatch.setattr(language_model, "GROUP_BYTES", size)
+        scores.append({r.doc_id: r.score for r in language_model.score_texts(docs, F.lit(False)).collect()})
+    assert scores[0] == pytest.approx(scores[1])
+    own = {i: [None, *WORD.findall(text or ""), None] for i, text in rows}
+    single = collections.Counter(t for words in own.values() for t in words[1:])
+    pair = collections.Counter(p for words in own.values() for p in itertools.pairwise(words))
+    # The filter may count too much but never misses a pair, not even one found once.
+    least = lambda count: 2 ** int(math.log2(count))
+    for i, words in own.items():
+        assert scores[0][i] >= sum(math.log10(
+            0.1 * min(1, least(pair[a, b]) / (2 * single[a])) + 0.9 * (least(single[b]) + 1) / (
+                sum(single.values()) + len(single) + 1)) for a, b in itertools.pairwise(words))
+
+
 def test_nearest_vectors_recall_and_order(spark):
     vectors = np.random.default_rng(3).standard_normal((1500, 16))
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
