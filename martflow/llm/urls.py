@@ -2,7 +2,7 @@
 
 A rule for the url's host decides. Without one, the terms of a vocabulary are
 searched in the whole url with one Aho-Corasick automaton: one strict term or
-several different soft terms block it.
+several different weaker terms block it.
 """
 
 from __future__ import annotations
@@ -17,12 +17,42 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Weights of terms for adult and gambling sites: a url is blocked at weight 3.
-STRICT, SOFT, LIMIT = 3, 1, 3
+# Weights of terms for adult, gambling, pill and spam sites: a url is blocked at weight 3.
+# Strict ones hardly mean anything else, likely ones need one more term, soft ones two more.
+STRICT, LIKELY, SOFT, LIMIT = 3, 2, 1, 3
+STRICT_TERMS = """
+    porn porno pornos porns pornhub pornstar pornstars pornographic pornography pornografie pornographie
+    pornografia pornografía xxx xvideos xnxx hentai camgirl camgirls sexcam sexcams sexchat sexshop sextoy sextoys
+    sexvideo sexvideos sexfilm sexfilme sexfilms sexkontakte milf milfs blowjob blowjobs handjob creampie gangbang
+    bukkake cumshot cumshots deepthroat bdsm upskirt onlyfans livesex escortservice callgirl callgirls putas
+    follando tetonas baise salope salopes nutten huren fotze fotzen ficken scopare troie prostitutas
+    casino casinos kasino kasinos cassino cassinos sportsbook sportsbooks bookmaker bookmakers betting
+    sportwetten wettanbieter glücksspiel gluecksspiel glücksspiele gluecksspiele spielautomaten spielothek
+    tragaperras tragamonedas apuestas paris-sportifs machines-a-sous scommesse apostas gokken gokkasten
+    slot-machine slot-machines baccarat videopoker jackpots
+    viagra cialis levitra kamagra sildenafil tadalafil vardenafil potenzmittel xanax oxycontin phentermine
+    spamfarm spam-farm linkfarm link-farm linkfarms link-farms payday-loan payday-loans paydayloans
+""".split()
+LIKELY_TERMS = """
+    sexy sexo sexe sexual-encounters erotic erotica erotik erotik-shop erotico erotique érotique erótico nude nudes
+    nudity naked nackt desnuda desnudas nue nues nuda escort escorts striptease stripper strippers swinger swingers
+    fetish fetisch fetiche horny geil cachondas titten tits boobs pussy cock dildo dildos vibrator vibrators
+    bets gambling gamble gambler gamblers roulette ruleta blackjack jackpot bingo slots freespins free-spins wetten
+    pills pillen pilules pastillas steroids steroide backlinks spam
+""".split()
+SOFT_TERMS = """
+    adult adults adulte adultes adulto adultos sex cams webcam webcams dating singles hookup hookups hot teen teens
+    girls bet poker lottery lotto loterie lotería wager odds bonus apuesta wette pari paris-en-ligne
+    pill pharmacy pharma apotheke pharmacie farmacia meds prescription
+""".split()
+# An offer of one of these things is as clear as a strict term.
+OFFERS = """free cheap cheapest buy order discount online live best win gratis kostenlos billige kaufen günstige
+    gratuit gratuits acheter comprar baratas barato""".split()
+OFFERED = """bet bets gambling poker roulette blackjack bingo slots jackpot sex nudes escorts cams pills meds steroids
+    backlinks wetten pillen pilules pastillas""".split()
 TERMS = {
-    **dict.fromkeys(["porn", "porno", "xxx", "hentai", "camgirls", "sexcam", "milf"], STRICT),
-    **dict.fromkeys(["adult", "bet", "betting", "casino", "cams", "dating", "erotic", "escort",
-                     "jackpot", "naked", "nude", "poker", "sex", "sexy", "slots"], SOFT),
+    **dict.fromkeys(SOFT_TERMS, SOFT), **dict.fromkeys(LIKELY_TERMS, LIKELY), **dict.fromkeys(STRICT_TERMS, STRICT),
+    **{offer + joint + thing: STRICT for offer in OFFERS for joint in ("", "-", "_", "+", " ") for thing in OFFERED},
 }
 
 

@@ -176,6 +176,20 @@ def test_url_rules_and_terms(spark):
     assert [(r.host, r.path, r.rule, r.verdict) for r in found] == list(cases.values())
 
 
+def test_url_vocabulary_alone_tells_sites_apart(spark):
+    # Invented addresses.
+    blocked = ["http://royal-casinos.example/de", "http://www.kamagra-24.example/", "http://x.example/buy+pills",
+               "http://best-bets.example/en/3", "http://apuestas.example/hoy", "http://m.example/gl%C3%BCcksspiel",
+               "http://nude-teens.example/", "http://onlinepoker.example/", "http://a.example/naked/escorts"]
+    allowed = ["http://essex.example/alphabet", "http://adult-education.example/courses", "http://b.example/sex-ratio",
+               "http://city-pharmacy.example/hours", "http://c.example/anti-spam-policy", "http://d.example/hot-soup",
+               "http://e.example/free-online-bonus-chapter", "http://f.example/alpha-beta-tests",
+               "http://g.example/buy-cheap-tickets-online", "http://h.example/poker-face-lyrics"]
+    pages = spark.createDataFrame(list(enumerate(blocked + allowed)), "page_id long, url string")
+    found = urls.judge_urls(pages, []).orderBy("page_id").collect()
+    assert [r.verdict for r in found] == ["block"] * len(blocked) + ["allow"] * len(allowed)
+
+
 def test_packing_is_a_round_trip(spark, odd):
     tokenizers = pytest.importorskip("tokenizers")
     folder = os.environ["TOKENIZER_DIR"]
