@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm import (language_model, mixing, near_duplicates, nearest, packing, quality,
+from martflow.llm import (collocations, language_model, mixing, near_duplicates, nearest, packing, quality,
                           repeated_lines, secrets, toxicity, urls)
 from martflow.llm.text import id_fold
 from martflow.llm.urls import HostRule
@@ -99,3 +99,8 @@ def text_probabilities(spark: SparkSession, base: str) -> DataFrame:
     """Language model scores of all documents, learned from six sevenths of them."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     return language_model.score_texts(docs, id_fold(F.col("doc_id"), 7) == 2)
+
+
+def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2000 phrases per language whose words are found together most often."""
+    return collocations.collocations(read_table(spark, base, "documents"))
