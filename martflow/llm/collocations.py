@@ -23,7 +23,7 @@ from martflow.operators.keyed import top_k_per_group
 from martflow.session import run_dir
 
 # Suffixes that one group may hold, by the number of words of all texts.
-GROUP_SUFFIXES = 1 << 22
+GROUP_SUFFIXES = 1 << 20
 # Frequent words go to all tasks, so there are never more than this.
 MOST_FREQUENT = 1_000_000
 # Words that are counted together; their numbers take 21 bits each in a suffix.

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martflow.llm import (collocations, language_model, mixing, near_duplicates, nearest, packing, quality,
-                          repeated_lines, secrets, toxicity, urls)
+from martflow.llm import (collocations, language_model, main_text, mixing, near_duplicates, nearest,
+                          packing, quality, repeated_lines, secrets, toxicity, urls)
 from martflow.llm.text import id_fold
 from martflow.llm.urls import HostRule
 from martflow.sources.tables import read_table
@@ -104,3 +104,9 @@ def text_probabilities(spark: SparkSession, base: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, base: str) -> DataFrame:
     """The 2000 phrases per language whose words are found together most often."""
     return collocations.collocations(read_table(spark, base, "documents"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.main_texts(read_table(spark, base, "pages")).select(
+        "page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
