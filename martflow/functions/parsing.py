@@ -72,7 +72,8 @@ def month_start(d: Column | str) -> Column:
 
 
 def json_object_or_null(c: Column | str) -> Column:
-    """TRUE when the text is a JSON object, FALSE when it is other non-empty text, NULL when empty."""
+    """TRUE when the whole text is one JSON object, FALSE for other text, NULL when empty."""
     c = _col(c)
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit(",{}]"))) == 2
     return F.when(c.isNull() | (c == ""), F.lit(None).cast("boolean")).otherwise(
-        F.json_object_keys(c).isNotNull())
+        F.json_object_keys(c).isNotNull() & F.coalesce(alone, F.lit(False)))

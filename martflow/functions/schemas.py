@@ -77,12 +77,6 @@ TOPIC_RECORD_SCHEMA = _schema(
     ("msg_partition", IntegerType()), ("msg_offset", LongType()), ("msg_time", TimestampType()),
 )
 
-# One row per audit event of an ingest run.
-AUDIT_SCHEMA = _schema(
-    ("pipeline_name", StringType()), ("timestamp", TimestampType()), ("status", StringType()),
-    ("records_processed", LongType()), ("error_message", StringType()),
-)
-
 CUSTOMER_COLUMNS = [f.name for f in CUSTOMER_SCHEMA.fields]
 PRODUCT_COLUMNS = [f.name for f in PRODUCT_SCHEMA.fields]
 ORDER_COLUMNS = [f.name for f in ORDER_SCHEMA.fields]

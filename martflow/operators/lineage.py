@@ -8,20 +8,6 @@ from pyspark.sql import functions as F
 LINEAGE_COLUMNS = ("_ingested_at", "_source", "_source_file")
 
 
-def stamp_file_lineage(df: DataFrame, ingested_at: Column | None = None,
-                       source_file: Column | None = None) -> DataFrame:
-    """Add ``_source_file`` and ``_ingested_at`` to rows read from files.
-
-    By default the file is the path recorded in the hidden ``_metadata`` column
-    and the landing time is the write time of the micro-batch; callers may pass
-    other expressions (for example the file's modification time).
-    """
-    return df.withColumns({
-        "_source_file": source_file if source_file is not None else F.col("_metadata.file_path"),
-        "_ingested_at": ingested_at if ingested_at is not None else F.current_timestamp(),
-    })
-
-
 def stamp_source_lineage(df: DataFrame, source: str | Column,
                          ingested_at: Column | None = None) -> DataFrame:
     """Add ``_ingested_at`` and a ``_source`` label such as ``mongodb_products``."""

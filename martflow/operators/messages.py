@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from martflow.functions.parsing import json_object_or_null
+from pyspark.sql.types import ArrayType, StructType
 
 RECORD_ID = ["topic", "msg_partition", "msg_offset"]
 
@@ -44,14 +42,19 @@ def decode_json(df: DataFrame, schema: StructType, value_col: str = "payload",
                 keep: list[str] | None = None) -> DataFrame:
     """Parse a JSON payload with a declared schema and flatten it.
 
-    Empty, NULL, truncated or non-object payloads give a row whose fields are all
-    NULL; a mistyped field is NULL while the others survive; unknown fields are
-    ignored. ``keep`` columns (e.g. partition and offset) are carried along.
+    A payload that is not one whole JSON object (empty, NULL, truncated, with text after the
+    object) gives a row whose fields are all NULL; a mistyped field is NULL while the others
+    survive; unknown fields are ignored. ``keep`` columns (e.g. partition and offset) are
+    carried along.
+
+    The payload is parsed as the first of two elements of an array, so text after it breaks
+    the array. A generator reads the fields: filters and projections on them stay above it,
+    and every payload is parsed once however many fields are used.
     """
-    value = F.col(value_col)
-    parsed = F.when(json_object_or_null(value), F.from_json(value, schema))
-    fields = [parsed.getField(f.name).alias(f.name) for f in schema.fields]
-    return df.select(*fields, *(keep or []))
+    parsed = F.from_json(F.concat(F.lit("["), F.col(value_col), F.lit(",{}]")), ArrayType(schema))
+    kept = [F.col(c) for c in keep or []]
+    return df.select(parsed.alias("_parsed"), *kept).select(
+        F.inline_outer(F.when(F.size("_parsed") == 2, F.slice("_parsed", 1, 1))), *kept)
 
 
 def encode_json(df: DataFrame, key_col: str, value_cols: list[str]) -> DataFrame:

@@ -8,20 +8,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Money is summed as a decimal of ten digits after the point and turned into a double only
-# at the end: sums are then exact and independent of the order in which rows
-# meet, so equal revenues tie exactly and rankings are stable.
-MONEY = DecimalType(38, 10)
+# Ordinary amounts are summed as decimals, so that sums do not depend on the order in which
+# rows meet, equal revenues tie exactly and rankings are stable.
+MONEY = DecimalType(25, 10)
 
 
-def exact_revenue(quantity: str = "quantity", price: str = "unit_price") -> Column:
-    """Line revenue as a decimal, for summing."""
-    return (F.col(quantity) * F.col(price)).cast("double").try_cast(MONEY)
+def partial_sum(amount: Column) -> Column:
+    """Sum of amounts as a struct that :func:`total_sum` adds up further.
+
+    What a decimal cannot hold, of amounts from 1e15 on or below 1e-10, is summed beside it
+    as a double. NULLs are skipped; NULL if there is nothing else.
+    """
+    amount = amount.cast("double")
+    exact = amount.try_cast(MONEY)
+    rest = amount - F.coalesce(exact.cast("double"), F.lit(0.0))
+    rest = F.when(F.abs(rest) < F.abs(amount) * 1e-9, F.lit(0.0)).otherwise(rest)
+    return F.struct(F.sum(exact).alias("exact"), F.sum(rest).alias("rest"))
+
+
+def total_sum(partial: Column) -> Column:
+    """The sum of partial sums as a double; NULL if all are."""
+    return (F.coalesce(F.sum(partial["exact"]).cast("double"), F.lit(0.0))
+            + F.sum(partial["rest"]))
+
+
+def money_sum(amount: Column) -> Column:
+    """Sum of amounts as a double, exact for ordinary ones."""
+    total = partial_sum(amount)
+    return F.coalesce(total["exact"].cast("double"), F.lit(0.0)) + total["rest"]
+
+
+def revenue(quantity: str = "quantity", price: str = "unit_price") -> Column:
+    return F.col(quantity) * F.col(price)
 
 
 def revenue_sum(quantity: str = "quantity", price: str = "unit_price") -> Column:
-    """Sum of line revenue (NULLs skipped, NULL if all are NULL), exact, as a double."""
-    return F.sum(exact_revenue(quantity, price)).cast("double")
+    """Sum of line revenue (NULLs skipped, NULL if all are NULL)."""
+    return money_sum(revenue(quantity, price))
 
 
 SALES_LINE_COLUMNS = ["channel", "sales_date", "store_id", "product_id", "customer_id",

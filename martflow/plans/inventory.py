@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.parsing import utc_date
 from martflow.operators.keyed import pick_per_key
-from martflow.operators.sales import exact_revenue, revenue_sum
+from martflow.operators.sales import money_sum, revenue, revenue_sum
 from martflow.plans.layers import sales_lines, silver_inventory, silver_orders
 
 LATEST_ORDER = ["event_timestamp", "msg_time", "msg_partition", "msg_offset"]
@@ -77,7 +77,7 @@ def late_order_impact(spark: SparkSession, base: str, late_seconds: int = 86_400
     out = orders.groupBy(F.col("transaction_date").alias("sales_date")).agg(
         F.count(F.lit(1)).alias("orders"), F.count_if(late).alias("late_orders"),
         revenue_sum().alias("revenue"),
-        F.sum(F.when(late, exact_revenue())).cast("double").alias("late_revenue"))
+        money_sum(F.when(late, revenue())).alias("late_revenue"))
     share = F.when(F.col("revenue") != 0, F.coalesce("late_revenue", F.lit(0.0)) / F.col("revenue"))
     return out.withColumn("late_share", share)
 

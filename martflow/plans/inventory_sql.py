@@ -74,3 +74,23 @@ SELECT store_id, product_id, month, units_sold, avg_stock, stock_readings,
        CASE WHEN avg_stock > 0 THEN units_sold / avg_stock END AS turnover
 FROM s JOIN i USING (store_id, product_id, month)
 """
+
+LOW_STOCK_EPISODES_SQL = f"""
+WITH latest AS (
+  SELECT store_id, product_id, event_timestamp, stock_level, stock_level < reorder_threshold AS short
+  FROM (SELECT store_id, product_id, stock_level, reorder_threshold,
+               {event_time('event_timestamp')} AS event_timestamp, msg_time, msg_partition, msg_offset
+        FROM ({INVENTORY_RECORDS_WITH_TIME_SQL}))
+  WHERE store_id IS NOT NULL AND product_id IS NOT NULL AND event_timestamp IS NOT NULL
+    AND stock_level IS NOT NULL AND reorder_threshold IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY store_id, product_id, event_timestamp
+                             ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC) = 1),
+numbered AS (
+  SELECT *, lead(event_timestamp) OVER pair AS next_at,
+         count(*) FILTER (WHERE NOT short) OVER (pair ROWS UNBOUNDED PRECEDING) AS run
+  FROM latest WINDOW pair AS (PARTITION BY store_id, product_id ORDER BY event_timestamp))
+SELECT store_id, product_id, min(event_timestamp) AS started_at,
+       CASE WHEN bool_or(next_at IS NULL) THEN NULL ELSE max(next_at) END AS ended_at,
+       count(*) AS events, min(stock_level) AS lowest_stock
+FROM numbered WHERE short GROUP BY store_id, product_id, run
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martflow.functions.schemas import INVENTORY_COLUMNS, INVENTORY_SCHEMA, ORDER_COLUMNS, ORDER_SCHEMA
 from martflow.operators.cleanse import latest_snapshot
+from martflow.operators.messages import topic_records
 from martflow.operators.quality import RETAIL_RULES, expect_filter, expect_metrics, quarantine
 from martflow.session import run_dir
 from martflow.sinks.audit import RunAudit
@@ -62,13 +63,13 @@ def land_inventory_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def land_topic_feeds(spark: SparkSession, base: str) -> DataFrame:
-    """Both topic landings run concurrently as one audited job; rows landed per topic."""
+    """Both topic landings run concurrently as one audited job; rows landed per topic with records."""
     root = run_dir(spark, "land_topic_feeds")
     landings = _landings(root)
     audit = RunAudit(spark, "land_topic_feeds", f"{root}/audit")
     land_topics(spark, list(landings.values()), table_path(base, "feed_messages"), audit=audit)
     counts = [(topic, spark.read.parquet(l.target).count()) for topic, l in landings.items()]
-    return spark.createDataFrame(counts, "topic string, rows_landed bigint")
+    return spark.createDataFrame([c for c in counts if c[1]], "topic string, rows_landed bigint")
 
 
 def land_raw_messages(spark: SparkSession, base: str, wait_seconds: float | None = None) -> DataFrame:
@@ -102,8 +103,8 @@ def infer_collection_schema(spark: SparkSession, base: str, sample_size: int = 1
     feed = spark.read.parquet(table_path(base, "feed_messages"))
     out = []
     for topic in (ORDERS_TOPIC, INVENTORY_TOPIC):
-        docs = feed.filter((F.col("topic") == topic) & F.col("payload").isNotNull() &
-                           (F.col("payload") != "")).select("payload")
+        docs = topic_records(feed, topic, ["payload"]).filter(
+            F.col("payload").isNotNull() & (F.col("payload") != "")).select("payload")
         total = docs.count()
         if total == 0:
             continue

@@ -9,7 +9,8 @@ from martflow.functions.parsing import flexible_date, month_start
 from martflow.operators.keyed import top_k_per_group
 from martflow.operators.messages import encode_json
 from martflow.operators.sales import flat_rate_profit as flat_rate
-from martflow.operators.sales import exact_revenue, line_metrics, revenue_sum
+from martflow.operators.sales import (line_metrics, partial_sum, revenue as line_revenue, revenue_sum,
+                                      total_sum)
 from martflow.operators.sales import sales_by_store as store_totals
 from martflow.functions.schemas import ORDER_COLUMNS
 from martflow.plans.layers import sales_lines, silver_calendar, silver_orders
@@ -147,12 +148,12 @@ def revenue_rollup_region(spark: SparkSession, base: str) -> DataFrame:
     that small table. Lines without a store count only in the grand total.
     """
     per_store = (sales_lines(spark, base).groupBy("store_id")
-                 .agg(F.sum(exact_revenue()).alias("revenue"), F.count(F.lit(1)).alias("lines")))
+                 .agg(partial_sum(line_revenue()).alias("revenue"), F.count(F.lit(1)).alias("lines")))
     regions = store_regions(spark, base)
     known = (per_store.filter(F.col("store_id").isNotNull()).join(regions, "store_id", "left")
              .withColumns({"region": F.coalesce("region", F.lit("UNKNOWN")),
                            "country": F.coalesce("country", F.lit("UNKNOWN"))}))
-    total_revenue = F.coalesce(F.sum("revenue").cast("double"), F.lit(0.0))
+    total_revenue = F.coalesce(total_sum(F.col("revenue")), F.lit(0.0))
     rolled = (known.rollup("region", "country", "store_id")
               .agg(total_revenue.alias("revenue"), F.sum("lines").cast("long").alias("lines"),
                    F.grouping_id().alias("gid"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 import warnings
 
 from pyspark.errors import AnalysisException
@@ -21,11 +22,6 @@ def read_if_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
         raise
 
 
-def rows_in_progress(query: StreamingQuery) -> int:
-    """Rows a finished query read, if it had no more micro-batches than Spark remembers."""
-    return int(sum(p.get("numInputRows", 0) for p in query.recentProgress))
-
-
 def drain(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
           partition_by: list[str] | None = None, query_name: str | None = None) -> StreamingQuery:
     """Start an append of everything available now into a file table; the query
@@ -56,6 +52,31 @@ def drain_batches(stream: DataFrame, handler, checkpoint: str,
     return writer.start()
 
 
+def follow(stream: DataFrame, handler, checkpoint: str, wait_seconds: float,
+           until_idle: bool = False, poll_seconds: float = 0.2) -> bool:
+    """Hand micro-batches to ``handler`` as input keeps arriving, until the wait ends.
+
+    The query is then stopped; a later call resumes it, and a batch that was cut off comes
+    again under its id, so ``handler`` must be idempotent per ``batch_id``. Returns whether
+    all input that had arrived was handled: a wait that ended early gives False. With
+    ``until_idle`` the wait also ends once there is no more input.
+    """
+    query = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).start()
+    deadline = time.monotonic() + wait_seconds
+    idle = False
+    try:
+        while time.monotonic() < deadline and not (idle and until_idle):
+            query.awaitTermination(poll_seconds)
+            if not query.isActive:
+                raise query.exception() or RuntimeError("the stream ended by itself")
+            status = query.status
+            idle = (status["message"].startswith("Waiting for data") and not status["isDataAvailable"]
+                    and not status["isTriggerActive"])
+        return idle
+    finally:
+        query.stop()
+
+
 def await_all(queries: list[StreamingQuery], poll_seconds: float = 0.5,
               timeout_seconds: float | None = None) -> None:
     """Wait for every query; on the first failure stop the rest and raise it.
@@ -129,87 +150,24 @@ def register(spark: SparkSession, database: str, table: str, path: str,
     return name
 
 
-class VersionedTable:
-    """A table replaced whole by each committed version, readable at its latest one.
+# Partition column of tables that are split by their keys.
+PART = "_part"
 
-    Every version is written to its own folder; a small log table records
-    committed versions. A version becomes visible only after its data is fully
-    written, so a crash mid-write leaves the previous version in force, and a
-    retried version (same tag) simply replaces its own folder.
-    """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.log = f"{self.root}/_versions"
+def with_part(df: DataFrame, keys: list[str], parts: int) -> DataFrame:
+    """Add the partition that the keys of a row belong to, one of ``parts``."""
+    return df.withColumn(PART, F.pmod(F.hash(*keys), F.lit(parts)))
 
-    def _log(self) -> DataFrame | None:
-        return read_if_exists(self.spark, self.log)
 
-    def latest_path(self, before: int | None = None) -> str | None:
-        log = self._log()
-        if log is None:
-            return None
-        if before is not None:
-            log = log.filter(F.col("tag") < before)
-        row = log.orderBy(F.desc("tag"), F.desc("committed_at")).select("path").first()
-        return row[0] if row else None
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        path = self.latest_path(before)
-        return self.spark.read.parquet(path) if path else None
-
-    def commit(self, df: DataFrame, tag: int, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as version ``tag`` (an increasing number, e.g. a batch id)."""
-        path = f"{self.root}/v{tag:012d}"
-        overwrite(df, path, partition_by)
-        entry = self.spark.createDataFrame([(int(tag), path)], "tag long, path string") \
-            .withColumn("committed_at", F.current_timestamp())
-        entry.write.mode("append").parquet(self.log)
-        return path
-
-
-
-class BucketedState:
-    """Keyed state split into hash buckets, each replaced only when touched.
-
-    Rows live under ``<root>/v<tag>/_bucket=<b>``; a manifest table records,
-    per committed tag, which buckets it rewrote. The current state of a bucket
-    is its latest committed version, so a micro-batch that touches a few keys
-    rewrites a few buckets, not the whole state. A retried tag rewrites its own
-    folders; versions before it are never changed.
-    """
+def parts_of(df: DataFrame) -> list[int]:
+    """The partitions that hold rows of ``df``: at most as many as the table has."""
+    return [row[0] for row in df.select(PART).distinct().collect()]
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str], buckets: int = 64):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.keys = keys
-        self.buckets = buckets
-        self.manifest = f"{self.root}/_manifest"
-
-    def bucket(self) -> F.Column:
-        return F.pmod(F.hash(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
-
-    def _latest(self, before: int | None, only: list[int] | None) -> list[tuple[int, int]]:
-        log = read_if_exists(self.spark, self.manifest)
-        if log is None:
-            return []
-        if before is not None:
-            log = log.filter(F.col("tag") < before)
-        if only is not None:
-            log = log.filter(F.col("bucket").isin(only))
-        # At most one row per bucket: bounded by the bucket count.
-        rows = log.groupBy("bucket").agg(F.max("tag").alias("tag")).collect()
-        return [(r.bucket, r.tag) for r in rows]
-
-    def read(self, before: int | None = None, only: list[int] | None = None) -> DataFrame | None:
-        paths = [f"{self.root}/v{tag:012d}/_bucket={b}" for b, tag in self._latest(before, only)]
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def commit(self, rows: DataFrame, tag: int, touched: list[int]) -> None:
-        """Write ``rows`` (the full new state of the ``touched`` buckets) as ``tag``."""
-        out = rows.withColumn("_bucket", self.bucket())
-        overwrite(out.repartition("_bucket"), f"{self.root}/v{tag:012d}", partition_by=["_bucket"])
-        entries = self.spark.createDataFrame([(int(b), int(tag)) for b in touched],
-                                             "bucket int, tag long")
-        entries.write.mode("append").parquet(self.manifest)
+
+def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Replace the partitions that ``df`` has rows for and leave the files of others alone.
+
+    Rows are dealt by the first partition column; adaptive execution gives a large partition
+    to several tasks and several small ones to one.
+    """
+    overwrite(df.hint("rebalance", F.col(partition_by[0])), path, partition_by, dynamic=True)

@@ -15,7 +15,8 @@ from martflow.operators.history import scd2_history
 from martflow.operators.messages import decode_json, distinct_records, unseen_records
 from martflow.operators.sales import aggregate_fact, order_channel, pos_channel, union_channels
 from martflow.session import shared_dir
-from martflow.sinks.tables import VersionedTable, drain_batches, overwrite, read_if_exists
+from martflow.sinks.tables import (PART, drain_batches, parts_of, read_if_exists, replace_partitions,
+                                   with_part)
 from martflow.sources.streams import file_stream, topic_stream
 from martflow.functions.schemas import POS_SCHEMA
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -37,30 +38,19 @@ class SalesFactJob:
     that hold them; other dates of the fact are never rewritten.
     """
 
-    def __init__(self, spark: SparkSession, root: str, files_per_date: int = 1):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         shared_dir(spark)  # DataFrame.checkpoint needs the shared folder
         self.root = root.rstrip("/")
         self.lines = f"{self.root}/lines"
         self.fact = f"{self.root}/fact"
-        self.files_per_date = files_per_date
-
-    def _clustered(self, df: DataFrame, col: str) -> DataFrame:
-        """Cluster rows by a partition column before a partitioned write: a few
-        files per value instead of one per task and value. Large values spread
-        over ``files_per_date`` hash buckets."""
-        if self.files_per_date <= 1:
-            return df.repartition(F.col(col))
-        bucket = F.pmod(F.hash(*df.columns), F.lit(self.files_per_date))
-        return df.repartition(F.col(col), bucket)
 
     def _store(self, lines: DataFrame, tag: str) -> DataFrame:
         # Checkpointing cuts the batch loose from the stored lines it was
         # compared with, so it can be written back into the same table.
         tagged = (lines.withColumns({"_month": F.trunc("sales_date", "month"), "_batch": F.lit(tag)})
                   .checkpoint(eager=True))
-        overwrite(self._clustered(tagged, "_month"), self.lines,
-                  partition_by=["_month", "_batch"], dynamic=True)
+        replace_partitions(tagged, self.lines, ["_month", "_batch"])
         return tagged
 
     def _rebuild(self, touched: DataFrame) -> None:
@@ -74,8 +64,7 @@ class SalesFactJob:
         stored = stored.filter(in_months)
         hit = stored.join(F.broadcast(dates.select("_d")), stored.sales_date.eqNullSafe(dates._d),
                           "left_semi")
-        fact = self._clustered(aggregate_fact(hit), "transaction_date")
-        overwrite(fact, self.fact, partition_by=["transaction_date"], dynamic=True)
+        replace_partitions(aggregate_fact(hit), self.fact, ["transaction_date"])
         dates.unpersist()
 
     def _pos_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -119,35 +108,35 @@ class SalesFactJob:
 class HistoryJob:
     """Type-2 history maintained one snapshot at a time, in any order, replays included.
 
-    Every snapshot is written to a change log partitioned by its sequence value
-    (so a replay overwrites its own partition). The history of the keys in the
-    snapshot is then rebuilt from their whole change log, while the history of
-    other keys is carried over; the result is committed as a new version. The
+    Change log and history are split by key into ``parts`` partitions. A snapshot is added to
+    the change log under its sequence value, so a replay replaces itself, and the history of
+    the partitions it has keys in is rebuilt from their changes. Others stay as they are. The
     outcome equals a full rebuild over all snapshots applied so far.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys: list[str], sequence: str,
-                 tracked: list[str], tie_break: str | None = None):
+                 tracked: list[str], tie_break: str | None = None, parts: int = 16):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.log = f"{self.root}/changes"
-        self.history = VersionedTable(spark, f"{self.root}/history")
+        self.log, self.history = f"{root.rstrip('/')}/changes", f"{root.rstrip('/')}/history"
         self.keys, self.sequence, self.tracked, self.tie_break = keys, sequence, tracked, tie_break
+        self.parts = parts
 
     def apply(self, snapshot: DataFrame) -> None:
-        logged = snapshot.withColumn("_load", F.unix_micros(F.col(self.sequence)))
-        overwrite(logged, self.log, partition_by=["_load"], dynamic=True)
-        changes = self.spark.read.parquet(self.log).drop("_load")
-        columns = changes.columns
-        touched = snapshot.select(*self.keys).distinct()
-        mine = changes.join(touched, self.keys, "left_semi").select(*columns)
-        rebuilt = scd2_history(mine, self.keys, self.sequence, self.tracked, self.tie_break)
-        previous = self.history.read()
-        if previous is not None:
-            rebuilt = rebuilt.unionByName(previous.join(touched, self.keys, "left_anti"))
-        log = read_if_exists(self.spark, self.history.log)
-        tag = 0 if log is None else (log.agg(F.max("tag")).first()[0] + 1)
-        self.history.commit(rebuilt, tag)
+        logged = with_part(snapshot, self.keys, self.parts).withColumn(
+            "_load", F.unix_micros(F.col(self.sequence)))
+        replace_partitions(logged, self.log, [PART, "_load"])
+        self.rebuild(parts_of(logged))
+
+    def rebuild(self, parts: list[int]) -> None:
+        """Rebuild the history of some partitions from their changes."""
+        if parts:
+            changes = self.changes().filter(F.col(PART).isin(parts)).drop(PART, "_load")
+            history = scd2_history(changes, self.keys, self.sequence, self.tracked, self.tie_break)
+            replace_partitions(with_part(history, self.keys, self.parts), self.history, [PART])
+
+    def changes(self) -> DataFrame:
+        return self.spark.read.parquet(self.log)
 
     def read(self) -> DataFrame | None:
-        return self.history.read()
+        history = read_if_exists(self.spark, self.history)
+        return None if history is None else history.drop(PART)

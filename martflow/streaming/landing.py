@@ -17,8 +17,7 @@ from martflow.functions.schemas import PRODUCT_SCHEMA
 from martflow.operators.lineage import stamp_source_lineage
 from martflow.operators.messages import decode_json, distinct_records, raw_envelope, unseen_records
 from martflow.sinks.audit import RunAudit
-from martflow.sinks.tables import (await_all, drain, drain_batches, overwrite, read_if_exists,
-                                   rows_in_progress)
+from martflow.sinks.tables import await_all, drain, drain_batches, overwrite, read_if_exists
 from martflow.sources.streams import csv_stream, remembered_schema, topic_stream
 
 
@@ -32,16 +31,19 @@ def _audited(audit: RunAudit | None, work):
 
 def land_csv_folder(spark: SparkSession, folder: str, target: str, checkpoint: str,
                     declared: StructType | None = None, root: str | None = None,
-                    audit: RunAudit | None = None, max_files_per_trigger: int | None = None) -> int:
+                    audit: RunAudit | None = None, max_files_per_trigger: int | None = None,
+                    multiline: bool = True) -> int:
     """Land unseen CSV files of ``folder`` into ``target``; returns rows written by this run.
 
     The folder's schema is remembered beside the checkpoint; files are read
     with header validation and stamped with ``_source_file`` and ``_ingested_at``.
+    Quoted values may hold line breaks, so a file is read by one task; where none do,
+    ``multiline=False`` lets large files be split.
     """
     def work() -> int:
         schema = remembered_schema(spark, f"{checkpoint}/_schema", folder, declared)
         stream = csv_stream(spark, folder, schema, root=root,
-                            max_files_per_trigger=max_files_per_trigger)
+                            max_files_per_trigger=max_files_per_trigger, multiline=multiline)
         before = read_if_exists(spark, target)
         earlier = before.count() if before is not None else 0
         drain(stream, target, checkpoint).awaitTermination()

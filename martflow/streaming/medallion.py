@@ -33,9 +33,9 @@ from martflow.streaming.incremental import LANDED_POS_SCHEMA
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 COMMENTS = {
-    "silver_orders": "One row per order message that decoded and passed the order rules.",
-    "silver_inventory": "One row per stock event of a store and product with a usable level.",
-    "silver_transactions": "Receipt lines from the tills with parsed dates; refunds and voids are out.",
+    "silver_orders": "One row per order message, those that break a rule or cannot be read included.",
+    "silver_inventory": "One row per stock event, those with a negative or missing level included.",
+    "silver_transactions": "Receipt lines from the tills with parsed dates, refunds and voids included.",
     "silver_products": "Catalog entries as in the last snapshot of the product collection.",
     "silver_stores": "Store list with region, type and floor space, as delivered.",
     "silver_calendar": "Days of the trading calendar as real dates.",

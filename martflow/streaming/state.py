@@ -1,168 +1,80 @@
-"""Stateful topic jobs: per micro-batch merges into versioned state tables.
-
-Each micro-batch (1) drops records already consumed, using per-partition
-high-water offsets (records of a partition arrive in offset order, so a record
-at or below the mark was seen before, e.g. a redelivered copy), (2) reduces the
-new records per key and merges them into the previous state of the hash
-buckets they touch and (3) commits those buckets and the marks under its batch id. A batch re-run after a failure starts again from the
-versions before it, so nothing is counted twice, and the query checkpoint makes
-a restart resume after the last committed batch.
+"""Stateful topic jobs on Structured Streaming's own aggregation.
+
+Spark keeps the running value of every key and hands the changed ones to each micro-batch,
+which writes them into a partition of its own: a batch that runs again after a failure
+replaces itself. The current state is the latest row of each key. A record that the feed
+delivers again within ``REDELIVERY`` counts once, whichever batch it comes in.
 """
 
 from __future__ import annotations
 
-from typing import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.streaming import StreamingQuery
 
 from martflow.functions.parsing import utc_hour_start
 from martflow.functions.schemas import INVENTORY_SCHEMA, ORDER_SCHEMA
 from martflow.operators.cleanse import cleanse_inventory, cleanse_orders
-from martflow.operators.messages import decode_json, distinct_records
-from martflow.operators.sales import exact_revenue
-from martflow.sinks.tables import BucketedState, VersionedTable, drain_batches
-
-MARK_KEYS = ["topic", "msg_partition"]
-
-
-def above_marks(batch: DataFrame, marks: DataFrame | None) -> DataFrame:
-    """Distinct records of the batch above their partition's high-water offset.
-
-    ``marks`` holds one row per topic partition, so broadcasting it is bounded
-    by the topic's partition count, not by the data.
-    """
-    fresh = distinct_records(batch)
-    if marks is None:
-        return fresh
-    joined = fresh.join(F.broadcast(marks), MARK_KEYS, "left")
-    return joined.filter(F.col("hwm").isNull() | (F.col("msg_offset") > F.col("hwm"))).drop("hwm")
+from martflow.operators.keyed import pick_per_key
+from martflow.operators.messages import RECORD_ID, decode_json
+from martflow.operators.sales import revenue_sum
+from martflow.sinks.tables import overwrite, read_if_exists
 
+# Ids of records are remembered so long. A record whose broker time lies further behind the
+# newest one is taken for a copy, so this must exceed the lag between a topic's partitions.
+REDELIVERY = "30 days"
 
-def advance_marks(fresh: DataFrame, marks: DataFrame | None) -> DataFrame:
-    new = fresh.groupBy(*MARK_KEYS).agg(F.max("msg_offset").alias("hwm"))
-    if marks is not None:
-        new = new.unionByName(marks).groupBy(*MARK_KEYS).agg(F.max("hwm").alias("hwm"))
-    return new
+STOCK_KEYS = ["store_id", "product_id"]
+STOCK_ORDER = ["event_timestamp", "msg_time", "msg_partition", "msg_offset"]
 
 
-def run_stateful(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str,
-                 keys: list[str], step: Callable[[DataFrame], DataFrame],
-                 combine: Callable[[DataFrame], DataFrame], buckets: int = 32):
-    """Start an available-now query folding each micro-batch into the state at ``root``.
+def each_record_once(stream: DataFrame, redelivery: str = REDELIVERY) -> DataFrame:
+    return stream.withWatermark("msg_time", redelivery).dropDuplicatesWithinWatermark(RECORD_ID)
 
-    ``step(new_records)`` reduces a batch to one row per key; ``combine(rows)``
-    merges rows of the same key (batch rows with the previous state). Only the
-    hash buckets of keys present in the batch are read and rewritten.
-    Returns the query; the state is read with :func:`read_state`.
-    """
-    state = BucketedState(spark, f"{root}/state", keys, buckets)
-    marks = VersionedTable(spark, f"{root}/marks")
 
+def _keep_state(totals: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Drain what is available into the state table under ``root``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prev_marks = marks.read(before=batch_id)
-        fresh = above_marks(batch, prev_marks).cache()
-        try:
-            if fresh.isEmpty():
-                return
-            partial = step(fresh).withColumn("_b", state.bucket()).cache()
-            # Touched buckets: at most ``buckets`` values.
-            touched = [r[0] for r in partial.select("_b").distinct().collect()]
-            if touched:
-                previous = state.read(before=batch_id, only=touched)
-                rows = partial.drop("_b")
-                if previous is not None:
-                    rows = rows.unionByName(previous.select(*rows.columns))
-                state.commit(combine(rows), batch_id, touched)
-            partial.unpersist()
-            marks.commit(advance_marks(fresh, prev_marks), batch_id)
-        finally:
-            fresh.unpersist()
-
-    return drain_batches(stream, handle, checkpoint)
-
-
-def read_state(spark: SparkSession, root: str, keys: list[str] | None = None) -> DataFrame | None:
-    """The current state: the latest version of every bucket."""
-    state = BucketedState(spark, f"{root}/state", keys or [])
-    found = state.read()
-    return found.drop("_bucket") if found is not None and "_bucket" in found.columns else found
-
-
-# ---- latest stock per store and product ------------------------------------------
-
-STOCK_ORDER = ["event_timestamp", "msg_time", "msg_partition", "msg_offset"]
-STOCK_STATE_COLUMNS = ["store_id", "product_id", "stock_level", "reorder_threshold",
-                       "event_timestamp", "events"]
-
+        overwrite(batch.withColumn("_batch", F.lit(batch_id).cast("long")), f"{root}/state", ["_batch"],
+                  dynamic=True)
 
-def _stock_struct() -> F.Column:
-    return F.struct(*[F.col(c) for c in STOCK_ORDER + ["stock_level", "reorder_threshold"]])
+    return (totals.writeStream.outputMode("update").foreachBatch(handle)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-STOCK_KEYS = ["store_id", "product_id"]
-
-
-def stock_combine(rows: DataFrame) -> DataFrame:
-    """Merge latest-stock rows of the same pair: latest event wins, counts add."""
-    return rows.groupBy(*STOCK_KEYS).agg(F.max("latest").alias("latest"),
-                                         F.sum("events").alias("events"))
+def read_state(spark: SparkSession, root: str, keys: list[str]) -> DataFrame | None:
+    """The current row of every key, or None before the first batch."""
+    found = read_if_exists(spark, f"{root}/state")
+    if found is None:
+        return None
+    values = [c for c in found.columns if c not in (*keys, "_batch")]
+    return pick_per_key(found, keys, ["_batch"], values).drop("_batch")
 
 
-def stock_step(records: DataFrame) -> DataFrame:
-    """Reduce inventory records to one latest-stock row per pair (latest event
-    wins, whatever the arrival order; ``events`` counts every record of the pair)."""
+def stock_totals(records: DataFrame) -> DataFrame:
+    """Latest stock and number of events per store and product, whatever order they came in."""
     events = cleanse_inventory(decode_json(records, INVENTORY_SCHEMA,
                                            keep=["msg_time", "msg_partition", "msg_offset"]))
-    events = events.filter(F.col("store_id").isNotNull() & F.col("product_id").isNotNull() &
-                           F.col("event_timestamp").isNotNull())
-    new = events.select("store_id", "product_id", _stock_struct().alias("latest"),
-                        F.lit(1).cast("long").alias("events"))
-    return stock_combine(new)
-
-
-def stock_view(state: DataFrame) -> DataFrame:
-    return state.select("store_id", "product_id", "latest.stock_level",
-                        "latest.reorder_threshold", "latest.event_timestamp", "events")
-
+    latest = F.struct(*STOCK_ORDER, "stock_level", "reorder_threshold")
+    return (events.dropna(subset=[*STOCK_KEYS, "event_timestamp"]).groupBy(*STOCK_KEYS)
+            .agg(F.max(latest).alias("latest"), F.count(F.lit(1)).alias("events"))
+            .select(*STOCK_KEYS, "latest.stock_level", "latest.reorder_threshold",
+                    "latest.event_timestamp", "events"))
 
-def run_inventory_state(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str):
-    """Keep the latest stock per (store, product) from an inventory record stream."""
-    return run_stateful(spark, stream, root, checkpoint, STOCK_KEYS, stock_step, stock_combine)
 
+def run_inventory_state(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Keep the latest stock per store and product from a stream of inventory records."""
+    return _keep_state(stock_totals(each_record_once(stream)), root, checkpoint)
 
-# ---- hourly order revenue by event time -------------------------------------------
 
-# Revenue is kept exact in the state (decimal), so merging batches in any
-# split gives the same totals.
-REVENUE_STATE = DecimalType(38, 10)
-
-def hourly_combine(rows: DataFrame) -> DataFrame:
-    """Merge hourly rows of the same window: counts and sums add."""
-    return rows.groupBy("window_start").agg(F.sum("orders").alias("orders"),
-                                            F.sum("quantity").cast("long").alias("quantity"),
-                                            F.sum("revenue").cast(REVENUE_STATE).alias("revenue"))
-
-
-def hourly_step(records: DataFrame) -> DataFrame:
-    """Reduce order records to hourly event-time windows; late records land in
-    their own (older) window."""
-    orders = cleanse_orders(decode_json(records, ORDER_SCHEMA))
-    orders = orders.filter(F.col("event_timestamp").isNotNull())
-    new = orders.groupBy(utc_hour_start("event_timestamp").alias("window_start")).agg(
+def hourly_totals(records: DataFrame) -> DataFrame:
+    """Orders, units and revenue per hour of event time; late records change their own hour."""
+    orders = cleanse_orders(decode_json(records, ORDER_SCHEMA)).dropna(subset=["event_timestamp"])
+    return orders.groupBy(utc_hour_start("event_timestamp").alias("window_start")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("quantity").cast("long").alias("quantity"),
-        F.sum(exact_revenue()).cast(REVENUE_STATE).alias("revenue"))
-    return new
-
-
-def hourly_view(state: DataFrame) -> DataFrame:
-    """The hourly state with revenue as a double."""
-    return state.select("window_start", "orders", "quantity",
-                        F.col("revenue").cast("double").alias("revenue"))
+        revenue_sum().alias("revenue"))
 
 
-def run_hourly_orders(spark: SparkSession, stream: DataFrame, root: str, checkpoint: str):
-    """Keep hourly order counts, units and revenue from an order record stream."""
-    return run_stateful(spark, stream, root, checkpoint, ["window_start"], hourly_step,
-                        hourly_combine)
+def run_hourly_orders(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Keep hourly order totals from a stream of order records."""
+    return _keep_state(hourly_totals(each_record_once(stream)), root, checkpoint)

@@ -9,8 +9,8 @@ from martflow.functions.schemas import ORDER_SCHEMA
 from martflow.operators.cleanse import cleanse_contacts
 from martflow.operators.messages import decode_json, encode_json
 from martflow.operators.quality import expect_filter, expect_metrics, quarantine
-from martflow.operators.sales import (aggregate_fact, flat_rate_profit, line_metrics, pos_channel,
-                                      sales_by_store, union_channels)
+from martflow.operators.sales import (aggregate_fact, flat_rate_profit, line_metrics, partial_sum, pos_channel,
+                                      revenue, revenue_sum, sales_by_store, total_sum, union_channels)
 
 
 def test_cleanse_contacts(spark):
@@ -44,10 +44,14 @@ def test_flat_rate_profit_and_store_totals(spark):
 
 
 def test_rule_filter_and_metrics(spark):
-    df = spark.createDataFrame([(1, 5, "a@x"), (2, -1, "bad"), (3, 0, "c@x")],
-                               "id long, quantity long, email string")
-    assert expect_filter(df, {"q": "quantity > 0"}).count() == 1
-    assert expect_filter(df, {"e": "email LIKE '%@%'"}).count() == 2
+    # A row passes only a rule that is true: NULL and false both fail.
+    visits = spark.createDataFrame(
+        [("till", None, "no address"), ("web", 0, None), ("web", 12, "@"), ("phone", 7, "kim at mail")],
+        "channel string, quantity int, email string")
+    kept = lambda **rules: sorted(r.quantity for r in expect_filter(visits, rules).collect())
+    assert kept(sold="quantity > 0") == [7, 12]
+    assert kept(reachable="email LIKE '%@%'") == [12]
+    assert kept(sold="quantity > 0", known="email IS NOT NULL") == [7, 12]
     q = spark.createDataFrame([(3,), (0,), (None,)], "quantity int")
     report = expect_metrics(q, "transactions", {"valid_quantity": "quantity > 0"}).collect()
     assert [(r.dataset, r.rule, r.passed, r.failed) for r in report] == [
@@ -75,6 +79,9 @@ def test_decode_json_is_permissive(spark):
     assert all(v is None for v in rows[1])
     assert (rows[2].order_id, rows[2].quantity, rows[2].unit_price) == ("O3", None, 3.0)
     assert rows[3].order_id == "O4"
+    for payload in ('{"order_id": "O5"} {"order_id": "O6"}', '{"order_id": "O5"}, {}', '{"order_id": "O5"}] x'):
+        text_after = spark.createDataFrame([(payload,)], "payload string")
+        assert decode_json(text_after, ORDER_SCHEMA).first().order_id is None
     assert all(all(v is None for v in r) for r in rows[4:])
 
 
@@ -135,3 +142,22 @@ def test_top_k_with_buckets_matches_plain_ranking(spark):
     assert plain == bucketed == want
     latest = {r.g: (r.revenue, r.p) for r in pick_per_key(df, ["g"], ["revenue", "p"], []).collect()}
     assert latest == {g: max((r[2], r[1]) for r in rows if r[0] == g) for g in range(3)}
+
+
+def test_payload_is_parsed_once(spark):
+    records = spark.createDataFrame([('{"quantity": 3}',)], "payload string")
+    used = decode_json(records, ORDER_SCHEMA).where("quantity > 1 AND store_id IS NULL").select(
+        "quantity", "unit_price", "order_id")
+    plan = used._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
+def test_revenue_sums_hold_every_amount(spark):
+    lines = spark.createDataFrame(
+        [("big", 1, 1e29), ("big", 1, 5.0), ("tiny", 1, 1e-11), ("tiny", 2, 1e-11), ("none", None, 2.0),
+         ("cents", 3, 0.1), ("cents", 1, 0.2), ("cents", 1, None)], "name string, quantity int, unit_price double")
+    one_step = {r.name: r.total for r in lines.groupBy("name").agg(revenue_sum().alias("total")).collect()}
+    assert one_step == {"big": 1e29, "tiny": 3e-11, "none": None, "cents": 0.5}
+    parts = lines.groupBy("name", "quantity").agg(partial_sum(revenue()).alias("part"))
+    assert one_step == {r.name: r.total for r in parts.groupBy("name").agg(
+        total_sum(F.col("part")).alias("total")).collect()}

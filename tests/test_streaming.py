@@ -12,7 +12,7 @@ from martflow.plans.layers import silver_inventory
 from martflow.sinks.audit import RunAudit
 from martflow.streaming.landing import TopicLanding, land_csv_folder, land_topics
 from martflow.streaming.medallion import Bronze, MedallionRefresh
-from martflow.streaming.state import read_state, run_inventory_state, stock_view
+from martflow.streaming.state import STOCK_KEYS, read_state, run_inventory_state
 from martflow.sources.streams import topic_stream
 from martflow.testing import compare, spark_rows
 
@@ -50,6 +50,14 @@ def test_csv_landing_is_incremental(spark, tmp_path):
     assert statuses == [("STARTED", 0), ("STARTED", 0), ("SUCCESS", 0), ("SUCCESS", 3)]
 
 
+def test_quoted_line_breaks_stay_in_their_row(spark, tmp_path):
+    # A made-up line whose receipt number holds a line break, a comma and quotes.
+    _write(f"{tmp_path}/in/a.csv", HEADER + '\n"T\n1, ""x""",1,"2025-01-01","",1,1,1,2,1.5\n')
+    assert land_csv_folder(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/ck", POS_SCHEMA) == 1
+    row = spark.read.parquet(f"{tmp_path}/out").first()
+    assert (row.transaction_id, row.line_no, row.product_price) == ('T\n1, "x"', 1, 1.5)
+
+
 def test_csv_landing_rejects_reordered_header(spark, tmp_path):
     land = str(tmp_path / "in")
     names = POS_SCHEMA.fieldNames()
@@ -101,8 +109,8 @@ def test_inventory_state_equals_batch_over_many_batches(spark, small_dir, tmp_pa
         part.coalesce(1).write.mode("append").parquet(folder)
         if i in (1, 3):
             stream = topic_stream(spark, "retail.inventory", folder, max_files_per_trigger=1)
-            run_inventory_state(spark, stream, str(tmp_path / "state"), str(tmp_path / "ck")).awaitTermination()
-    got = spark_rows(stock_view(read_state(spark, str(tmp_path / "state"))))
+            run_inventory_state(stream, str(tmp_path / "state"), str(tmp_path / "ck")).awaitTermination()
+    got = spark_rows(read_state(spark, str(tmp_path / "state"), STOCK_KEYS))
     want = spark_rows(latest_stock(silver_inventory(spark, small_dir,
                                                     keep=["msg_time", "msg_partition", "msg_offset"])))
     assert compare(got, want) is None
