@@ -81,3 +81,7 @@ CUSTOMER_COLUMNS = [f.name for f in CUSTOMER_SCHEMA.fields]
 PRODUCT_COLUMNS = [f.name for f in PRODUCT_SCHEMA.fields]
 ORDER_COLUMNS = [f.name for f in ORDER_SCHEMA.fields]
 INVENTORY_COLUMNS = [f.name for f in INVENTORY_SCHEMA.fields]
+
+# What identifies a person; place, household and member card stay for statistics.
+CUSTOMER_PERSONAL = ["customer_acct_num", "first_name", "last_name", "customer_address", "birthdate",
+                     "email", "phone"]

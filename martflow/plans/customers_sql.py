@@ -1,5 +1,6 @@
 """Reference SQL (DuckDB dialect) for the customer views."""
 
+from martflow.functions.schemas import CUSTOMER_PERSONAL
 from martflow.plans.layers_sql import (CUSTOMER_VALUE_COLUMNS, CUSTOMERS_SCD2_SQL, DEDUP_ORDERS_SQL,
                                        DIM_CUSTOMERS_SQL, SALES_LINES_SQL)
 
@@ -78,3 +79,13 @@ SELECT customer_id, min(event_timestamp) AS session_start, max(event_timestamp)
        count(*) AS orders, sum(quantity * unit_price) AS revenue
 FROM g GROUP BY customer_id, sid
 """
+
+# History after the customers without a phone were erased from every snapshot.
+ERASED_CUSTOMERS_SQL = f"""
+WITH customer_loads AS (
+  SELECT l.* REPLACE ({", ".join(f"CASE WHEN e.customer_id IS NULL THEN l.{c} END AS {c}" for c in CUSTOMER_PERSONAL)})
+  FROM main.customer_loads l
+  LEFT JOIN (SELECT customer_id FROM ({DIM_CUSTOMERS_SQL.replace("customer_loads", "main.customer_loads")})
+             WHERE phone IS NULL) e ON e.customer_id = l.customer_id)
+SELECT * FROM ({CUSTOMERS_SCD2_SQL})
+"""
