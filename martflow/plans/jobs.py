@@ -22,6 +22,7 @@ from martflow.streaming.landing import (TopicLanding, land_raw_records, land_top
 from martflow.plans import layers
 from martflow.sinks.tables import overwrite, register
 from martflow.streaming.medallion import COMMENTS, Bronze, MedallionRefresh
+from martflow.streaming.star import StarSchema
 from martflow.plans.sales import republish_orders_json as encode_orders
 from martflow.sinks.topics import publish
 
@@ -216,3 +217,18 @@ def medallion_refresh(spark: SparkSession, base: str) -> DataFrame:
     root = run_dir(spark, "medallion_refresh")
     job = MedallionRefresh(spark, Bronze.under(base), root)
     return job.refresh(RunAudit(spark, "medallion_refresh", f"{root}/audit"))
+
+
+def star_schema_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Sales lines with the keys of product, store and customer version, from a star schema that
+    is read and written by table name. The landed files are entered in the catalog first."""
+    root = run_dir(spark, "star_schema_refresh")
+    run = root.rsplit("/", 1)[1]
+    landed, star = f"landed_{run}", f"star_{run}"
+    for database in (landed, star):
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{root}/{database}'")
+    for name in ("pos_lines", "feed_messages", "customer_loads", "product_docs", "store_master"):
+        register(spark, landed, name, table_path(base, name))
+    schema = StarSchema(spark, landed, star)
+    schema.refresh(RunAudit(spark, "star_schema_refresh", f"{root}/audit"))
+    return schema.table("fact_sales_lines")

@@ -4,7 +4,7 @@ resulting table holds once it has consumed the landed tables."""
 from martflow.plans.layers_sql import (CUSTOMERS_SCD2_SQL, DIM_CUSTOMERS_SQL, FACT_SALES_SQL,
                                        INVENTORY_RECORDS_WITH_TIME_SQL, ORDER_RECORDS_WITH_TIME_SQL,
                                        SILVER_CALENDAR_SQL, SILVER_INVENTORY_SQL, SILVER_ORDERS_SQL,
-                                       SILVER_PRODUCTS_SQL, SILVER_STORES_SQL,
+                                       SALES_LINES_SQL, SILVER_PRODUCTS_SQL, SILVER_STORES_SQL,
                                        SILVER_TRANSACTIONS_SQL)
 from martflow.plans.reports_sql import EXPECT_METRICS_REPORT_SQL as REPORT_SQL
 from martflow.plans.reports_sql import QUARANTINE_ORDERS_SQL
@@ -54,3 +54,14 @@ _PUBLISHED = [("silver_orders", SILVER_ORDERS_SQL), ("silver_inventory", SILVER_
 
 MEDALLION_REFRESH_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})" for name, sql in _PUBLISHED)
+
+STAR_SCHEMA_REFRESH_SQL = f"""
+SELECT channel, sales_date AS sale_date,
+       CASE WHEN product_id IN (SELECT product_id FROM product_docs) THEN product_id ELSE -1 END AS product_key,
+       CASE WHEN l.store_id IN (SELECT store_id FROM store_master) THEN l.store_id ELSE -1 END AS store_key,
+       coalesce(v.customer_id, -1) AS customer_key, v.__START_AT AS customer_from, quantity, revenue
+FROM ({SALES_LINES_SQL}) l
+LEFT JOIN ({CUSTOMERS_SCD2_SQL}) v ON v.customer_id = l.customer_id
+  AND v.__START_AT <= CAST(l.sales_date AS TIMESTAMP) AT TIME ZONE 'UTC'
+  AND (v.__END_AT IS NULL OR v.__END_AT > CAST(l.sales_date AS TIMESTAMP) AT TIME ZONE 'UTC')
+"""

@@ -123,6 +123,24 @@ REGISTERED = "martflow.registered"
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
+def _is_ours(spark: SparkSession, database: str, table: str) -> bool | None:
+    """Whether this library made the table; None if there is none of that name."""
+    if not (_NAME.match(database) and _NAME.match(table)):
+        raise ValueError(f"bad table name {database}.{table}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if not spark.catalog.tableExists(f"{database}.{table}"):
+        return None
+    properties = spark.sql(f"SHOW TBLPROPERTIES {database}.{table}").collect()
+    return REGISTERED in {row["key"] for row in properties}
+
+
+def _mark(spark: SparkSession, name: str, comment: str | None) -> None:
+    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{REGISTERED}' = 'true')")
+    if comment:
+        escaped = comment.replace("'", "\\'")
+        spark.sql(f"COMMENT ON TABLE {name} IS '{escaped}'")
+
+
 def register(spark: SparkSession, database: str, table: str, path: str,
              comment: str | None = None, schema=None) -> str:
     """Register a file table in the session catalog under ``database.table``,
@@ -131,22 +149,28 @@ def register(spark: SparkSession, database: str, table: str, path: str,
     Only a table registered here before is replaced, which leaves its files alone. Any
     other table of that name stays as it is, and a warning says so.
     """
-    if not (_NAME.match(database) and _NAME.match(table)):
-        raise ValueError(f"bad table name {database}.{table}")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    name = f"{database}.{table}"
-    if spark.catalog.tableExists(name):
-        properties = {row["key"] for row in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
-        if REGISTERED not in properties:
-            warnings.warn(f"{name} exists and is not a table of this library; it stays as it is")
-            return name
+    name, ours = f"{database}.{table}", _is_ours(spark, database, table)
+    if ours is False:
+        warnings.warn(f"{name} exists and is not a table of this library; it stays as it is")
+        return name
+    if ours:
         spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=path, source="parquet", description=comment,
                               schema=schema)
-    spark.sql(f"ALTER TABLE {name} SET TBLPROPERTIES ('{REGISTERED}' = 'true')")
-    if comment:
-        escaped = comment.replace("'", "\\'")
-        spark.sql(f"COMMENT ON TABLE {name} IS '{escaped}'")
+    _mark(spark, name, comment)
+    return name
+
+
+def save_table(df: DataFrame, database: str, table: str, comment: str | None = None) -> str:
+    """Replace rows and schema of the catalog table ``database.table``. Returns the name.
+
+    A table of that name which this library did not make is an error and stays as it is.
+    """
+    name = f"{database}.{table}"
+    if _is_ours(df.sparkSession, database, table) is False:
+        raise ValueError(f"{name} exists and is not a table of this library")
+    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    _mark(df.sparkSession, name, comment)
     return name
 
 

@@ -54,6 +54,14 @@ def file_stream(spark: SparkSession, path: str, schema: StructType | str, fmt: s
     return reader.load(load)
 
 
+def table_stream(spark: SparkSession, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the rows that are appended to the catalog table ``name``, those it has included."""
+    reader = spark.readStream.option("maxFileAge", ANY_AGE)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.table(name)
+
+
 def topic_stream(spark: SparkSession, topic: str, path: str | None = None, fmt: str = "parquet",
                  options: dict[str, str] | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
