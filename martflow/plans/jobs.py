@@ -151,6 +151,13 @@ def expect_metrics_report(spark: SparkSession, base: str) -> DataFrame:
     return job.rule_report().select("dataset", "rule", "passed", "failed").unionByName(customers)
 
 
+def rule_counts_by_batch(spark: SparkSession, base: str) -> DataFrame:
+    """How many rows of each micro-batch of the silver tables passed and failed each rule."""
+    job = MedallionRefresh(spark, Bronze.under(base), run_dir(spark, "rule_counts_by_batch"))
+    job.refresh_streams(only=["silver_transactions", "silver_orders", "silver_inventory"])
+    return job.batch_rule_counts()
+
+
 def _silver_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     root = run_dir(spark, name)
     job = MedallionRefresh(spark, Bronze.under(base), root)

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.functions.parsing import flexible_date, json_object_or_null, utc_date
+from martflow.functions.schemas import INVENTORY_SCHEMA, ORDER_SCHEMA
 from martflow.operators.cleanse import latest_snapshot
 from martflow.operators.keyed import pick_per_key
 from martflow.operators.messages import distinct_records
 from martflow.operators.quality import RETAIL_RULES, expect_filter, expect_metrics, quarantine
 from martflow.plans.layers import silver_inventory, silver_orders, silver_transactions
-from martflow.sources.tables import LANDED_TABLES, ORDERS_TOPIC, read_table
+from martflow.sources.tables import INVENTORY_TOPIC, LANDED_TABLES, ORDERS_TOPIC, read_table
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -153,3 +154,39 @@ def price_mismatch_report(spark: SparkSession, base: str, tolerance: float = 0.0
                  F.min("product_price").alias("min_price"),
                  F.max("product_price").alias("max_price"))
             .filter(F.col("mismatched") > 0))
+
+
+def _json_type(value: Column) -> Column:
+    """The JSON type of a variant value."""
+    kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    return (F.when(kind == "VOID", "null").when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean")
+            .when(kind.startswith("OBJECT"), "object").when(kind.startswith("ARRAY"), "array")
+            .otherwise("number"))
+
+
+def _declared_types(spark: SparkSession) -> DataFrame:
+    kinds = {"string": "string", "boolean": "boolean"}
+    rows = [(topic, field.name, kinds.get(field.dataType.typeName(), "number"))
+            for topic, schema in ((ORDERS_TOPIC, ORDER_SCHEMA), (INVENTORY_TOPIC, INVENTORY_SCHEMA))
+            for field in schema.fields]
+    return spark.createDataFrame(rows, "topic string, field string, declared_type string")
+
+
+def feed_schema_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Fields that the feed's messages really carry, per JSON type, beside their declared type.
+
+    Only payloads that are one whole JSON object count. Each is parsed once, without a schema,
+    as the first element of an array that text after the object would break.
+    """
+    records = distinct_records(read_table(spark, base, "feed_messages"), ["payload", "msg_time"])
+    parsed = F.from_json(F.concat(F.lit("["), "payload", F.lit(",{}]")), "array<map<string, variant>>")
+    # A field that an object repeats counts once per type.
+    fields = F.array_distinct(F.transform(F.map_entries(F.element_at("_parsed", 1)), lambda entry: F.struct(
+        entry["key"].alias("field"), _json_type(entry["value"]).alias("json_type"))))
+    held = (records.select("topic", "msg_time", parsed.alias("_parsed")).filter(F.size("_parsed") == 2)
+            .select("topic", "msg_time", F.inline(fields)))
+    return (held.groupBy("topic", "field", "json_type")
+            .agg(F.count(F.lit(1)).alias("records"), F.min("msg_time").alias("first_seen"),
+                 F.max("msg_time").alias("last_seen"))
+            .join(F.broadcast(_declared_types(spark)), ["topic", "field"], "left")
+            .select("topic", "field", "json_type", "declared_type", "records", "first_seen", "last_seen"))

@@ -135,3 +135,29 @@ FROM pos_lines p JOIN ({CATALOG_SQL}) c USING (product_id)
 WHERE p.product_price IS NOT NULL AND c.product_retail_price IS NOT NULL
 GROUP BY ALL HAVING mismatched > 0
 """
+
+FEED_SCHEMA_DRIFT_SQL = """
+WITH records AS (
+  SELECT DISTINCT topic, msg_partition, msg_offset, payload, msg_time FROM feed_messages
+  WHERE payload <> '' AND json_valid(payload)),
+fields AS (
+  SELECT topic, msg_time, payload, unnest(json_keys(payload)) AS field
+  FROM records WHERE json_type(payload) = 'OBJECT'),
+typed AS (
+  SELECT topic, msg_time, field,
+         json_type(json_extract(payload, '/' || replace(replace(field, '~', '~0'), '/', '~1'))) AS kind
+  FROM fields),
+declared(topic, declared_type, names) AS (VALUES
+  ('retail.orders', 'string', ['order_id', 'transaction_date', 'stock_date', 'event_timestamp']),
+  ('retail.orders', 'number', ['product_id', 'customer_id', 'store_id', 'quantity', 'unit_price']),
+  ('retail.inventory', 'string', ['event_id', 'event_timestamp']),
+  ('retail.inventory', 'number', ['store_id', 'product_id', 'stock_level', 'reorder_threshold']),
+  ('retail.inventory', 'boolean', ['restock_flag']))
+SELECT t.topic, t.field,
+       CASE kind WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+                 WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS json_type,
+       any_value(d.declared_type) AS declared_type, count(*) AS records,
+       min(msg_time) AS first_seen, max(msg_time) AS last_seen
+FROM typed t LEFT JOIN declared d ON d.topic = t.topic AND list_contains(d.names, t.field)
+GROUP BY 1, 2, 3
+"""

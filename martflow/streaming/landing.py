@@ -146,14 +146,18 @@ def read_collection(spark: SparkSession, path: str | None = None, schema: Struct
                     sample_size: int = 10_000) -> DataFrame:
     """Read a whole document collection with a declared schema, or infer one.
 
-    Without a schema the fields are inferred from about ``sample_size``
-    documents (the JSON reader's sampling ratio, or the connector's sample size).
+    Without a schema the fields are inferred from about ``sample_size`` documents of a
+    MongoDB collection or of a folder with one JSON document per line.
     """
     reader = spark.read.format(fmt).options(**(options or {}))
     if schema is not None:
         reader = reader.schema(schema)
     elif fmt == "mongodb":
         reader = reader.option("sampleSize", str(sample_size))
+    elif fmt == "json" and path:
+        documents = spark.read.text(path).count()
+        if documents > sample_size:
+            reader = reader.option("samplingRatio", str(sample_size / documents))
     return reader.load(path) if path else reader.load()
 
 

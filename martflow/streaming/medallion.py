@@ -98,7 +98,7 @@ class MedallionRefresh:
     def path(self, table: str) -> str:
         return f"{self.root}/tables/{table}"
 
-    def _empty(self, schema: StructType) -> DataFrame:
+    def _empty(self, schema: StructType | str) -> DataFrame:
         return self.spark.createDataFrame([], schema)
 
     def _schemas(self) -> dict[str, StructType]:
@@ -143,7 +143,7 @@ class MedallionRefresh:
             fresh = unseen_records(distinct_records(batch), done,
                                    exclude=F.col("_batch") == batch_id)
             rows = cleanse(decode_json(fresh, schema, keep=["msg_partition", "msg_offset"]))
-            self._write_batch(rows.checkpoint(eager=True), table, batch_id, dataset)
+            self._write_batch(rows, table, batch_id, dataset)
         return handle
 
     def _rows_batch(self, table: str, transform, dataset: str | None):
@@ -243,24 +243,25 @@ class MedallionRefresh:
         rows = [(name, self.table(name).count()) for name in PUBLISHED]
         return self.spark.createDataFrame(rows, "table_name string, row_count bigint")
 
+    def batch_rule_counts(self) -> DataFrame:
+        """Rows that passed and failed each rule, per silver table and stored micro-batch."""
+        columns = "dataset string, batch_id long, rule string, passed long, failed long"
+        report = self._empty(columns)
+        for table in ("silver_transactions", "silver_orders", "silver_inventory"):
+            counts = read_if_exists(self.spark, f"{self.root}/rule_counts/{table}")
+            if counts is not None:
+                report = report.unionByName(counts.select(
+                    "dataset", F.col("_batch").cast("long").alias("batch_id"), "rule", "passed", "failed"))
+        return report
+
     def rule_report(self) -> DataFrame:
         """Rule pass/fail totals over all stored batches of the three checked silver
         tables; a rule with no batch yet reports zeros."""
         rules = [(d, r) for d in ("transactions", "orders", "inventory") for r in RETAIL_RULES[d]]
         report = self.spark.createDataFrame(rules, "dataset string, rule string")
-        frames = [read_if_exists(self.spark, f"{self.root}/rule_counts/{t}")
-                  for t in ("silver_transactions", "silver_orders", "silver_inventory")]
-        frames = [f for f in frames if f is not None]
-        if frames:
-            counts = frames[0]
-            for f in frames[1:]:
-                counts = counts.unionByName(f)
-            totals = counts.groupBy("dataset", "rule").agg(F.sum("passed").alias("passed"),
-                                                           F.sum("failed").alias("failed"))
-            report = report.join(totals, ["dataset", "rule"], "left")
-        else:
-            report = report.withColumns({"passed": F.lit(None).cast("long"),
-                                         "failed": F.lit(None).cast("long")})
+        totals = self.batch_rule_counts().groupBy("dataset", "rule").agg(
+            F.sum("passed").alias("passed"), F.sum("failed").alias("failed"))
+        report = report.join(totals, ["dataset", "rule"], "left")
         return report.select("dataset", "rule",
                              F.coalesce("passed", F.lit(0)).cast("long").alias("passed"),
                              F.coalesce("failed", F.lit(0)).cast("long").alias("failed"))

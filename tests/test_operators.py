@@ -5,12 +5,13 @@ import datetime
 from pyspark.sql import functions as F
 
 from martflow.functions.parsing import event_time, flexible_date, iso_date, us_date
-from martflow.functions.schemas import ORDER_SCHEMA
+from martflow.functions.schemas import ORDER_SCHEMA, TOPIC_RECORD_SCHEMA
 from martflow.operators.cleanse import cleanse_contacts
 from martflow.operators.messages import decode_json, encode_json
 from martflow.operators.quality import expect_filter, expect_metrics, quarantine
 from martflow.operators.sales import (aggregate_fact, flat_rate_profit, line_metrics, partial_sum, pos_channel,
                                       revenue, revenue_sum, sales_by_store, total_sum, union_channels)
+from martflow.plans.reports import feed_schema_drift
 
 
 def test_cleanse_contacts(spark):
@@ -161,3 +162,16 @@ def test_revenue_sums_hold_every_amount(spark):
     parts = lines.groupBy("name", "quantity").agg(partial_sum(revenue()).alias("part"))
     assert one_step == {r.name: r.total for r in parts.groupBy("name").agg(
         total_sum(F.col("part")).alias("total")).collect()}
+
+
+def test_fields_of_messages_by_json_type(spark, tmp_path):
+    # Made-up messages with a repeated, an escaped and an undeclared field, and text after an object.
+    payloads = ['{"quantity": 1, "quantity": 2, "a\\u0062": null}', '{"quantity": "1", "x": {"y": 1}, "z": [1]}',
+                '{"quantity": 1} {}', '{"quantity": 1', None, "", "[1]", ' {"quantity": 2.5, "ok": true} ']
+    rows = [("k", p, "retail.orders", 0, i, datetime.datetime(2025, 1, 1 + i)) for i, p in enumerate(payloads)]
+    spark.createDataFrame(rows + rows, TOPIC_RECORD_SCHEMA).write.parquet(f"{tmp_path}/feed_messages.parquet")
+    found = {(r.field, r.json_type): (r.declared_type, r.records, r.first_seen.day, r.last_seen.day)
+             for r in feed_schema_drift(spark, str(tmp_path)).collect()}
+    assert found == {("quantity", "number"): ("number", 2, 1, 8), ("quantity", "string"): ("number", 1, 2, 2),
+                     ("ab", "null"): (None, 1, 1, 1), ("x", "object"): (None, 1, 2, 2),
+                     ("z", "array"): (None, 1, 2, 2), ("ok", "boolean"): (None, 1, 8, 8)}

@@ -154,5 +154,11 @@ def test_refresh_rule_counts_equal_batch_report(spark, small_dir, tmp_path):
     want = {(r.dataset, r.rule): (r.passed, r.failed)
             for r in expect_metrics_report(spark, small_dir).collect() if r.dataset != "customers"}
     assert got == want
+    by_batch = job.batch_rule_counts()
+    sizes = by_batch.groupBy("dataset", "batch_id").agg(F.count_distinct(F.expr("passed + failed")).alias("n"))
+    assert sizes.where("n > 1").isEmpty()
+    before = sorted(map(tuple, by_batch.collect()))
+    job.refresh_streams()
+    assert sorted(map(tuple, job.batch_rule_counts().collect())) == before
     comments = {t.name: t.description for t in spark.catalog.listTables("gold")}
     assert comments["fact_sales"]
