@@ -37,12 +37,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the lowest id of each group of near copies; repeated rows count once."""
-    groups = near_duplicates.near_duplicates(docs)
-    later = groups.where("doc_id != component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").join(later, "doc_id", "left_anti")
-    return named.dropDuplicates(["doc_id", "text"]).select(docs.columns).unionByName(
-        docs.where("doc_id is null"))
+    """One document of each group of near copies, by id and text; repeated rows count once."""
+    later = near_duplicates.documents_in_groups(docs).where("not first").select(
+        F.col("doc_id").alias("id"), "text_hash").distinct()
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64("text").alias("hash"))
+    kept = rows.join(later, F.col("doc.doc_id").cast("long").eqNullSafe(F.col("id"))
+                     & (F.col("hash") == F.col("text_hash")), "left_anti")
+    return kept.select("doc.*").dropDuplicates(["doc_id", "text"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -50,6 +50,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float) -> D
             .drop("_weight", "_limit", "_rate"))
 
 
+def sent_if_few(plan: DataFrame) -> DataFrame:
+    """A plan of few sources goes to the tasks, so that no join gathers the rows of a large source."""
+    return F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
+
+
 def mix_plan(docs: DataFrame, weights: Sequence[float], most: float) -> DataFrame:
     """One row per source: its size and target, whole passes, and where the last pass stops.
 
@@ -62,6 +67,7 @@ def mix_plan(docs: DataFrame, weights: Sequence[float], most: float) -> DataFram
     passes = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
     plan = targets.withColumn("passes", passes.cast("long")).withColumn(
         "_left", budget - F.col("passes") * F.col("source_size")).checkpoint()
+    plan = sent_if_few(plan)
     words = docs.where("size > 0").groupBy("source", "key").agg(F.sum("size").alias("stop_size"))
     placed = with_total_before(words, "source", "key", F.col("stop_size"), [])
     stops = placed.join(plan.select(F.col("source").alias("_source"), "_left"),
@@ -90,9 +96,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3,
         word_count(F.col("text")).alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("_key"))
     slim = sized.select(F.col("_source").alias("source"), "size", F.col("_key").alias("key"))
-    plan = mix_plan(slim.checkpoint(), weights, most).checkpoint()
-    if plan.count() <= BROADCAST_SOURCES:
-        plan = F.broadcast(plan)
+    plan = sent_if_few(mix_plan(slim.checkpoint(), weights, most).checkpoint())
     last = (F.when(F.col("_key") < F.col("stop_key"), F.col("size"))
             .when(F.col("_key") == F.col("stop_key"),
                   F.floor(F.col("size") * F.col("stop_words") / F.col("stop_size")))

@@ -9,7 +9,8 @@ shingles alone, they are compared pair by pair instead, as most of them never me
 
 Before two sets are intersected, bitmaps of their hashed shingles bound the overlap
 from above: each bit that only one of them has stands for a shingle that the other
-lacks. Equal sets are one node from the start.
+lacks. Pairs send only their bitmaps until that bound allows a link. Equal sets are one
+node from the start.
 """
 
 from __future__ import annotations
@@ -62,6 +63,19 @@ def set_key(shingles: np.ndarray) -> int:
         keepdims=True, dtype=np.uint64)).view(np.int64)[0])
 
 
+def bitmap(shingles: np.ndarray) -> np.ndarray:
+    """A bit for each shingle's hash, as 64-bit words."""
+    bits = np.zeros(BITMAP_WORDS * 64, dtype=bool)
+    bits[(shingles % np.uint64(BITMAP_WORDS * 64)).astype(np.int64)] = True
+    return np.packbits(bits).view(np.uint64)
+
+
+def most_overlap(one: np.ndarray, size: np.ndarray, other: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+    """Bounds from above for the sizes of intersections, from rows of bitmaps and the set sizes."""
+    return np.minimum(size - np.bitwise_count(one & ~other).sum(axis=1, dtype=int),
+                      other_size - np.bitwise_count(other & ~one).sum(axis=1, dtype=int))
+
+
 def common_shingles(docs: DataFrame) -> np.ndarray:
     """Shingles of many documents, from the rarest to the most common."""
 
@@ -86,7 +100,7 @@ def common_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def document_keys(docs: DataFrame, common: np.ndarray, similarity: float) -> DataFrame:
-    """Per document ``n_shingles``, the ``node`` of its set, and the shingles where it meets others.
+    """Per document ``n_shingles``, ``node`` and ``bits`` of its set, and the shingles where it meets others.
 
     Those are the first of its shingles in the order of their hashes with the common
     ones last: ``rare`` and ``shared``. A document without words has no node.
@@ -100,7 +114,7 @@ def document_keys(docs: DataFrame, common: np.ndarray, similarity: float) -> Dat
             for shingles in shingle_sets(batch.column(1)):
                 size = len(shingles)
                 if not size:
-                    rows.append((0, None, [], []))
+                    rows.append((0, None, None, [], []))
                     continue
                 meet = size - int(np.ceil(similarity * size - 1e-9)) + 1
                 at = np.searchsorted(ordered, shingles)
@@ -109,16 +123,17 @@ def document_keys(docs: DataFrame, common: np.ndarray, similarity: float) -> Dat
                 known[inside] = ordered[at[inside]] == shingles[inside]
                 rare = shingles[~known][:meet]
                 ranks = np.sort(order[at[known]])[:meet - len(rare)]
-                rows.append((size, set_key(shingles), rare.view(np.int64),
+                rows.append((size, set_key(shingles), bitmap(shingles).tobytes(), rare.view(np.int64),
                              common[ranks].view(np.int64)))
-            sizes, nodes, rare, shared = zip(*rows) if rows else ([], [], [], [])
+            sizes, nodes, bits, rare, shared = zip(*rows) if rows else ([], [], [], [], [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
-                 pa.array(rare, pa.list_(pa.int64())), pa.array(shared, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "node", "rare", "shared"])
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()),
+                 pa.array(bits, pa.binary()), pa.array(rare, pa.list_(pa.int64())), pa.array(shared, pa.list_(pa.int64()))],
+                ["doc_id", "text_hash", "n_shingles", "node", "bits", "rare", "shared"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        keys, "doc_id long, n_shingles long, node long, rare array<long>, shared array<long>")
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).mapInArrow(
+        keys, "doc_id long, text_hash long, n_shingles long, node long, bits binary, "
+              "rare array<long>, shared array<long>")
 
 
 def meeting_pairs(keys: DataFrame) -> DataFrame:
@@ -149,10 +164,7 @@ def small_families(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def node_sets(docs: DataFrame, keys: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node``, ``size`` and the sorted ``shingles`` of the given nodes, from one document each.
-
-    Only 32 bits of each hash are kept: they are compared within a pair of sets.
-    """
+    """``node``, ``size`` and the sorted ``shingles`` of the given nodes, from one document each."""
     chosen = keys.join(nodes.distinct(), "node", "left_semi").groupBy("node").agg(
         F.min("doc_id").alias("id")).checkpoint()
     if chosen.count() <= BROADCAST_NODES:
@@ -168,7 +180,7 @@ def node_sets(docs: DataFrame, keys: DataFrame, nodes: DataFrame) -> DataFrame:
                     # Another text may have the same id, and the same text may be there again.
                     if node not in done and len(shingles) and set_key(shingles) == node:
                         done.add(node)
-                        found[node] = (shingles >> np.uint64(32)).astype(np.uint32)
+                        found[node] = shingles
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found.keys(), pa.int64()),
                      pa.array([len(s) for s in found.values()], pa.int64()),
@@ -182,18 +194,13 @@ class Sets:
     """Sorted shingle arrays with bitmaps of one width."""
 
     def __init__(self, binaries: list[bytes]):
-        self.shingles = [np.frombuffer(b, dtype=np.uint32) for b in binaries]
+        self.shingles = [np.frombuffer(b, dtype=np.uint64) for b in binaries]
         self.sizes = np.array([len(s) for s in self.shingles])
-        bits = np.zeros((len(binaries), BITMAP_WORDS * 64), dtype=bool)
-        for row, shingles in enumerate(self.shingles):
-            bits[row, shingles % (BITMAP_WORDS * 64)] = True
-        self.bitmaps = np.packbits(bits, axis=1).view(np.uint64)
+        self.bitmaps = np.stack([bitmap(s) for s in self.shingles])
 
     def most_overlap(self, row: int, others: np.ndarray) -> np.ndarray:
         """Bounds from above for the sizes of the intersections of ``row`` with ``others``."""
-        own, theirs = self.bitmaps[row], self.bitmaps[others]
-        return np.minimum(self.sizes[row] - np.bitwise_count(own & ~theirs).sum(axis=1, dtype=int),
-                          self.sizes[others] - np.bitwise_count(theirs & ~own).sum(axis=1, dtype=int))
+        return most_overlap(self.bitmaps[row], self.sizes[row], self.bitmaps[others], self.sizes[others])
 
     def similar(self, row: int, other: int, percent: int) -> bool:
         overlap = len(np.intersect1d(self.shingles[row], self.shingles[other], assume_unique=True))
@@ -203,28 +210,46 @@ class Sets:
         return 100 * overlap >= percent * (self.sizes[row] + self.sizes[other] - overlap)
 
 
+def possible_links(pairs: DataFrame, keys: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sizes and bitmaps allow a link."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    known = keys.join(nodes, "node", "left_semi").groupBy("node").agg(
+        F.first("n_shingles").alias("size"), F.first("bits").alias("bits"))
+    side = lambda name: known.select(*(F.col(c).alias(f"{c}_{name}") for c in known.columns))
+    met = pairs.join(side("a"), F.col("a") == F.col("node_a")).join(side("b"), F.col("b") == F.col("node_b"))
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            one, two = (np.frombuffer(b"".join(batch[c].to_pylist()), dtype=np.uint64).reshape(-1, BITMAP_WORDS)
+                        for c in ("bits_a", "bits_b"))
+            size, other = batch["size_a"].to_numpy(), batch["size_b"].to_numpy()
+            overlap = most_overlap(one, size, two, other)
+            yield batch.select(["a", "b"]).filter(pa.array(100 * overlap >= percent * (size + other - overlap)))
+
+    return met.where(100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")).select(
+        "a", "b", "size_a", "size_b", "bits_a", "bits_b").mapInArrow(possible, "a long, b long")
+
+
 def pair_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that are links."""
-    one = sets.select(F.col("node").alias("a"), F.col("size").alias("size_a"),
-                      F.col("shingles").alias("set_a"))
-    two = sets.select(F.col("node").alias("b"), F.col("size").alias("size_b"),
-                      F.col("shingles").alias("set_b"))
-    sizes = pairs.join(one.drop("set_a"), "a").join(two.drop("set_b"), "b").where(
-        100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b"))
+    """The pairs that are links, by their exact sets."""
+    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a"))
+    two = sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b"))
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, len(whole), 256):
                 batch = whole.slice(start, 256)
-                count = len(batch)
-                both = Sets(batch.column(2).to_pylist() + batch.column(3).to_pylist())
-                keep = [bool(both.reaches(both.most_overlap(i, np.array([count + i]))[0],
-                                          i, count + i, percent))
-                        and bool(both.similar(i, count + i, percent)) for i in range(count)]
+                keep = []
+                for a, b in zip(batch["set_a"], batch["set_b"]):
+                    a, b = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (a, b))
+                    both = len(np.intersect1d(a, b, assume_unique=True))
+                    keep.append(100 * both >= percent * (len(a) + len(b) - both))
                 yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return sizes.select("a", "b").join(one, "a").join(two, "b").select(
-        "a", "b", "set_a", "set_b").mapInArrow(linked, "a long, b long")
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "set_a", "set_b").mapInArrow(
+        linked, "a long, b long")
 
 
 def family_links(members: DataFrame, percent: int) -> DataFrame:
@@ -283,21 +308,33 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     count as documents of their own. Rows with a null id are linked too, but do not give
     their component an id. Other columns are not read.
     """
+    return documents_in_groups(docs, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def documents_in_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """The columns of :func:`near_duplicates` with ``text_hash`` and ``first``.
+
+    ``first`` holds for one text of each component, the one with the smallest id, and for
+    every text that is linked with nothing. ``text_hash`` is its ``xxhash64``: it tells
+    documents with the same id apart.
+    """
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     keys = document_keys(docs, common_shingles(docs), percent / 100).checkpoint()
     pairs = meeting_pairs(keys).checkpoint()
     small, loose = small_families(pairs)
+    loose = possible_links(loose, keys, percent).checkpoint()
     members = families(keys).unionByName(small)
     asked = loose.select(F.explode(F.array("a", "b")).alias("node")).unionByName(
         members.select("node"))
     sets = node_sets(docs, keys, asked).checkpoint()
     links = pair_links(loose, sets, percent).unionByName(
         family_links(members.join(sets, "node"), percent))
-    named = keys.select("doc_id", "n_shingles", "node").join(
+    named = keys.select("doc_id", "text_hash", "n_shingles", "node").join(
         components(links).withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"),
         "left").withColumn("component", F.coalesce("component", "node"))
-    lowest = named.where("component is not null").groupBy("component").agg(
-        F.min("doc_id").alias("component_id"))
+    own = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    lowest = named.where("component is not null").groupBy("component").agg(F.min(own).alias("lowest"))
     return named.join(lowest, "component", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.coalesce("lowest.doc_id", "doc_id").alias("component_id"), "text_hash",
+        F.coalesce(own == F.col("lowest"), F.col("lowest").isNull()).alias("first"))

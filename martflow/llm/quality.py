@@ -1,6 +1,8 @@
 """Judges documents by rules and by how much they resemble trusted ones.
 
-The n-grams are the last three characters of each word, hashed into buckets. Two
+Three character n-grams stand for each word: its beginning, its end, and the end of the word
+before it with its own beginning, which depends on the order of words. They are hashed into
+buckets. Two
 multinomials over the buckets, one from trusted documents and one from all, give every
 n-gram a log-likelihood ratio. A document's score is the mean over its n-grams, so its
 length does not matter, and one threshold decides on every document. Everything runs as
@@ -27,9 +29,12 @@ def words(text: Column) -> Column:
 
 
 def ngram_buckets(word_list: str) -> Column:
-    """The bucket of each word's end."""
-    return F.transform(word_list, lambda word: F.pmod(
-        F.hash(F.right(word, F.lit(3))), F.lit(BUCKETS)))
+    """The buckets of each word's beginning, its end, and its border with the word before it."""
+    bucket = lambda kind, *parts: F.pmod(F.hash(F.lit(kind), *parts), F.lit(BUCKETS))
+    begin, end = lambda word, size: F.left(word, F.lit(size)), lambda word, size: F.right(word, F.lit(size))
+    return F.transform(word_list, lambda word, i: F.struct(
+        bucket(0, begin(word, 3)).alias("begin"), bucket(1, end(word, 3)).alias("end"),
+        bucket(2, end(F.get(word_list, i - 1), 2), begin(word, 2)).alias("border")))
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
@@ -39,7 +44,8 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> np.ndarray:
 
     def counts(rows: DataFrame) -> np.ndarray:
         found = rows.select(words(F.col("text")).alias("words")).select(
-            F.explode(ngram_buckets("words")).alias("bucket")).groupBy("bucket").count().collect()
+            F.explode(ngram_buckets("words")).alias("word")).select(F.explode(F.array(
+                "word.begin", "word.end", "word.border")).alias("bucket")).groupBy("bucket").count().collect()
         total = np.ones(BUCKETS)
         for row in found:
             total[row["bucket"]] += row["count"]
@@ -76,8 +82,8 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, threshold: float = -1.0)
                           lambda word, i: F.struct(F.xxhash64(
                               word, F.get("words", i + 1), F.get("words", i + 2)).alias("hash"),
                               i.alias("at")))
-    score = F.aggregate(ngram_buckets("words"), F.lit(0.0), lambda total, bucket: total + F.get(
-        ratios, bucket))
+    score = F.aggregate(ngram_buckets("words"), F.lit(0.0), lambda total, word: total + (
+        F.get(ratios, word["begin"]) + F.get(ratios, word["end"]) + F.get(ratios, word["border"])) / 3)
     sorted_windows = split.select(
         "doc_id", F.size("words").cast("long").alias("n_words"), "word_chars", "n_symbols",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),

@@ -108,6 +108,17 @@ class Scanner:
         return re.compile(self.rules[rule].pattern.encode(), flags)
 
 
+def code_points(data: bytes, places: list[int]) -> dict[int, int]:
+    """The number of code points before each of some ascending places in UTF-8 bytes."""
+    count = before = 0
+    found = {}
+    for place in places:
+        count += len(data[before:place].decode())
+        found[place] = count
+        before = place
+    return found
+
+
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 
@@ -128,9 +139,10 @@ def secret_spans(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
             spans = []
             for text in batch.column(1):
                 data = text.as_buffer().to_pybytes() if text.is_valid else b""
-                chars = lambda at: len(data[:at].decode())
-                spans.append([{"kind": kinds[rule], "start": chars(start), "end": chars(end)}
-                              for start, rule, end in scanner.find(data)])
+                found = scanner.find(data)
+                chars = code_points(data, sorted({at for start, _, end in found for at in (start, end)}))
+                spans.append([{"kind": kinds[rule], "start": chars[start], "end": chars[end]}
+                              for start, rule, end in found])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(spans, schema.field("spans").type)], schema=schema)
 

@@ -41,10 +41,27 @@ TRIPLES = [(j, k, GAP_WEIGHT ** (k - 2)) for k in range(2, 6) for j in range(1,
 PIECE = 5
 MARGIN = 2.0
 BLOCK = 1 << 18
+CODED_BYTES = 1 << 21
 
 
 def letter_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all texts in one array, and where each text starts.
+    """Codes of all texts in one array of bytes, and where each text starts.
+
+    Texts are taken some at a time, as the steps in between need many times their size.
+    """
+    ends = np.cumsum([len(t) for t in texts])
+    parts, starts, size, low = [], [], 0, 0
+    while low < len(texts):
+        high = max(low + 1, int(np.searchsorted(ends, ends[low] - len(texts[low]) + CODED_BYTES, "right")))
+        codes, begin = _letter_codes(texts[low:high])
+        parts.append(codes.astype(np.uint8))
+        starts.append(begin + size)
+        size, low = size + len(codes), high
+    return np.concatenate(parts), np.concatenate(starts)
+
+
+def _letter_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of a few texts and where they start.
 
     A run of other characters is one word end. Letters that stand alone one after the
     other are joined to a word. Word ends as long as a stretch part the texts.
@@ -76,7 +93,7 @@ def stretch_scores(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The sum of the weights of the triples that start in the stretch from each place on."""
     scores = np.empty(len(codes), dtype=np.float32)
     for low in range(0, len(codes), BLOCK):
-        part = codes[low:low + BLOCK + 2 * STRETCH]
+        part = codes[low:low + BLOCK + 2 * STRETCH].astype(np.int32)
         own = np.zeros(len(part) + STRETCH, dtype=np.float32)
         for j, k, weight in TRIPLES:
             own[:len(part)] += np.float32(weight) * weights[triple_codes(part, j, k)]
@@ -192,7 +209,7 @@ def fit(texts: list[bytes], toxic: np.ndarray, landmarks: int = 192, rounds: int
         insults = np.concatenate([h for h, t in zip(highest, clear) if t])
         calm = np.union1d(calm, np.concatenate([h for h, t in zip(highest, toxic) if not t]))
         at = np.concatenate([insults, calm])
-        stretches = padded[at[:, None] + np.arange(STRETCH + 5)]
+        stretches = padded[at[:, None] + np.arange(STRETCH + 5)].astype(np.int32)
         kernel = np.zeros((len(at), len(pieces)), dtype=np.float32)
         for j, k, weight in TRIPLES:
             for i in range(STRETCH):

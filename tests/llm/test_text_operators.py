@@ -65,6 +65,18 @@ def test_near_duplicates_match_all_pairs(spark):
     assert sorted(map(tuple, found)) == jaccard_groups(rows)
 
 
+def test_pairs_of_loose_documents_match_all_pairs(spark, monkeypatch):
+    # Small tiles make families of a few documents loose, so that they are compared in pairs.
+    monkeypatch.setattr(near_duplicates, "TILE_ROWS", 2)
+    shared, rows = prose(60, 70).split(), []
+    for i in range(60):
+        own = prose(100, 700 + i // 4).split()
+        own[i % 90] = f"new{i}"
+        rows.append((i, " ".join(own[:50] + shared[:i % 60] + own[50:])))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found)) == jaccard_groups(rows)
+
+
 def test_near_duplicates_of_odd_rows(odd):
     found = {(r.doc_id, r.component_id) for r in near_duplicates.near_duplicates(odd).collect()}
     assert found == {(i, i) for i in (1, 2, 3, 4, 5, 7, 8)} | {(None, None)}
@@ -221,6 +233,25 @@ def test_quality_counts_and_verdicts(spark):
     assert found[100].n_symbols == junk[0][1].count("%") and found[200].n_words == 0
 
 
+@pytest.mark.parametrize("spoil", [lambda words: ["%%%" + w for w in words], lambda words: [w + "%%%" for w in words]])
+def test_quality_sees_both_ends_of_words(spark, spoil):
+    good = [(i, prose(200, i)) for i in range(60)]
+    junk = [(100 + i, " ".join(spoil(prose(200, i).split()))) for i in range(15)]
+    docs = spark.createDataFrame(good + junk, "doc_id long, text string")
+    trusted = spark.createDataFrame([(i,) for i in range(0, 60, 2)], "doc_id long")
+    assert {r.doc_id for r in quality.judge_quality(docs, trusted).collect() if r.kept} == set(range(60))
+
+
+def test_quality_sees_the_order_of_words(spark):
+    # Sentences of one fixed order of words; in junk the same words stand in reverse.
+    sentence = [chr(97 + i) * 2 + "x" + chr(97 + i) * 2 for i in range(20)]
+    rows = [(i, " ".join((sentence if i < 60 else sentence[::-1]) * 4 + [f"n{i}"])) for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    trusted = spark.createDataFrame([(i,) for i in range(0, 60, 2)], "doc_id long")
+    ratio = {r.doc_id: r.ratio for r in quality.judge_quality(docs, trusted).collect()}
+    assert min(ratio[i] for i in range(60)) > -1 > max(ratio[i] for i in range(60, 90))
+
+
 def test_language_model_base_is_exact_and_passages_are_likelier(spark):
     rows = [(i, prose(60, i) + " " + prose(40, 999)) for i in range(40)] + [(50, None), (51, "unseen1 unseen2")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
