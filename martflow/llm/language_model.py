@@ -7,8 +7,10 @@ the counts of the first word and the share of the word itself.
 
 Pairs are counted in shards of their hashes, over all training documents, and each shard
 has its own stretch of the filter. The filter holds every word and pair, so it grows with
-the texts. It goes to the tasks in groups of shards, one after the other; the texts are
-probed once per group. Words among the most common ones are read from an exact table.
+the texts. It lies in files of a few shards each in the shared folder, which Arrow must be
+able to open. A task looks all n-grams of a block of texts up in one file after the other,
+so the texts are read once and no task or driver holds the whole filter. Words among the
+most common ones are read from an exact table.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,8 +30,10 @@ from martflow.session import run_dir, shared_dir
 
 END = np.uint64(0x0E4D)
 COMMON_WORDS = 1 << 18
-# So much of the filter goes to the tasks at once.
-GROUP_BYTES = 1 << 26
+# A file of the filter, which a task holds at once, has so many shards of about 2 MB.
+FILE_SHARDS = 16
+# Each block of about so many tokens visits the whole filter.
+BLOCK_TOKENS = 1 << 22
 BITS_PER_ENTRY = 10
 PROBES = 4
 PAIR_SHARE = 0.1
@@ -104,26 +110,29 @@ def entries(keys: np.ndarray, times: np.ndarray) -> np.ndarray:
     return scramble(np.repeat(keys, levels) + level.astype(np.uint64))
 
 
-def bit_places(hashes: np.ndarray, probe: int, bits: int) -> np.ndarray:
+def bit_places(hashes: np.ndarray, probe: int, size: np.uint64) -> np.ndarray:
     step = (hashes >> np.uint64(32)) | np.uint64(1)
-    return (hashes + np.uint64(probe) * step) % np.uint64(bits)
+    return (hashes + np.uint64(probe) * step) % size
 
 
-def bit_places(hashes: np.ndarray, probe: int, size: np.ndarray) -> np.ndarray:
-    step = (hashes >> np.uint64(32)) | np.uint64(1)
-    return (hashes + np.uint64(probe) * step) % size
+def stored_levels(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """How many powers of two up to its count a shard of the filter has for each key."""
+    level, left = np.zeros(len(keys), dtype=np.uint8), np.arange(len(keys))
+    while len(left):
+        hashes = scramble(keys[left] + level[left].astype(np.uint64))
+        for probe in range(PROBES):
+            place = bit_places(hashes, probe, np.uint64(8 * len(bits)))
+            there = (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1
+            left, hashes = left[there == 1], hashes[there == 1]
+        level[left] += 1
+    return level
 
 
 @dataclass(frozen=True)
 class Model:
-    """A group of the filter, the exact counts of common words, and the totals of the training texts.
-
-    Each shard of hashes has its own stretch of the filter, from ``first[shard]`` bits on;
-    shards of other groups have an empty one.
-    """
+    """The files of the filter, the exact counts of common words, and the totals of the training texts."""
 
-    bits: np.ndarray
-    first: np.ndarray
+    files: list[str]
     words: np.ndarray
     times: np.ndarray
     total: int
@@ -131,26 +140,26 @@ class Model:
     shard_bits: int
 
     def levels(self, ngrams: np.ndarray) -> np.ndarray:
-        """How many powers of two up to its count this group has for each n-gram."""
-        shard = (ngrams >> np.uint64(64 - self.shard_bits)).astype(np.int64)
+        """How many powers of two up to its count the filter has for each n-gram."""
+        ngrams, place = np.unique(ngrams, return_inverse=True)
+        shard = ngrams >> np.uint64(64 - self.shard_bits)
         keys = ngrams >> np.uint64(32 - self.shard_bits)
-        first, size = self.first[shard], (self.first[1:] - self.first[:-1])[shard]
-        level, left = np.zeros(len(keys), dtype=np.int64), np.flatnonzero(size)
-        while len(left):
-            hashes = scramble(keys[left] + level[left].astype(np.uint64))
-            for probe in range(PROBES):
-                place = first[left] + bit_places(hashes, probe, size[left])
-                there = (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1
-                left, hashes = left[there == 1], hashes[there == 1]
-            level[left] += 1
-        return level
+        level = np.zeros(len(ngrams), dtype=np.uint8)
+        for file in self.files:
+            system, path = FileSystem.from_uri(file)
+            table = pq.read_table(path, filesystem=system)
+            for number, bits in zip(table["shard"], table["bits"]):
+                first, end = np.searchsorted(shard, np.array([0, 1], np.uint64) + np.uint64(number.as_py()))
+                level[first:end] = stored_levels(
+                    np.frombuffer(bits.as_buffer(), dtype=np.uint8), keys[first:end])
+        return level[place]
 
     def word_levels(self, words: np.ndarray) -> np.ndarray:
         """Levels of each word, 0 for common ones, and of its pair with the one before it."""
+        rare = np.flatnonzero(self.common(words) == 0)
+        level = self.levels(np.concatenate([words[rare], pairs(words)]))
         found = np.zeros((len(words), 2), dtype=np.uint8)
-        rare = self.common(words) == 0
-        found[rare, 0] = self.levels(words[rare])
-        found[:, 1] = self.levels(pairs(words))
+        found[rare, 0], found[:, 1] = level[:len(rare)], level[len(rare):]
         return found
 
     def common(self, words: np.ndarray) -> np.ndarray:
@@ -161,7 +170,7 @@ class Model:
         return np.where(self.words[at] == words, self.times[at], 0)
 
     def log_probabilities(self, exact: np.ndarray, levels: np.ndarray) -> np.ndarray:
-        """Base-10 logarithm for each word after the one before it, from the levels of all groups."""
+        """Base-10 logarithm for each word after the one before it, from the levels of both."""
         single = np.where(exact > 0, exact, middle_count(levels[:, 0]))
         before = np.append(self.common(np.array([END])), single[:-1])
         share = np.minimum(middle_count(levels[:, 1]) / np.maximum(before, 1), 1)
@@ -174,46 +183,38 @@ def middle_count(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, 1.5 * 2.0 ** (levels.astype(np.float64) - 1) - 0.5, 0)
 
 
-def fit(training: DataFrame, words: DataFrame) -> Iterator[Model]:
-    """Learns from all training texts and yields a model per group of the filter.
-
-    ``words`` has the word counts of the texts.
-    """
+def fit(training: DataFrame, words: DataFrame) -> Model:
+    """Learns from all training texts; ``words`` has the word counts of the texts."""
+    spark = training.sparkSession
     totals = words.agg(F.coalesce(F.sum("times"), F.lit(0)).alias("total"),
                        F.count("*").alias("distinct")).first()
     top = words.orderBy(F.desc("times"), "word").limit(COMMON_WORDS).toPandas()
     word = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(word)
     shard_bits = max(1, min(24, int(totals["total"] // SHARD_TOKENS).bit_length()))
-    shards = ngram_filter(training, shard_bits).checkpoint()
-    groups, room = [[]], GROUP_BYTES
-    for row in shards.select("shard", F.length("bits").alias("size")).orderBy("shard").collect():
-        if row["size"] > room and groups[-1]:
-            groups.append([])
-            room = GROUP_BYTES
-        groups[-1].append(row["shard"])
-        room -= row["size"]
-    for group in groups:
-        chosen = shards.where(F.col("shard").between(group[0], group[-1])) if group else shards
-        parts = {row["shard"]: row["bits"] for row in chosen.collect()}
-        parts = [bytes(parts.get(shard, b"")) for shard in range(1 << shard_bits)]
-        first = 8 * np.cumsum([0, *map(len, parts)]).astype(np.uint64)
-        yield Model(np.frombuffer(b"".join(parts), dtype=np.uint8), first, word[order],
-                    top["times"].to_numpy(np.int64)[order], totals["total"], totals["distinct"], shard_bits)
-
-
-def probed(docs: DataFrame, model: Model, folder: str) -> None:
-    """Writes the ``levels`` that one group of the filter has for the words of each ``row``."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    folder = run_dir(spark, "language_model")
+    ngram_filter(training, shard_bits).write.option("maxRecordsPerFile", FILE_SHARDS).parquet(folder)
+    files = spark.read.schema("shard long").parquet(folder).select("_metadata.file_path").distinct()
+    return Model(sorted(row["file_path"] for row in files.collect()), word[order],
+                 top["times"].to_numpy(np.int64)[order], totals["total"], totals["distinct"], shard_bits)
+
+
+def token_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tokens of about ``BLOCK_TOKENS`` at a time and where texts start; a text is never split."""
+    held, size = [], 0
+    for words, starts in tokens(texts):
+        held.append((words, starts[:-1] + size))
+        size += len(words)
+        if size >= BLOCK_TOKENS:
+            yield joined(held, size)
+            held, size = [], 0
+    if held:
+        yield joined(held, size)
 
-    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [part.tobytes() for words, starts in tokens(batch.column(1))
-                     for part in np.split(shared.value.word_levels(words), starts[1:-1])]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["row", "levels"])
 
-    docs.select("row", "text").mapInArrow(probe, "row long, levels binary").write.mode("append").parquet(folder)
-    shared.destroy()
+def joined(blocks: list[tuple[np.ndarray, np.ndarray]], size: int) -> tuple[np.ndarray, np.ndarray]:
+    words, starts = zip(*blocks)
+    return np.concatenate(words), np.append(np.concatenate(starts), size)
 
 
 def score_texts(docs: DataFrame, held_out) -> DataFrame:
@@ -229,31 +230,15 @@ def score_texts(docs: DataFrame, held_out) -> DataFrame:
     docs = docs.select("doc_id", "text", held_out.alias("held_out"))
     training = docs.where("not held_out")
     words = word_counts(training).checkpoint()
-    models = fit(training, words)
-    model, following = next(models), next(models, None)
-    docs = docs.withColumn("levels", F.array().cast("array<binary>"))
-    if following:
-        folder = run_dir(docs.sparkSession, "language_model")
-        docs.drop("levels").withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/texts")
-        docs = docs.sparkSession.read.parquet(f"{folder}/texts")
-        while following:
-            probed(docs, model, f"{folder}/levels")
-            model, following = following, next(models, None)
-        levels = docs.sparkSession.read.parquet(f"{folder}/levels").groupBy("row").agg(
-            F.collect_list("levels").alias("levels"))
-        docs = docs.join(levels, "row").select("doc_id", "text", "held_out", "levels")
+    model = fit(training, words)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
-            others = batch.column(3).to_pylist()
-            for found, starts in tokens(batch.column(1)):
+            for found, starts in token_blocks(batch.column(1)):
                 exact = shared.value.common(found)
-                levels = shared.value.word_levels(found)
-                for group in zip(*others[len(rows):len(rows) + len(starts) - 1]):
-                    levels += np.frombuffer(b"".join(group), dtype=np.uint8).reshape(-1, 2)
-                logs = shared.value.log_probabilities(exact, levels)
+                logs = shared.value.log_probabilities(exact, shared.value.word_levels(found))
                 first = starts[:-1]
                 rows += zip(np.diff(starts).tolist(),
                             np.add.reduceat((exact > 0).astype(np.int64), first).tolist(),

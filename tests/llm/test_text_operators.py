@@ -8,10 +8,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from martflow.llm import (language_model, mixing, near_duplicates, nearest, packing, quality,
+from martflow.llm import (hashing, language_model, mixing, near_duplicates, nearest, packing, quality,
                           repeated_lines, secrets, toxicity, urls)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -267,14 +268,31 @@ def test_language_model_base_is_exact_and_passages_are_likelier(spark):
     assert all(r.score > r.base_score for r in held)
 
 
-def test_language_model_keeps_all_pairs_in_any_number_of_groups(spark, monkeypatch):
+def test_token_blocks_hold_whole_texts(monkeypatch):
+    texts = pa.array([prose(60, 1), None, "", prose(300, 2), "one two", None])
+    whole = list(language_model.token_blocks(texts))
+    monkeypatch.setattr(hashing, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(language_model, "BLOCK_TOKENS", 70)
+    parts = list(language_model.token_blocks(texts))
+    assert (len(whole), len(parts)) == (1, 2)
+    split = lambda blocks: [part.tolist() for words, starts in blocks for part in np.split(words, starts[1:-1])]
+    assert split(parts) == split(whole)
+
+
+def test_language_model_of_no_texts(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert language_model.score_texts(none, F.lit(False)).count() == 0
+    assert language_model.score_texts(spark.createDataFrame([(1, "a")], none.schema), F.lit(True)).count() == 1
+
+
+def test_language_model_keeps_all_pairs_in_any_number_of_files(spark, monkeypatch):
     rows = [(i, prose(60, i)) for i in range(40)] + [(50, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     monkeypatch.setattr(language_model, "SHARD_TOKENS", 300)
     monkeypatch.setattr(language_model, "COMMON_WORDS", 100)
     scores = []
-    for size in (1 << 26, 1000):
-        monkeypatch.setattr(language_model, "GROUP_BYTES", size)
+    for shards in (16, 1):
+        monkeypatch.setattr(language_model, "FILE_SHARDS", shards)
         scores.append({r.doc_id: r.score for r in language_model.score_texts(docs, F.lit(False)).collect()})
     assert scores[0] == pytest.approx(scores[1])
     own = {i: [None, *WORD.findall(text or ""), None] for i, text in rows}
