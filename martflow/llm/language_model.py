@@ -15,6 +15,7 @@ most common ones are read from an exact table.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -183,12 +184,24 @@ def middle_count(levels: np.ndarray) -> np.ndarray:
     return np.where(levels > 0, 1.5 * 2.0 ** (levels.astype(np.float64) - 1) - 0.5, 0)
 
 
+def common_words(words: DataFrame) -> DataFrame:
+    """The most frequent words, at most ``COMMON_WORDS``; words of about the same count go together.
+
+    Only the sizes of these groups, eight for each power of two, go to the driver for the choice.
+    """
+    group = F.floor(8 * F.log2("times"))
+    sizes = words.groupBy(group.alias("group")).count().orderBy(F.desc("group")).collect()
+    totals = itertools.accumulate(row["count"] for row in sizes)
+    chosen = [row["group"] for row, total in zip(sizes, totals) if total <= COMMON_WORDS]
+    return words.where(group >= chosen[-1] if chosen else F.lit(False))
+
+
 def fit(training: DataFrame, words: DataFrame) -> Model:
     """Learns from all training texts; ``words`` has the word counts of the texts."""
     spark = training.sparkSession
     totals = words.agg(F.coalesce(F.sum("times"), F.lit(0)).alias("total"),
                        F.count("*").alias("distinct")).first()
-    top = words.orderBy(F.desc("times"), "word").limit(COMMON_WORDS).toPandas()
+    top = common_words(words).toPandas()
     word = top["word"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(word)
     shard_bits = max(1, min(24, int(totals["total"] // SHARD_TOKENS).bit_length()))
