@@ -2,10 +2,12 @@
 
 The join is exact. Two linked sets share a shingle among the first fifth of each, in
 any fixed order of all shingles; so only documents that meet there are compared. The
-order puts common shingles last. Documents that meet form families, which are cut into
-tiles: bands of similar set size, split further where a band is large. Each pair of tiles
-whose sizes allow a link is one group of work. Where many documents hang together by rare
-shingles alone, they are compared pair by pair instead, as most of them never meet.
+order puts common shingles last. Documents that meet form families. A family that is too
+large for one group of work is cut into tiles, each compared within itself and with a few
+hubs of the family. That joins large groups of near copies early. What is left are the
+documents outside the largest group: they are compared with all tiles of similar set size.
+Where many documents hang together by rare shingles alone, they are compared pair by pair
+instead, as most of them never meet.
 
 Before two sets are intersected, bitmaps of their hashed shingles bound the overlap
 from above: each bit that only one of them has stands for a shingle that the other
@@ -37,6 +39,8 @@ COMMON_SHINGLES = 1 << 18
 BROADCAST_NODES = 1_000_000
 BITMAP_WORDS = 64
 TILE_ROWS, TILE_SHINGLES = 1024, 1 << 21
+# About so many members of a family of several tiles are compared with all others.
+HUBS = 32
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -252,49 +256,88 @@ def pair_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         linked, "a long, b long")
 
 
-def family_links(members: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all linked members of each family, tile by tile.
+def tile_count():
+    return F.ceil(F.greatest(F.count("*") / TILE_ROWS, F.sum("size") / TILE_SHINGLES)).cast("int")
 
-    ``members`` has ``family``, ``node``, ``size`` and ``shingles``. A band holds sizes
-    up to 100 / ``percent`` times its lowest, so linked sets are in the same or in
-    neighbouring bands.
+
+def group_links(work: DataFrame, sets: DataFrame, group: list[str], percent: int) -> DataFrame:
+    """Links between nodes of different ``label`` in each group, as many as it takes to connect them.
+
+    Every ``resident`` is compared with the visitors and, if ``inner``, with the other residents.
     """
-    banded = members.withColumn("band", F.floor(
-        F.log(F.col("size").cast("double")) / F.log(F.lit(100 / percent))).cast("int"))
-    tiles = banded.groupBy("family", "band").agg(F.ceil(F.greatest(
-        F.count("*") / TILE_ROWS, F.sum("size") / TILE_SHINGLES)).cast("int").alias("tiles"))
-    per_family = tiles.groupBy("family").agg(F.map_from_entries(
-        F.collect_list(F.struct("band", "tiles"))).alias("tiles"))
-    placed = banded.join(per_family, "family").withColumn("tile", F.pmod(
-        F.xxhash64("node"), F.col("tiles")[F.col("band")]).cast("int"))
-    own = F.struct("band", "tile")
 
-    def partners(step: int):
-        count = F.coalesce(F.try_element_at("tiles", F.col("band") + step), F.lit(0))
-        return F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), lambda i: F.when(
-            i <= count, F.struct((F.col("band") + step).alias("band"), (i - 1).alias("tile"))))
-
-    work = placed.withColumn("other", F.explode(F.array_compact(
-        F.concat(partners(-1), partners(0), partners(1))))).select(
-        "family", F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high"),
-        (own == F.least(own, "other")).alias("in_low"), "node", "shingles")
-
-    def linked(group: pa.Table) -> pa.Table:
-        sets = Sets(group.column("shingles").to_pylist())
-        nodes, in_low = group.column("node").to_numpy(), group.column("in_low").to_numpy()
-        one_tile = group.column("low")[0] == group.column("high")[0]
-        label, links = np.arange(len(nodes)), []
-        for row in np.flatnonzero(in_low):
-            others = np.arange(row + 1, len(nodes)) if one_tile else np.flatnonzero(~in_low)
-            bound = sets.reaches(sets.most_overlap(row, others), row, others, percent)
-            for other in others[bound]:
+    def linked(rows: pa.Table) -> pa.Table:
+        sets = Sets(rows["shingles"].to_pylist())
+        nodes, label = rows["node"].to_numpy(), rows["label"].to_numpy().copy()
+        resident, inner = rows["resident"].to_numpy(), rows["inner"][0].as_py()
+        residents, visitors = np.flatnonzero(resident), np.flatnonzero(~resident)
+        links = []
+        for at, row in enumerate(residents, 1):
+            others = np.append(residents[at:], visitors) if inner else visitors
+            others = others[label[others] != label[row]]
+            for other in others[sets.reaches(sets.most_overlap(row, others), row, others, percent)]:
                 if label[other] != label[row] and sets.similar(row, other, percent):
                     label[label == label[other]] = label[row]
                     links.append((nodes[row], nodes[other]))
         a, b = zip(*links) if links else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return work.groupBy("family", "low", "high").applyInArrow(linked, "a long, b long")
+    return work.select(*group, "node", "label", "resident", "inner").join(
+        sets.select("node", "shingles"), "node").groupBy(*group).applyInArrow(linked, "a long, b long")
+
+
+def family_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all linked members of each family.
+
+    ``members`` has ``family`` and ``node``; ``sets`` the ``size`` and ``shingles`` of the nodes.
+    """
+    members = members.join(sets.select("node", "size"), "node")
+    totals = members.groupBy("family").agg(F.count("*").alias("members"), tile_count().alias("tiles"))
+    members = members.join(totals, "family").checkpoint()
+    own = F.pmod(F.xxhash64("node"), "tiles").cast("int")
+    hub = (F.col("tiles") > 1) & (F.pmod(F.xxhash64("node", F.lit(1)), "members") < HUBS)
+    work = members.withColumn("tile", F.explode(F.when(
+        hub, F.sequence(F.lit(0), F.col("tiles") - 1)).otherwise(F.array(own))))
+    links = group_links(work.withColumns({"label": F.col("node"), "resident": F.col("tile") == own,
+                                          "inner": F.lit(True)}), sets, ["family", "tile"], percent).checkpoint()
+    large = members.where("tiles > 1").select("family", "node", "size")
+    if large.isEmpty():
+        return links
+    found = components(links).withColumnRenamed("component", "label")
+    return links.unionByName(links_outside_largest(large.join(found, "node", "left").withColumn(
+        "label", F.coalesce("label", "node")), sets, percent))
+
+
+def links_outside_largest(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of the members outside the most frequent ``label`` of their family with all others.
+
+    A band holds sizes up to 100 / ``percent`` times its lowest, so linked sets are in the
+    same or in neighbouring bands. Slots are bands, first of the largest group and then of
+    the rest, so the former is at even numbers and never compared with itself.
+    """
+    largest = members.groupBy("family", "label").count().groupBy("family").agg(
+        F.max_by("label", F.struct("count", "label")).alias("largest"))
+    band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100 / percent))).cast("int")
+    slotted = members.join(largest, "family").withColumn(
+        "slot", 2 * band + (F.col("label") != F.col("largest")).cast("int")).checkpoint()
+    tiles = slotted.groupBy("family", "slot").agg(tile_count().alias("tiles")).groupBy("family").agg(
+        F.map_from_entries(F.collect_list(F.struct("slot", "tiles"))).alias("tiles"))
+    placed = slotted.join(tiles, "family").withColumn("tile", F.pmod(
+        F.xxhash64("node"), F.col("tiles")[F.col("slot")]).cast("int"))
+    own = F.struct("slot", "tile")
+
+    def partners(step: int):
+        slot = F.col("slot") + step
+        compared = F.col("slot") % 2 == 1 if step % 2 == 0 else F.lit(True)
+        compared &= F.abs(F.floor(slot / 2) - F.floor(F.col("slot") / 2)) <= 1
+        count = F.when(compared, F.try_element_at("tiles", slot))
+        return F.when(count > 0, F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.struct(
+            slot.alias("slot"), i.alias("tile")))).otherwise(F.array())
+
+    work = placed.withColumn("other", F.explode(F.concat(*map(partners, range(-3, 4))))).select(
+        "family", F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high"), "node", "label",
+        (own == F.least(own, "other")).alias("resident"), (own == F.col("other")).alias("inner"))
+    return group_links(work, sets, ["family", "low", "high"], percent)
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -329,7 +372,7 @@ def documents_in_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         members.select("node"))
     sets = node_sets(docs, keys, asked).checkpoint()
     links = pair_links(loose, sets, percent).unionByName(
-        family_links(members.join(sets, "node"), percent))
+        family_links(members, sets, percent))
     named = keys.select("doc_id", "text_hash", "n_shingles", "node").join(
         components(links).withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"),
         "left").withColumn("component", F.coalesce("component", "node"))

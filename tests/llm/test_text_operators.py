@@ -78,6 +78,22 @@ def test_pairs_of_loose_documents_match_all_pairs(spark, monkeypatch):
     assert sorted(map(tuple, found)) == jaccard_groups(rows)
 
 
+def test_large_families_match_all_pairs(spark, monkeypatch):
+    # One large group of near copies, and others that only share a passage with it.
+    chosen, copied, passage = random.Random(8), prose(60, 50).split(), prose(30, 51)
+    rows = []
+    for i in range(150):
+        words = list(copied)
+        for _ in range(i % 4):
+            words[chosen.randrange(60)] = f"new{i}"
+        rows.append((i, f"{' '.join(words)} {passage}"))
+    rows += [(i, f"{passage} {prose(5 + i % 30, i // 3)}") for i in range(150, 260)]
+    monkeypatch.setattr(near_duplicates, "TILE_ROWS", 20)
+    monkeypatch.setattr(near_duplicates, "HUBS", 3)
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, found.collect())) == jaccard_groups(rows)
+
+
 def test_near_duplicates_of_odd_rows(odd):
     found = {(r.doc_id, r.component_id) for r in near_duplicates.near_duplicates(odd).collect()}
     assert found == {(i, i) for i in (1, 2, 3, 4, 5, 7, 8)} | {(None, None)}
