@@ -3,6 +3,10 @@
 import contextlib
 import io
 
+import pytest
+from pyspark.sql import functions as F
+
+from martflow.operators import keyed
 from martflow.plans import layers, reports
 
 
@@ -33,3 +37,25 @@ def test_record_dedup_is_a_hash_aggregate(spark, small_dir):
     plan = _plan(layers.silver_orders(spark, small_dir))
     assert "SortAggregate" not in plan
     assert "EvalPython" not in plan
+
+
+@pytest.fixture
+def many_lines(spark, tmp_path, monkeypatch):
+    """2000 receipts of two lines, each landed in two files, with 100 rows for a task."""
+    monkeypatch.setattr(keyed, "ROWS_PER_TASK", 100)
+    spark.range(8000).selectExpr(
+        "concat('T', id div 4) as transaction_id", "cast(id % 2 as int) as line_no", "id div 4 % 7 as store_id",
+        "id % 2 as product_id", "1 as quantity", "2.0D as product_price",
+        "concat('file', id div 2 % 2) as _source_file", "timestamp_seconds(id) as _ingested_at",
+    ).write.parquet(str(tmp_path / "pos_lines.parquet"))
+    return str(tmp_path)
+
+
+def _most_rows_in_a_partition(df) -> int:
+    return df.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def test_repeated_lines_are_counted_in_small_partitions(spark, many_lines):
+    found = reports.duplicate_line_report(spark, many_lines)
+    assert found.where("copies = 2 and files = 2").count() == found.count() == 4000
+    assert _most_rows_in_a_partition(found) < 150
