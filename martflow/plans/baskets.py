@@ -9,15 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martflow.operators.baskets import itemsets, pair_affinity
+from martflow.operators.keyed import deal_by_key
 from martflow.operators.sales import revenue_sum
 from martflow.plans.layers import dedup_pos_lines
+from martflow.sources.tables import read_table
 
+BASKET = ["store_id", "transaction_id"]
 
-def basket_values(spark: SparkSession, base: str) -> DataFrame:
-    """One row per basket: line count and value (sum of quantity * price, 0 if none)."""
+
+def basket_lines(spark: SparkSession, base: str) -> DataFrame:
+    """The lines of all baskets, each basket in one partition."""
     lines = dedup_pos_lines(spark, base).filter(
         F.col("store_id").isNotNull() & F.col("transaction_id").isNotNull())
-    return lines.groupBy("store_id", "transaction_id").agg(
+    return deal_by_key(lines, BASKET, read_table(spark, base, "pos_lines").count())
+
+
+def basket_values(spark: SparkSession, base: str) -> DataFrame:
+    """One row per basket: line count and value (sum of quantity * price, 0 if none)."""
+    return basket_lines(spark, base).groupBy(*BASKET).agg(
         F.count(F.lit(1)).alias("lines"),
         F.coalesce(revenue_sum("quantity", "product_price"), F.lit(0.0)).alias("value"))
 
@@ -45,9 +54,7 @@ def approx_basket_value_quantiles(spark: SparkSession, base: str,
 
 def basket_items(spark: SparkSession, base: str) -> DataFrame:
     """One row per basket with its distinct non-NULL products (bounded by the catalog)."""
-    lines = dedup_pos_lines(spark, base).filter(
-        F.col("store_id").isNotNull() & F.col("transaction_id").isNotNull())
-    return lines.groupBy("store_id", "transaction_id").agg(
+    return basket_lines(spark, base).groupBy(*BASKET).agg(
         F.collect_set("product_id").alias("items"))
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martflow.operators import keyed
-from martflow.plans import layers, reports
+from martflow.plans import baskets, layers, reports
 
 
 def _plan(df) -> str:
@@ -59,3 +59,12 @@ def test_repeated_lines_are_counted_in_small_partitions(spark, many_lines):
     found = reports.duplicate_line_report(spark, many_lines)
     assert found.where("copies = 2 and files = 2").count() == found.count() == 4000
     assert _most_rows_in_a_partition(found) < 150
+
+
+def test_lines_and_baskets_are_grouped_in_small_partitions(spark, many_lines):
+    lines = layers.dedup_pos_lines(spark, many_lines)
+    assert lines.where("_source_file = 'file0'").count() == lines.count() == 4000
+    assert _most_rows_in_a_partition(lines) < 150
+    items = baskets.basket_items(spark, many_lines)
+    assert items.where("size(items) = 2").count() == items.count() == 2000
+    assert _most_rows_in_a_partition(items) < 75
