@@ -94,6 +94,26 @@ def test_large_families_match_all_pairs(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == jaccard_groups(rows)
 
 
+def test_chance_meetings_are_ruled_out_before_sets_are_sent(spark):
+    # Documents of equal size that share a third of their words, and two near copies.
+    shared = prose(100, 60)
+    rows = [(i, f"{prose(200, 600 + i)} {shared}") for i in range(10)] + [(10, f"{prose(200, 600)} {shared} end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    keys = near_duplicates.document_keys(docs, np.zeros(0, dtype=np.uint64), 80).checkpoint()
+    pairs = near_duplicates.possible_links(near_duplicates.meeting_pairs(keys, 80), keys, 80).collect()
+    node = {r.doc_id: r.node for r in keys.collect()}
+    assert [{*pair} for pair in pairs] == [{node[0], node[10]}]
+
+
+def test_sketches_never_exceed_the_difference():
+    chosen = np.random.default_rng(4)
+    sets = [np.unique(chosen.integers(0, 3000, size).astype(np.uint64)) for size in (1, 60, 70, 500, 900, 5000)]
+    pairs = list(itertools.product(sets, repeat=2))
+    sketches = [[near_duplicates.sketch(pair[side]).tobytes() for pair in pairs] for side in (0, 1)]
+    for (a, b), least in zip(pairs, near_duplicates.least_difference(*sketches)):
+        assert least <= len(np.setxor1d(a, b)) and (least > 0 or a is b or len(a) == len(b))
+
+
 def test_near_duplicates_of_odd_rows(odd):
     found = {(r.doc_id, r.component_id) for r in near_duplicates.near_duplicates(odd).collect()}
     assert found == {(i, i) for i in (1, 2, 3, 4, 5, 7, 8)} | {(None, None)}
