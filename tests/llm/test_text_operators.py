@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from martflow.llm import (hashing, language_model, mixing, near_duplicates, nearest, packing, quality,
+from martflow.llm import (components, hashing, language_model, mixing, near_duplicates, nearest, packing, quality,
                           repeated_lines, secrets, toxicity, urls)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -188,6 +188,20 @@ def test_every_passage_of_fifty_words_goes_whole(spark):
             around[i - 1000][2] + " " + around[i - 1000][3]).split())
 
 
+def test_few_links_take_few_partitions(spark):
+    settings = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = components.components(spark.createDataFrame([(3, 2), (2, 1), (9, 8)], "a long, b long"))
+        assert found.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+        assert sorted(map(tuple, found.collect())) == [(1, 1), (2, 1), (3, 1), (8, 8), (9, 8)]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_secrets_match_regular_expressions():
     rules = [(secrets.ASSIGNMENT, 2), (secrets.ACCESS_KEY, 0), (secrets.HEX_DIGITS, 0)]
     scanner = secrets.Scanner([rule for rule, _ in rules])
