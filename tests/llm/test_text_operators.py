@@ -188,6 +188,21 @@ def test_every_passage_of_fifty_words_goes_whole(spark):
             around[i - 1000][2] + " " + around[i - 1000][3]).split())
 
 
+def test_passages_of_one_repeated_word_go(spark):
+    texts = {i: f"{prose(60, 600 + i)} {'la ' * 55}{prose(60, 610 + i)}" for i in (1, 2)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    kept = {r.doc.doc_id: r.kept_text for r in repeated_lines.remove_repeated_lines(docs).collect()}
+    assert kept == {1: texts[1], 2: f"{prose(60, 602)} {prose(60, 612)}"}
+
+
+def test_texts_are_split_once_for_their_marks(spark, monkeypatch, capsys):
+    plans = []
+    monkeypatch.setattr(repeated_lines, "stored", lambda table: plans.append(table) or table)
+    repeated_lines.texts_with_shared_marks(spark.createDataFrame([(1, "a")], "doc_id long, text string"))
+    plans[0].explain()
+    assert capsys.readouterr().out.count("split(") == 1
+
+
 def test_few_links_take_few_partitions(spark):
     settings = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     before = {name: spark.conf.get(name) for name in settings}
